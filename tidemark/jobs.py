@@ -8,13 +8,16 @@ checkpoint folder and return a DataFrame over what they wrote.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions import date_serial as date_serial_expr
 from tidemark.functions import next_period_keys, period_of
-from tidemark.operators import align, prices, universe, windows
+from tidemark.operators import align, modelling, prices, universe, windows
+from tidemark.operators import features as features_op
+from tidemark.plans import forecast as forecast_plan
 from tidemark.plans import panel as panel_plan
+from tidemark.session import new_work_dir, publish
 from tidemark.sources.tables import Feeds
 
 W = 250
@@ -179,3 +182,180 @@ def build_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Long daily history of the watchlist tickers with the realised forward maximum."""
     f = _feeds(spark, data_dir)
     return panel_plan.build_history(f.watchlist(), f.bars(), f.corp_actions(), W)
+
+
+# -------------------------------------------------------------- forecast
+
+def _forecast(spark, data_dir, **config) -> forecast_plan.Forecast:
+    f = _feeds(spark, data_dir)
+    return forecast_plan.Forecast(f.watchlist(), f.bars(), f.corp_actions(),
+                                  forecast_plan.ForecastConfig(**config))
+
+
+def _panel_job(spark, data_dir) -> DataFrame:
+    f = _feeds(spark, data_dir)
+    return panel_plan.build_panel(f.watchlist(), f.bars(), f.corp_actions())
+
+
+def volume_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forward-looking short over long mean volume on every panel row."""
+    df = windows.volume_ratio(_panel_job(spark, data_dir), direction="forward")
+    return df.select("ticker", "date", "volume", "vrat")
+
+
+def volume_ratio_trailing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trailing short over long mean volume on every panel row (no look-ahead)."""
+    df = windows.volume_ratio(_panel_job(spark, data_dir), direction="trailing")
+    return df.select("ticker", "date", "volume", "vrat")
+
+
+def trailing_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Adjusted-close returns over the last 125, 50 and 25 panel rows."""
+    df = windows.trailing_returns(_panel_job(spark, data_dir), W)
+    return df.select("ticker", "date", "adj_close", "adj2", "adj5", "adj10")
+
+
+def dividend_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dividend over adjusted close on every panel row."""
+    df = features_op.dividend_ratio(_panel_job(spark, data_dir))
+    return df.select("ticker", "date", "dividends", "adj_close", "drat")
+
+
+def feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The eight model features per ticker and day, filled, incomplete rows dropped."""
+    return _forecast(spark, data_dir).features
+
+
+def label_max_return(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Best return from each feature row over the next 250 rows, today included."""
+    df = windows.label_max_return(_forecast(spark, data_dir).features, W)
+    return df.select("ticker", "date", "adj_close", "label")
+
+
+def label_point_return(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Return from each feature row to exactly 250 rows later."""
+    df = windows.label_point_return(_forecast(spark, data_dir).features, W)
+    return df.select("ticker", "date", "adj_close", "label")
+
+
+def normalize_label(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each ticker's max-return label scaled to 0..1 by its own bounds."""
+    df = _forecast(spark, data_dir).training
+    return df.select("ticker", "date", "label", "scaled", "label_min", "label_max")
+
+
+def train_score_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Role of every feature row (train, score or none) under both labels."""
+    parts = []
+    for kind in ("max", "point"):
+        df = _forecast(spark, data_dir, label_kind=kind).training
+        parts.append(df.select("ticker", "date", F.lit(kind).alias("label_kind"),
+                               "rows_after", "label", "role"))
+    return parts[0].unionByName(parts[1])
+
+
+def training_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Features, raw and scaled label, role and status of every included ticker."""
+    df = _forecast(spark, data_dir).training_table
+    return df.select("ticker", "date", *features_op.FEATURES, "label", "scaled", "label_min",
+                     "label_max", "role", "rows_after", "status")
+
+
+def forecast_eligibility(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row and fold counts deciding whether each watchlist ticker can be forecast."""
+    return _forecast(spark, data_dir).eligibility
+
+
+def walk_forward_folds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expanding-window validation folds of every ticker with enough training rows."""
+    return _forecast(spark, data_dir).folds
+
+
+def cross_validate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Walk-forward error of every candidate on every fold of every eligible ticker."""
+    return _forecast(spark, data_dir).cv
+
+
+def select_best(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean and spread of each candidate's fold errors per ticker, and the winner."""
+    return _forecast(spark, data_dir).best
+
+
+def refit_and_score(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The winner refitted per ticker on all training rows, predicting the score rows."""
+    return _forecast(spark, data_dir).predictions
+
+
+def fit_boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One fitted ensemble per eligible ticker and candidate, as rows of tree nodes."""
+    fc = _forecast(spark, data_dir)
+    return modelling.fit_boosted_trees(fc.training, fc.eligible, fc.config.grid)
+
+
+def last_close(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Latest adjusted close and panel date per ticker, and the panel's latest date."""
+    return _forecast(spark, data_dir).last_close.select(
+        "ticker", "last_date", "close_last", "predict_date")
+
+
+def _stand_in_targets(fc) -> DataFrame:
+    """Price targets whose prediction is the scaled label of the latest labelled row."""
+    labelled = fc.training.where(F.col("label").isNotNull())
+    latest = labelled.groupBy("ticker").agg(
+        F.max_by(F.struct("scaled", "label_min", "label_max"), "date").alias("r"))
+    pct = latest.select(
+        "ticker",
+        ((F.col("r.label_max") - F.col("r.label_min")) * F.col("r.scaled")
+         + F.col("r.label_min")).alias("predict_pct"),
+    )
+    return fc.results(pct, None)
+
+
+def price_target(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Denormalised stand-in prediction turned into a price target, with failure sentinels."""
+    res = _stand_in_targets(_forecast(spark, data_dir))
+    return res.select("ticker", "status", "close_last", "mae", "predict_pct", "predict")
+
+
+def update_watchlist(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The watchlist with price-target results written onto matching rows, published."""
+    fc = _forecast(spark, data_dir)
+    out = forecast_plan.update_watchlist(fc.watchlist, _stand_in_targets(fc))
+    return publish(out, f"{new_work_dir(spark, 'watchlist')}/watchlist")
+
+
+def _publish_forecast(spark, fc) -> DataFrame:
+    return publish(fc.output(), f"{new_work_dir(spark, 'forecast')}/forecast")
+
+
+def forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per watchlist row, a 250-bar price target from a tuned per-ticker boosted-stump model."""
+    return _publish_forecast(spark, _forecast(spark, data_dir))
+
+
+def forecast_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The forecast restricted to stocks plus the benchmark; others stay as excluded."""
+    return _publish_forecast(spark, _forecast(spark, data_dir, ticker_type="stock"))
+
+
+def forecast_point_label(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The forecast trained on the point return 250 rows ahead."""
+    return _publish_forecast(spark, _forecast(spark, data_dir, label_kind="point"))
+
+
+def fill_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each ticker's panel is its own data and how much is carried forward."""
+    f = _feeds(spark, data_dir)
+    aligned = panel_plan.aligned_panel(f.watchlist(), f.bars(), f.corp_actions())
+    aligned = aligned.where(date_serial_expr("date") > 0)
+    last_own = F.max(F.when(F.col("own"), F.col("date"))).over(Window.partitionBy("ticker"))
+    df = aligned.withColumn("last_own_date", last_own)
+    return df.groupBy("ticker").agg(
+        F.count(F.lit(1)).alias("panel_rows"),
+        F.sum(F.col("own").cast("long")).alias("own_rows"),
+        F.min("date").alias("first_date"),
+        F.max("last_own_date").alias("last_own_date"),
+        F.sum((F.col("date") > F.col("last_own_date")).cast("long")).alias("tail_rows"),
+    ).select("ticker", "panel_rows", "own_rows",
+             (F.col("panel_rows") - F.col("own_rows")).alias("filled_rows"),
+             "first_date", "last_own_date", "tail_rows")

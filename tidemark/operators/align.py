@@ -44,7 +44,7 @@ def consolidate_periodic(
     Plan: matched rows come from a left join of bars with the keyed
     observations. The unmatched observations of a ticker are found without a
     cross product: each ticker's possible keys are generated from the
-    observations' year span, equi-joined to the observations on the key, and
+    observations' year span (a scalar subquery), equi-joined to the observations on the key, and
     anti-joined with the keys the ticker has bars in. Observation sets are
     market-wide and fixed in size, so adaptive execution broadcasts them.
     """
@@ -55,33 +55,26 @@ def consolidate_periodic(
     })
     matched = keyed_bars.join(keyed_obs, ["period", "year"], "left")
 
-    span = keyed_obs.agg(F.min("year").alias("lo"), F.max("year").alias("hi")).first()
-    if span is None or span["lo"] is None:
-        unmatched = None
-    else:
-        n_periods = {"week": 53, "month": 12, "quarter": 4}[unit]
-        tickers = bars.select("ticker").distinct()
-        key_space = tickers.select(
-            "ticker",
-            F.explode(F.sequence(F.lit(int(span["lo"])), F.lit(int(span["hi"])))).alias("year"),
-        ).select(
-            "ticker", "year",
-            F.explode(F.sequence(F.lit(1), F.lit(n_periods))).alias("period"),
-        )
-        ticker_keys = keyed_bars.select("ticker", "period", "year").distinct()
-        unmatched = (
-            key_space.join(ticker_keys, ["ticker", "period", "year"], "left_anti")
-            .join(keyed_obs, ["period", "year"], "inner")
-        )
-    out_cols = [c for c in bars.columns] + list(value_cols)
-    result = matched.select(*out_cols)
-    if unmatched is not None:
-        filler = [
-            (F.col(c) if c in ("ticker", *value_cols) else F.lit(None).cast(bars.schema[c].dataType)).alias(c)
-            for c in out_cols
-        ]
-        result = result.unionByName(unmatched.select(*filler))
-    return result
+    lo = keyed_obs.select(F.min("year")).scalar()
+    hi = keyed_obs.select(F.max("year")).scalar()
+    n_periods = {"week": 53, "month": 12, "quarter": 4}[unit]
+    key_space = (
+        bars.select("ticker").distinct()
+        .select("ticker", F.explode(F.sequence(lo, hi)).alias("year"))
+        .select("ticker", "year", F.explode(F.sequence(F.lit(1), F.lit(n_periods))).alias("period"))
+    )
+    ticker_keys = keyed_bars.select("ticker", "period", "year").distinct()
+    unmatched = (
+        key_space.join(ticker_keys, ["ticker", "period", "year"], "left_anti")
+        .join(keyed_obs, ["period", "year"], "inner")
+    )
+    out_cols = list(bars.columns) + list(value_cols)
+    filler = [
+        (F.col(c) if c in ("ticker", *value_cols)
+         else F.lit(None).cast(bars.schema[c].dataType)).alias(c)
+        for c in out_cols
+    ]
+    return matched.select(*out_cols).unionByName(unmatched.select(*filler))
 
 
 def own_rows(adj_bars: DataFrame, day_actions: DataFrame, start: str | None) -> DataFrame:
@@ -99,7 +92,7 @@ def own_rows(adj_bars: DataFrame, day_actions: DataFrame, start: str | None) ->
 
 
 def union_calendar(own: DataFrame) -> DataFrame:
-    """Distinct dates of all own rows: the calendar every ticker is aligned on.
+    """Distinct dates of all own rows (or own keys): the calendar every ticker is aligned on.
 
     Its size is bounded by the number of days in the data's span (at most
     about 366 per year), independent of the number of tickers.
@@ -110,6 +103,9 @@ def union_calendar(own: DataFrame) -> DataFrame:
 def calendar_grid(own: DataFrame, calendar: DataFrame) -> DataFrame:
     """One row per ticker and calendar date on or after the ticker's first own date.
 
+    ``own`` needs only ``ticker`` and ``date``; the latest calendar date is a
+    scalar subquery.
+
     The inequality join is turned into an equi-join on the month of the date:
     each ticker's span is expanded to its months (a few hundred rows per
     ticker), joined with the calendar on the month, and filtered to dates on
@@ -118,15 +114,13 @@ def calendar_grid(own: DataFrame, calendar: DataFrame) -> DataFrame:
     still runs as a shuffled equi-join.
     """
     firsts = own.groupBy("ticker").agg(F.min("date").alias("first_date"))
-    last = calendar.agg(F.max("date").alias("d")).first()
-    if last is None or last["d"] is None:
-        return own.select("ticker", "date").limit(0)
+    last = calendar.select(F.max("date")).scalar()
     months = firsts.select(
         "ticker", "first_date",
         F.explode(
             F.sequence(
                 F.trunc("first_date", "month"),
-                F.lit(last["d"]).cast("date"),
+                last,
                 F.expr("INTERVAL 1 MONTH"),
             )
         ).alias("month"),

@@ -4,24 +4,24 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions import date_serial
 from tidemark.operators.align import (
-    align_calendar,
+    calendar_grid,
     consolidate_daily,
     forward_fill,
+    union_calendar,
 )
 from tidemark.operators.prices import (
     actions_by_day,
-    adjusted_bars,
     clean_bars,
     restrict_to,
     with_dividend_factor,
+    with_trading_date,
 )
 from tidemark.operators.universe import distinct_tickers
-from tidemark.operators.windows import realized_forward_max
 from tidemark.schemas import HISTORY_COLUMNS, PANEL_COLUMNS
 
 DEFAULT_START = "1980-01-01"
@@ -42,41 +42,66 @@ def _since(bars: DataFrame, start: str | None) -> DataFrame:
 
 @dataclass(frozen=True)
 class PanelInputs:
-    """Clean bars and daily actions of the distinct watchlist tickers."""
+    """Clean bars, daily actions and own-date keys of the distinct watchlist tickers."""
 
     tickers: DataFrame
     clean: DataFrame
     actions: DataFrame
+    own_keys: DataFrame
 
 
 def panel_inputs(watchlist: DataFrame, bars: DataFrame, actions: DataFrame,
                  start: str | None = DEFAULT_START) -> PanelInputs:
-    tickers = distinct_tickers(watchlist).select("ticker")
-    clean = clean_bars(restrict_to(_since(bars, start), tickers))
-    if start is not None:
-        clean = clean.where(F.col("date") >= F.lit(start).cast("date"))
-    acts = actions_by_day(restrict_to(actions, tickers))
-    return PanelInputs(tickers, clean, acts)
-
-
-def panel_own_rows(inputs: PanelInputs) -> DataFrame:
-    """Own rows of each ticker with dividend-adjusted closes.
+    """Inputs of the panel and history jobs, restricted to watchlist tickers.
 
-    Bars and actions are outer-joined first; the backward dividend factor
-    then runs over the joined rows, where action-only rows (no close) have a
-    multiplier of 1, so one join serves both the lookup and the outer side.
+    ``own_keys`` are the distinct ``(ticker, date)`` of bars from ``start``
+    and of actions of any age. They come from a scan of three bar columns,
+    not from the cleaned bars, so the calendar, first dates and the latest
+    date share one cheap, partially aggregated exchange.
     """
-    bars = inputs.clean.select("ticker", "date", "open", "high", "low", "close", "volume")
-    own = consolidate_daily(bars, inputs.actions)
-    own = with_dividend_factor(own)
-    return own.select("ticker", "date", *VALUE_COLUMNS)
+    tickers = distinct_tickers(watchlist).select("ticker")
+    raw = restrict_to(_since(bars, start), tickers)
+    raw_actions = restrict_to(actions, tickers)
+    clean = clean_bars(raw)
+    bar_keys = with_trading_date(raw.select("ticker", "ts", "tz")).select("ticker", "date")
+    if start is not None:
+        on_or_after = F.col("date") >= F.lit(start).cast("date")
+        clean = clean.where(on_or_after)
+        bar_keys = bar_keys.where(on_or_after)
+    action_keys = with_trading_date(raw_actions.select("ticker", "ts", "tz")).select("ticker", "date")
+    own_keys = bar_keys.unionByName(action_keys).distinct()
+    return PanelInputs(tickers, clean, actions_by_day(raw_actions), own_keys)
 
 
 def aligned_panel(watchlist: DataFrame, bars: DataFrame, actions: DataFrame,
                   start: str | None = DEFAULT_START) -> DataFrame:
-    """Own rows on the union calendar, with ``own`` flags, before filling."""
-    own = panel_own_rows(panel_inputs(watchlist, bars, actions, start))
-    return align_calendar(own)
+    """Own rows of every ticker on the union calendar, with ``own`` flags, before filling.
+
+    Plan: the calendar grid is left-joined with the clean bars and then with
+    the daily actions on ``(ticker, date)``; both right sides are already
+    hash-partitioned on those keys by their own aggregations, and a left
+    join keeps the grid's partitioning, so neither join adds a shuffle of
+    bar-sized data. The backward dividend factor then runs over the grid
+    rows: rows without a close have a multiplier of 1 and change nothing.
+    """
+    inputs = panel_inputs(watchlist, bars, actions, start)
+    calendar = union_calendar(inputs.own_keys)
+    grid = calendar_grid(inputs.own_keys, calendar)
+    bar_cols = inputs.clean.select(
+        "ticker", "date", "open", "high", "low", "close", "volume",
+        F.lit(True).alias("has_bar"),
+    )
+    acts = inputs.actions.select(
+        "ticker", "date", "dividends", "splits", F.lit(True).alias("has_action"),
+    )
+    rows = grid.join(bar_cols, ["ticker", "date"], "left").join(acts, ["ticker", "date"], "left")
+    own = F.coalesce("has_bar", F.lit(False)) | F.coalesce("has_action", F.lit(False))
+    rows = rows.withColumn("own", own).withColumns({
+        "dividends": F.when(F.col("own"), F.coalesce("dividends", F.lit(0.0))),
+        "splits": F.when(F.col("own"), F.coalesce("splits", F.lit(0.0))),
+    })
+    rows = with_dividend_factor(rows)
+    return rows.select("ticker", "date", "own", *VALUE_COLUMNS)
 
 
 def fill_panel(aligned: DataFrame) -> DataFrame:
@@ -94,7 +119,8 @@ def build_panel(watchlist: DataFrame, bars: DataFrame, actions: DataFrame,
     tickers' own dates; each ticker gets every calendar date from its first
     own date, and NULLs are filled from its previous row without limit.
     Prices are adjusted before filling, so filled rows never repeat a
-    dividend into the factor.
+    dividend into the factor. The factor (dates descending) and the filling
+    (dates ascending) share one shuffle by ticker.
     """
     return fill_panel(aligned_panel(watchlist, bars, actions, start))
 
@@ -103,13 +129,21 @@ def build_history(watchlist: DataFrame, bars: DataFrame, actions: DataFrame,
                   window: int = 250) -> DataFrame:
     """Long daily history: adjusted closes and the realised forward maximum.
 
-    All history, no start date. ``real`` is computed on the ticker's bars
-    alone, before action-only dates are added; nothing is aligned or filled.
+    All history, no start date; nothing is aligned or filled. Bars and
+    actions are outer-joined on keys both sides are already partitioned by;
+    the factor runs over all rows (action-only rows have multiplier 1), and
+    ``real`` over the bar rows alone, in a window partitioned by ticker and
+    bar flag that reuses the same shuffle by ticker.
     """
     inputs = panel_inputs(watchlist, bars, actions, start=None)
-    adj = adjusted_bars(inputs.clean, inputs.actions)
-    adj = realized_forward_max(adj, window)
-    bars_part = adj.select("ticker", "date", "open", "high", "low", "close",
-                           "adj_close", "volume", "real")
-    history = consolidate_daily(bars_part, inputs.actions)
-    return history.select(*HISTORY_COLUMNS)
+    bar_cols = inputs.clean.select(
+        "ticker", "date", "open", "high", "low", "close", "volume",
+        F.lit(True).alias("has_bar"),
+    )
+    rows = consolidate_daily(bar_cols, inputs.actions)
+    rows = with_dividend_factor(rows.withColumn("has_bar", F.coalesce("has_bar", F.lit(False))))
+    w = Window.partitionBy("ticker", "has_bar").orderBy("date").rowsBetween(0, window - 1)
+    real = F.when(
+        F.col("has_bar") & (F.count("adj_close").over(w) == window), F.max("adj_close").over(w),
+    )
+    return rows.withColumn("real", real).select(*HISTORY_COLUMNS)
