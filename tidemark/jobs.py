@@ -13,12 +13,16 @@ from pyspark.sql import functions as F
 
 from tidemark.functions import date_serial as date_serial_expr
 from tidemark.functions import next_period_keys, period_of
-from tidemark.operators import align, modelling, prices, universe, windows
+from tidemark.operators import align, modelling, prices, quality, reshape, universe, windows
 from tidemark.operators import features as features_op
 from tidemark.plans import forecast as forecast_plan
+from tidemark.plans import history as history_plan
+from tidemark.plans import loading, upsert
 from tidemark.plans import panel as panel_plan
 from tidemark.session import new_work_dir, publish
+from tidemark.sources import csv_files, uploads
 from tidemark.sources.tables import Feeds
+from tidemark.sources.warehouse import Warehouse
 
 W = 250
 
@@ -359,3 +363,124 @@ def fill_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     ).select("ticker", "panel_rows", "own_rows",
              (F.col("panel_rows") - F.col("own_rows")).alias("filled_rows"),
              "first_date", "last_own_date", "tail_rows")
+
+
+# ----------------------------------------------------------------- loads
+
+def upload_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every uploaded CSV file split into records and fields, first line skipped."""
+    return uploads.upload_records(_feeds(spark, data_dir).upload_lines())
+
+
+def upload_file_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each uploaded file would load into each target table, and where it breaks."""
+    return uploads.upload_file_check(_feeds(spark, data_dir).upload_lines())
+
+
+def upload_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every record of every uploaded file that cannot load into a target table."""
+    return uploads.upload_quarantine(uploads.upload_records(_feeds(spark, data_dir).upload_lines()))
+
+
+def load_request_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Arguments and file of every load request checked before any load runs."""
+    f = _feeds(spark, data_dir)
+    df = loading.validate_requests(f.load_requests(), f.upload_lines())
+    return df.select("request_id", "deliveries", "valid", "reason", "mode")
+
+
+def load_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replays the load requests into a fresh warehouse; one report row per request."""
+    f = _feeds(spark, data_dir)
+    wh = Warehouse(spark, new_work_dir(spark, "warehouse"))
+    return loading.LoadReplay(spark, wh, f.upload_lines()).apply(f.load_requests())
+
+
+# --------------------------------------------------------------- quality
+
+def bars_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per ticker data-quality report on the bar feed."""
+    return quality.bars_validation(_feeds(spark, data_dir).bars())
+
+
+def corp_actions_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per ticker data-quality report on corporate actions."""
+    f = _feeds(spark, data_dir)
+    return quality.corp_actions_validation(f.corp_actions(), _clean(f))
+
+
+def series_obs_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per series check of lower-frequency observations."""
+    return quality.series_obs_validation(_feeds(spark, data_dir).series_obs())
+
+
+def return_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate 1%, 50% and 99% quantiles of each ticker's daily adjusted returns."""
+    return quality.return_quantiles(_adjusted_all(_feeds(spark, data_dir)))
+
+
+# ---------------------------------------------------------------- reshape
+
+def _wide_panel(spark, data_dir) -> DataFrame:
+    """The panel, checkpointed, in wide form with its tickers in sorted order.
+
+    The ticker list (one name per column group) is the only thing the wide
+    layout needs on the driver.
+    """
+    panel = _panel_job(spark, data_dir).checkpoint()
+    tickers = sorted(r["ticker"] for r in panel.select("ticker").distinct().collect())
+    return reshape.panel_to_wide(panel, tickers)
+
+
+def panel_to_wide(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The aligned panel in wide form, exported as a headered CSV dataset."""
+    wide = _wide_panel(spark, data_dir)
+    return csv_files.csv_export(wide, f"{new_work_dir(spark, 'panel-wide')}/panel.csv")
+
+
+def panel_to_long(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The wide panel turned back into long rows for all tickers at once."""
+    return reshape.panel_to_long(_wide_panel(spark, data_dir))
+
+
+MARKET_SERIES = {"jobless_claims": "week", "policy_rate": "month", "gdp_growth": "quarter"}
+
+
+def panel_with_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The panel with weekly, monthly and quarterly market-wide series of the previous period."""
+    f = _feeds(spark, data_dir)
+    panel = panel_plan.build_panel(f.watchlist(), f.bars(), f.corp_actions())
+    return align.attach_series(panel, f.series_obs(), MARKET_SERIES)
+
+
+# ---------------------------------------------------------------- history
+
+def history_restatement(spark: SparkSession, data_dir: str,
+                        cutoff: str = "2026-09-01T00:00:00Z") -> DataFrame:
+    """History rows that change when bars fetched after the cutoff arrive."""
+    f = _feeds(spark, data_dir)
+    return history_plan.restatement(f.watchlist(), f.bars(), f.corp_actions(), cutoff, W)
+
+
+def history_to_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuilt history published as the full contents of the warehouse prices table."""
+    f = _feeds(spark, data_dir)
+    root = new_work_dir(spark, "history-load")
+    history = panel_plan.build_history(f.watchlist(), f.bars(), f.corp_actions(), W)
+    wh = Warehouse(spark, f"{root}/warehouse")
+    return history_plan.publish_history(spark, history, f"{root}/history.csv", wh)
+
+
+def daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Panel, forecast of every watchlist row, then the forecast appended to predictions."""
+    fc = _forecast(spark, data_dir)
+    root = new_work_dir(spark, "daily")
+    wh = Warehouse(spark, f"{root}/warehouse")
+    return history_plan.publish_forecast(spark, fc.output(), f"{root}/forecast.csv", wh)
+
+
+def bars_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clean bar table: one bar per ticker and trading date, the latest fetch winning."""
+    table = f"{new_work_dir(spark, 'clean-bars')}/bars"
+    upsert.upsert_clean_bars(spark, _feeds(spark, data_dir).bars(), table)
+    return upsert.read_clean_bars(spark, table)

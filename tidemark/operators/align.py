@@ -157,3 +157,30 @@ def forward_fill(df: DataFrame, columns, order: str = "date") -> DataFrame:
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     return df.withColumns({c: F.last(c, ignorenulls=True).over(w) for c in columns})
+
+
+def latest_per_period(obs: DataFrame, unit: str) -> DataFrame:
+    """One observation per next-period key: the latest published, then latest dated."""
+    keyed = observation_keys(obs, unit)
+    return keyed.groupBy("period", "year").agg(
+        F.max_by("value", F.struct("published_at", "obs_date")).alias("value"))
+
+
+def attach_series(panel: DataFrame, obs: DataFrame, series_units: dict) -> DataFrame:
+    """Adds one column per market-wide series: its observation of the previous period.
+
+    Each panel row gets the value observed in the period before its own
+    (next-period keys); a revised period keeps its latest publication, so
+    panel rows are never repeated. Series tables are market-wide and fixed in
+    size, so adaptive execution broadcasts them.
+    """
+    out = panel
+    for name, unit in series_units.items():
+        one = latest_per_period(
+            obs.where((F.col("series") == name) & F.col("ticker").isNull()), unit)
+        keyed = out.withColumns({"_period": period_of("date", unit).cast("int"),
+                                 "_year": F.year("date").cast("int")})
+        one = one.select(F.col("period").alias("_period"), F.col("year").alias("_year"),
+                         F.col("value").alias(name))
+        out = keyed.join(one, ["_period", "_year"], "left").drop("_period", "_year")
+    return out
