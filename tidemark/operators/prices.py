@@ -24,6 +24,15 @@ def with_trading_date(df: DataFrame, ts: str = "ts", tz: str = "tz") -> DataFram
     return df.withColumn("date", trading_date(ts, tz))
 
 
+def clean_rows(bars: DataFrame) -> DataFrame:
+    """Feed rows with their trading date and NaN prices turned to NULL."""
+    return with_trading_date(bars).select(
+        "ticker", "date", "ts", "tz", "venue",
+        *[nan_to_null(c).alias(c) for c in PRICE_FIELDS],
+        "volume", "fetched_at",
+    )
+
+
 def clean_bars(bars: DataFrame) -> DataFrame:
     """One bar per ``(ticker, date)``: the latest fetch wins.
 
@@ -33,23 +42,17 @@ def clean_bars(bars: DataFrame) -> DataFrame:
     NULL; zero, negative and NULL closes are kept as delivered.
     ``versions`` counts distinct fetch times of the key.
 
-    Plan: one hash aggregation on ``(ticker, date)``; ``max_by`` over a struct
-    keeps partial (map-side) aggregation, and the fetch-time set is bounded by
-    the number of corrections of one bar.
+    Plan: one shuffle on ``(ticker, date)`` and one sort, ranking rows inside
+    each key. Copies are rare, so a map-side combine would not shrink the
+    shuffle; a key holds only the few fetches of one bar.
     """
-    rows = with_trading_date(bars).select(
-        "ticker", "date", "ts", "tz", "venue",
-        *[nan_to_null(c).alias(c) for c in PRICE_FIELDS],
-        "volume", "fetched_at",
-    )
-    payload = F.struct(*[c for c in BAR_COLUMNS if c not in ("ticker", "date")])
-    merged = rows.groupBy("ticker", "date").agg(
-        F.max_by(payload, F.struct("fetched_at", "ts")).alias("bar"),
-        F.collect_set("fetched_at").alias("fetch_times"),
-    )
-    return merged.select(
-        "ticker", "date", "bar.*", F.size("fetch_times").cast("int").alias("versions"),
-    ).select(*BAR_COLUMNS, "versions")
+    key = Window.partitionBy("ticker", "date")
+    latest = key.orderBy(F.col("fetched_at").desc(), F.col("ts").desc())
+    ranked = clean_rows(bars).withColumns({
+        "_rank": F.row_number().over(latest),
+        "versions": F.size(F.collect_set("fetched_at").over(key)).cast("int"),
+    })
+    return ranked.where(F.col("_rank") == 1).select(*BAR_COLUMNS, "versions")
 
 
 def clean_bars_with_fetch_times(bars: DataFrame) -> DataFrame:
@@ -58,12 +61,7 @@ def clean_bars_with_fetch_times(bars: DataFrame) -> DataFrame:
     The set makes repeated merges idempotent: merging rows already merged
     leaves both the winning row and ``versions`` unchanged.
     """
-    rows = with_trading_date(bars).select(
-        "ticker", "date", "ts", "tz", "venue",
-        *[nan_to_null(c).alias(c) for c in PRICE_FIELDS],
-        "volume", "fetched_at",
-        F.array("fetched_at").alias("fetch_times"),
-    )
+    rows = clean_rows(bars).withColumn("fetch_times", F.array("fetched_at"))
     return merge_clean_rows(rows)
 
 

@@ -41,14 +41,26 @@ class ForecastConfig:
 
 
 class Forecast:
-    """Lazy DataFrames of one forecast run, from the panel to the watchlist update."""
+    """DataFrames of one forecast run, from the panel to the watchlist update.
+
+    The panel and the training table feed many branches (eligibility,
+    tuning, refit, last close), so with ``materialize`` they are written once
+    with ``checkpoint()`` to the session's checkpoint folder: each is computed
+    a single time, and a lost executor recovers from the shared copy instead
+    of recomputing the lineage from the raw feed.
+    """
 
     def __init__(self, watchlist: DataFrame, bars: DataFrame, actions: DataFrame,
-                 config: ForecastConfig | None = None, panel: DataFrame | None = None):
+                 config: ForecastConfig | None = None, panel: DataFrame | None = None,
+                 materialize: bool = True):
         self.config = config or ForecastConfig()
         self.watchlist = watchlist
-        self.panel = panel if panel is not None else build_panel(
-            watchlist, bars, actions, self.config.start)
+        self.materialize = materialize
+        if panel is None:
+            panel = build_panel(watchlist, bars, actions, self.config.start)
+            if materialize:
+                panel = panel.checkpoint()
+        self.panel = panel
 
     @cached_property
     def tickers(self) -> DataFrame:
@@ -63,7 +75,8 @@ class Forecast:
     @cached_property
     def training(self) -> DataFrame:
         """Every feature row with label, scaled label, bounds, role and ``rows_after``."""
-        return training_rows(self.features, self.config.label_kind, self.config.window)
+        df = training_rows(self.features, self.config.label_kind, self.config.window)
+        return df.checkpoint() if self.materialize else df
 
     @cached_property
     def eligibility(self) -> DataFrame:

@@ -19,7 +19,6 @@ from tidemark.operators.prices import (
     clean_bars,
     restrict_to,
     with_dividend_factor,
-    with_trading_date,
 )
 from tidemark.operators.universe import distinct_tickers
 from tidemark.schemas import HISTORY_COLUMNS, PANEL_COLUMNS
@@ -51,26 +50,26 @@ class PanelInputs:
 
 
 def panel_inputs(watchlist: DataFrame, bars: DataFrame, actions: DataFrame,
-                 start: str | None = DEFAULT_START) -> PanelInputs:
+                 start: str | None = DEFAULT_START, materialize: bool = True) -> PanelInputs:
     """Inputs of the panel and history jobs, restricted to watchlist tickers.
 
-    ``own_keys`` are the distinct ``(ticker, date)`` of bars from ``start``
-    and of actions of any age. They come from a scan of three bar columns,
-    not from the cleaned bars, so the calendar, first dates and the latest
-    date share one cheap, partially aggregated exchange.
+    The clean bars are the one expensive input: the raw feed is scanned and
+    shuffled once to build them. With ``materialize`` they are written once
+    with ``checkpoint()`` to the session's checkpoint folder, so the own
+    rows, the calendar, the first dates and the latest date all read that
+    copy, and a lost executor never recomputes the feed.
+    ``own_keys`` are the distinct ``(ticker, date)`` of those bars and of
+    actions of any age.
     """
     tickers = distinct_tickers(watchlist).select("ticker")
-    raw = restrict_to(_since(bars, start), tickers)
-    raw_actions = restrict_to(actions, tickers)
-    clean = clean_bars(raw)
-    bar_keys = with_trading_date(raw.select("ticker", "ts", "tz")).select("ticker", "date")
+    clean = clean_bars(restrict_to(_since(bars, start), tickers))
     if start is not None:
-        on_or_after = F.col("date") >= F.lit(start).cast("date")
-        clean = clean.where(on_or_after)
-        bar_keys = bar_keys.where(on_or_after)
-    action_keys = with_trading_date(raw_actions.select("ticker", "ts", "tz")).select("ticker", "date")
-    own_keys = bar_keys.unionByName(action_keys).distinct()
-    return PanelInputs(tickers, clean, actions_by_day(raw_actions), own_keys)
+        clean = clean.where(F.col("date") >= F.lit(start).cast("date"))
+    if materialize:
+        clean = clean.checkpoint()
+    day_actions = actions_by_day(restrict_to(actions, tickers))
+    own_keys = clean.select("ticker", "date").unionByName(day_actions.select("ticker", "date")).distinct()
+    return PanelInputs(tickers, clean, day_actions, own_keys)
 
 
 def aligned_panel(watchlist: DataFrame, bars: DataFrame, actions: DataFrame,
