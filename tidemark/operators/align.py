@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions import next_period_keys, period_of
+from tidemark.operators.prices import merge_daily
 
 
 def consolidate_daily(bars: DataFrame, day_actions: DataFrame) -> DataFrame:
@@ -13,11 +14,11 @@ def consolidate_daily(bars: DataFrame, day_actions: DataFrame) -> DataFrame:
 
     On a bar date without an action the dividend and split are 0; on an action
     date without a bar the bar columns are NULL. An empty action side still
-    yields its columns.
+    yields its columns. Runs as :func:`merge_daily` inside the ticker
+    partitioning of its inputs.
     """
-    acts = day_actions.select("ticker", "date", "dividends", "splits")
-    joined = bars.join(acts, ["ticker", "date"], "full_outer")
-    return joined.withColumns({
+    merged = merge_daily(bars, day_actions, keep="all")
+    return merged.withColumns({
         "dividends": F.coalesce("dividends", F.lit(0.0)),
         "splits": F.coalesce("splits", F.lit(0.0)),
     })
@@ -109,9 +110,10 @@ def calendar_grid(own: DataFrame, calendar: DataFrame) -> DataFrame:
     The inequality join is turned into an equi-join on the month of the date:
     each ticker's span is expanded to its months (a few hundred rows per
     ticker), joined with the calendar on the month, and filtered to dates on
-    or after the first own date. The calendar is bounded by the days in the
-    data's span, so adaptive execution can broadcast it; beyond that the join
-    still runs as a shuffled equi-join.
+    or after the first own date. The calendar is broadcast: it holds distinct
+    dates, so its size is bounded by the number of days in the data's span
+    (about 18,600 rows for 1976-2026), whatever the number of tickers. The
+    broadcast join keeps the ticker partitioning of ``own``.
     """
     firsts = own.groupBy("ticker").agg(F.min("date").alias("first_date"))
     last = calendar.select(F.max("date")).scalar()
@@ -125,7 +127,7 @@ def calendar_grid(own: DataFrame, calendar: DataFrame) -> DataFrame:
             )
         ).alias("month"),
     )
-    cal = calendar.withColumn("month", F.trunc("date", "month"))
+    cal = F.broadcast(calendar.withColumn("month", F.trunc("date", "month")))
     return (
         months.join(cal, "month", "inner")
         .where(F.col("date") >= F.col("first_date"))

@@ -52,6 +52,8 @@ def column_sample(d: int, rnd: int, colsample: float, seed: int = 0) -> np.ndarr
 
 
 def _soft(G, alpha):
+    if alpha == 0:
+        return G
     return np.sign(G) * np.maximum(np.abs(G) - alpha, 0.0)
 
 
@@ -104,34 +106,38 @@ class Tree:
         return np.asarray(self.value)[self.route(X)]
 
 
-def _best_split(X, g, members, sorted_idx, cols, G, H, params):
-    """Best (gain, feature, threshold) of one node over the allowed features."""
+def _best_split(XT, g, members, sorted_idx, cols, G, H, params):
+    """Best (gain, feature, threshold) of one node over the allowed features.
+
+    Every feature sees the same member rows, so the members in each
+    feature's sorted order form a regular (features x members) matrix and
+    all features are scanned in one vectorised pass.
+    """
     alpha, mcw = params["reg_alpha"], params["min_child_weight"]
+    m = int(members.sum())
+    if m < 2 or len(cols) == 0:
+        return (-np.inf, -1, np.nan)
+    idx = sorted_idx[cols]
+    sel = idx[members[idx]].reshape(len(cols), m)
+    xs = np.take_along_axis(XT[cols], sel, axis=1)
+    gl = np.cumsum(g[sel], axis=1)[:, :-1]
+    hl = np.arange(1, m, dtype=np.float64)[None, :]
+    gr, hr = G - gl, H - hl
+    ok = (xs[:, 1:] > xs[:, :-1]) & (hl >= mcw) & (hr >= mcw)
     parent = _score(G, H, alpha)
-    best = (-np.inf, -1, np.nan)
-    for f in cols:
-        idx = sorted_idx[f]
-        sel = idx[members[idx]]
-        m = len(sel)
-        if m < 2:
-            continue
-        xs = X[sel, f]
-        gl = np.cumsum(g[sel])[:-1]
-        hl = np.arange(1, m, dtype=np.float64)
-        gr, hr = G - gl, H - hl
-        ok = (xs[1:] > xs[:-1]) & (hl >= mcw) & (hr >= mcw)
-        if not ok.any():
-            continue
-        gain = np.round(_score(gl, hl, alpha) + _score(gr, hr, alpha) - parent, 9)
-        gain = np.where(ok, gain, -np.inf)
-        j = int(np.argmax(gain))
-        if gain[j] > best[0]:
-            best = (float(gain[j]), int(f), float((xs[j] + xs[j + 1]) / 2.0))
-    return best
-
-
-def fit_tree(X, g, sample, sorted_idx, cols, params) -> tuple[Tree, np.ndarray]:
+    gain = np.round(_score(gl, hl, alpha) + _score(gr, hr, alpha) - parent, 9)
+    gain = np.where(ok, gain, -np.inf)
+    flat = int(np.argmax(gain))
+    k, j = divmod(flat, m - 1)
+    best_gain = float(gain[k, j])
+    if not np.isfinite(best_gain):
+        return (-np.inf, -1, np.nan)
+    return (best_gain, int(cols[k]), float((xs[k, j] + xs[k, j + 1]) / 2.0))
+
+
+def fit_tree(X, g, sample, sorted_idx, cols, params, XT=None) -> tuple[Tree, np.ndarray]:
     """Grows one tree on the sampled rows; returns it and every training row's leaf."""
+    XT = np.ascontiguousarray(X.T) if XT is None else XT
     tree = Tree()
     node = np.zeros(len(g), dtype=np.int64)
     frontier = [0]
@@ -140,7 +146,7 @@ def fit_tree(X, g, sample, sorted_idx, cols, params) -> tuple[Tree, np.ndarray]:
         for nid in frontier:
             members = (node == nid) & sample
             G, H = float(g[members].sum()), float(members.sum())
-            gain, f, thr = _best_split(X, g, members, sorted_idx, cols, G, H, params)
+            gain, f, thr = _best_split(XT, g, members, sorted_idx, cols, G, H, params)
             if f < 0 or gain < params["gamma"] or gain <= 1e-6:
                 continue
             left, right = tree.add_children(nid, f, thr)
@@ -176,7 +182,8 @@ def boost(X: np.ndarray, y: np.ndarray, params: dict, eval_sets=(), snapshots=No
     pred = np.full(n, base)
     evals = [np.full(len(E), base) for E in eval_sets]
     eval_arrays = [np.ascontiguousarray(E, dtype=np.float64) for E in eval_sets]
-    sorted_idx = [np.argsort(X[:, f], kind="stable") for f in range(d)]
+    sorted_idx = np.argsort(X, axis=0, kind="stable").T.copy() if n else np.zeros((d, 0), dtype=np.int64)
+    XT = np.ascontiguousarray(X.T)
     out = {}
     if trees is not None:
         trees.append(("base", base))
@@ -186,7 +193,7 @@ def boost(X: np.ndarray, y: np.ndarray, params: dict, eval_sets=(), snapshots=No
         g = pred - y
         sample = row_sample(n, rnd, params["subsample"], seed)
         cols = column_sample(d, rnd, params["colsample_bytree"], seed)
-        tree, leaf = fit_tree(X, g, sample, sorted_idx, cols, params)
+        tree, leaf = fit_tree(X, g, sample, sorted_idx, cols, params, XT)
         pred = pred + np.asarray(tree.value)[leaf]
         if trees is not None:
             trees.append(tree)

@@ -131,6 +131,20 @@ def walk_forward_folds(training: DataFrame, test_size: int = TEST_SIZE,
     )
 
 
+def _spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Hash-partitions fit input by its group keys into many small tasks.
+
+    Fit input is small in bytes but heavy in CPU, so adaptive execution
+    would coalesce it into a few tasks. An explicit count of about four
+    tasks per core (at least the shuffle partitions) lets the scheduler
+    balance uneven groups, and the grouping reuses this partitioning.
+    """
+    spark = rows.sparkSession
+    n = max(int(spark.conf.get("spark.sql.shuffle.partitions")),
+            4 * spark.sparkContext.defaultParallelism)
+    return rows.repartition(n, *keys)
+
+
 CV_SCHEMA = "ticker string, candidate_id int, fold int, test_rows bigint, mae double"
 PREDICTION_SCHEMA = "ticker string, date date, prediction double"
 
@@ -174,7 +188,7 @@ def cross_validate(training: DataFrame, eligible: DataFrame, grid: dict | None =
     rows = numbered.join(folds, "ticker").where(F.col("row_idx") < F.col("test_end"))
     rows = rows.select("ticker", "fold", "date", "row_idx", "test_start", *FEATURES, label)
     kernel = _cv_kernel(parameter_grid(grid), FEATURES, label)
-    return rows.groupBy("ticker", "fold").applyInPandas(kernel, CV_SCHEMA)
+    return _spread(rows, "ticker", "fold").groupBy("ticker", "fold").applyInPandas(kernel, CV_SCHEMA)
 
 
 def select_best(cv: DataFrame) -> DataFrame:
@@ -217,7 +231,7 @@ def refit_and_score(training: DataFrame, best: DataFrame, grid: dict | None = No
         .select("ticker", "date", "role", "candidate_id", *FEATURES, label)
     )
     kernel = _refit_kernel(parameter_grid(grid), FEATURES, label)
-    return rows.groupBy("ticker").applyInPandas(kernel, PREDICTION_SCHEMA)
+    return _spread(rows, "ticker").groupBy("ticker").applyInPandas(kernel, PREDICTION_SCHEMA)
 
 
 MODEL_SCHEMA = (
@@ -273,4 +287,4 @@ def fit_boosted_trees(training: DataFrame, eligible: DataFrame, grid: dict | Non
         .select("ticker", "date", *FEATURES, label)
     )
     kernel = _fit_kernel(parameter_grid(grid), FEATURES, label)
-    return rows.groupBy("ticker").applyInPandas(kernel, MODEL_SCHEMA)
+    return _spread(rows, "ticker").groupBy("ticker").applyInPandas(kernel, MODEL_SCHEMA)

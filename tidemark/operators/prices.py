@@ -1,8 +1,11 @@
 """Clean bars, corporate actions per day, and dividend-adjusted closes.
 
-Every operator is lazy and keyed by ``(ticker, date)``. Per-ticker windows are
-bounded by the length of the trading calendar (one row per trading day), so a
-single ticker never grows with the size of the feed.
+Every operator is lazy and keyed by ``(ticker, date)``. The feed is
+hash-partitioned by ticker once (:func:`by_ticker`); the dedupe, the merge
+with actions and every per-ticker window then run inside that partitioning
+without another shuffle. Per-ticker groups are bounded by the length of the
+trading calendar (one row per trading day, times the few fetches of a bar),
+so a single ticker never grows with the size of the feed.
 """
 
 from __future__ import annotations
@@ -19,6 +22,25 @@ BAR_COLUMNS = [
 ]
 
 
+BAR_VALUES = [("open", "double"), ("high", "double"), ("low", "double"),
+              ("close", "double"), ("volume", "bigint")]
+
+
+def ticker_partitions(df: DataFrame) -> int:
+    """The partition count of the ticker partitioning: the session's shuffle partitions."""
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def by_ticker(df: DataFrame) -> DataFrame:
+    """Hash-partitions rows by ticker into a fixed number of partitions.
+
+    Every input of a per-ticker pipeline is partitioned the same way, so
+    unions of them keep the partitioning and later aggregates and windows on
+    ``ticker`` (or ``ticker, date``) add no shuffle.
+    """
+    return df.repartition(ticker_partitions(df), "ticker")
+
+
 def with_trading_date(df: DataFrame, ts: str = "ts", tz: str = "tz") -> DataFrame:
     """Adds ``date``, the exchange-local trading date of ``ts`` in ``tz``."""
     return df.withColumn("date", trading_date(ts, tz))
@@ -42,13 +64,14 @@ def clean_bars(bars: DataFrame) -> DataFrame:
     NULL; zero, negative and NULL closes are kept as delivered.
     ``versions`` counts distinct fetch times of the key.
 
-    Plan: one shuffle on ``(ticker, date)`` and one sort, ranking rows inside
-    each key. Copies are rare, so a map-side combine would not shrink the
-    shuffle; a key holds only the few fetches of one bar.
+    Plan: one shuffle by ticker (:func:`by_ticker`) and one sort, ranking rows
+    inside each key. Copies are rare, so a map-side combine would not shrink
+    the shuffle; a key holds only the few fetches of one bar. The result
+    stays partitioned by ticker for the per-ticker steps that follow.
     """
     key = Window.partitionBy("ticker", "date")
     latest = key.orderBy(F.col("fetched_at").desc(), F.col("ts").desc())
-    ranked = clean_rows(bars).withColumns({
+    ranked = by_ticker(clean_rows(bars)).withColumns({
         "_rank": F.row_number().over(latest),
         "versions": F.size(F.collect_set("fetched_at").over(key)).cast("int"),
     })
@@ -65,17 +88,23 @@ def clean_bars_with_fetch_times(bars: DataFrame) -> DataFrame:
     return merge_clean_rows(rows)
 
 
-def merge_clean_rows(rows: DataFrame) -> DataFrame:
-    """Merges clean-bar rows (each with a ``fetch_times`` array) per key."""
+def merge_clean_rows(rows: DataFrame, keys=("ticker", "date")) -> DataFrame:
+    """Merges clean-bar rows (each with a ``fetch_times`` array) per key.
+
+    ``keys`` may add columns that ``(ticker, date)`` determine (such as the
+    year), so that a range partitioning on them satisfies the grouping.
+    """
     payload = F.struct(*[c for c in BAR_COLUMNS if c not in ("ticker", "date")])
-    merged = rows.groupBy("ticker", "date").agg(
+    merged = rows.groupBy(*keys).agg(
         F.max_by(payload, F.struct("fetched_at", "ts")).alias("bar"),
         F.array_distinct(F.flatten(F.collect_list("fetch_times"))).alias("fetch_times"),
     )
+    extra = [k for k in keys if k not in ("ticker", "date")]
     return merged.select(
         "ticker", "date", "bar.*",
         F.size("fetch_times").cast("int").alias("versions"),
         F.array_sort("fetch_times").alias("fetch_times"),
+        *extra,
     )
 
 
@@ -85,9 +114,10 @@ def actions_by_day(actions: DataFrame) -> DataFrame:
     Exact repeated rows count once; distinct rows on one date sum their
     dividends and keep the largest split. Rows whose values are both 0 are
     kept. The distinct set per day is tiny, so it is collected inside one
-    partially-aggregated hash aggregation instead of a separate distinct.
+    aggregation instead of a separate distinct; the rows are partitioned by
+    ticker first, so the result lines up with the clean bars.
     """
-    rows = with_trading_date(actions)
+    rows = by_ticker(with_trading_date(actions))
     day = rows.groupBy("ticker", "date").agg(
         F.collect_set(F.struct("ts", "tz", "dividends", "splits")).alias("events"),
     )
@@ -107,16 +137,62 @@ def restrict_to(df: DataFrame, tickers: DataFrame) -> DataFrame:
     return df.join(tickers.select("ticker"), "ticker", "left_semi")
 
 
+def merge_daily(bars: DataFrame, day_actions: DataFrame, keep: str = "all",
+                grid: DataFrame | None = None) -> DataFrame:
+    """Bars and daily actions merged into one row per ``(ticker, date)``.
+
+    ``keep="all"`` keeps every key on either side (a full outer join on the
+    key); ``keep="bars"`` keeps bar dates only (a left join). With ``grid``
+    (``ticker, date`` rows), its keys are kept too, with NULL values where
+    neither side has a row. Columns:
+    ``ticker, date, open, high, low, close, volume, dividends, splits,
+    has_bar, has_action``; dividends and splits are NULL where no action
+    exists. Both inputs hold at most one row per key and are partitioned by
+    ticker, so the merge is a union and a per-key aggregate that runs inside
+    that partitioning, instead of a join that would reshuffle both sides on
+    ``(ticker, date)``.
+    """
+    def null(t):
+        return F.lit(None).cast(t)
+
+    b = bars.select(
+        "ticker", "date", *[F.col(c).cast(t).alias(c) for c, t in BAR_VALUES],
+        null("double").alias("dividends"), null("double").alias("splits"),
+        F.lit(True).alias("has_bar"), null("boolean").alias("has_action"),
+    )
+    a = day_actions.select(
+        "ticker", "date", *[null(t).alias(c) for c, t in BAR_VALUES],
+        F.col("dividends").cast("double").alias("dividends"),
+        F.col("splits").cast("double").alias("splits"),
+        null("boolean").alias("has_bar"), F.lit(True).alias("has_action"),
+    )
+    cols = [c for c, _ in BAR_VALUES] + ["dividends", "splits", "has_bar", "has_action"]
+    union = b.unionByName(a)
+    if grid is not None:
+        union = union.unionByName(grid.select(
+            "ticker", "date", *[null(t).alias(c) for c, t in BAR_VALUES],
+            null("double").alias("dividends"), null("double").alias("splits"),
+            null("boolean").alias("has_bar"), null("boolean").alias("has_action"),
+        ))
+    merged = union.groupBy("ticker", "date").agg(*[F.max(c).alias(c) for c in cols])
+    merged = merged.withColumns({
+        "has_bar": F.coalesce("has_bar", F.lit(False)),
+        "has_action": F.coalesce("has_action", F.lit(False)),
+    })
+    if keep == "bars":
+        merged = merged.where("has_bar")
+    elif keep != "all":
+        raise ValueError(f"keep must be 'all' or 'bars', not {keep!r}")
+    return merged
+
+
 def dividend_lookup(clean: DataFrame, day_actions: DataFrame) -> DataFrame:
     """Each clean bar with the dividend of its exact date, else 0.
 
     A dividend on a date without a bar contributes nothing.
     """
-    divs = day_actions.select("ticker", "date", "dividends")
-    return (
-        clean.join(divs, ["ticker", "date"], "left")
-        .withColumn("dividends", F.coalesce(F.col("dividends"), F.lit(0.0)))
-    )
+    merged = merge_daily(clean, day_actions, keep="bars")
+    return merged.withColumn("dividends", F.coalesce(F.col("dividends"), F.lit(0.0)))
 
 
 def dividend_multiplier(close="close", dividends="dividends"):
@@ -146,6 +222,9 @@ def with_dividend_factor(df: DataFrame) -> DataFrame:
 
 
 def adjusted_bars(clean: DataFrame, day_actions: DataFrame) -> DataFrame:
-    """Clean bars with their dividend and dividend-adjusted close."""
-    bars = clean.drop("adj_close")
-    return with_dividend_factor(dividend_lookup(bars, day_actions))
+    """Clean bars with their dividend and dividend-adjusted close.
+
+    Columns: ``ticker, date, open, high, low, close, volume, dividends,
+    splits, factor, adj_close``.
+    """
+    return with_dividend_factor(dividend_lookup(clean, day_actions)).drop("has_bar", "has_action")

@@ -135,8 +135,10 @@ class Forecast:
 
     @cached_property
     def cv(self) -> DataFrame:
+        """Fold errors; the fits run once and their small result is checkpointed."""
         c = self.config
-        return modelling.cross_validate(self.training, self.eligible, c.grid, c.test_size, c.max_folds)
+        df = modelling.cross_validate(self.training, self.eligible, c.grid, c.test_size, c.max_folds)
+        return df.checkpoint() if self.materialize else df
 
     @cached_property
     def best(self) -> DataFrame:

@@ -17,8 +17,10 @@ from tidemark.operators.align import (
 from tidemark.operators.prices import (
     actions_by_day,
     clean_bars,
+    merge_daily,
     restrict_to,
     with_dividend_factor,
+    with_trading_date,
 )
 from tidemark.operators.universe import distinct_tickers
 from tidemark.schemas import HISTORY_COLUMNS, PANEL_COLUMNS
@@ -50,51 +52,47 @@ class PanelInputs:
 
 
 def panel_inputs(watchlist: DataFrame, bars: DataFrame, actions: DataFrame,
-                 start: str | None = DEFAULT_START, materialize: bool = True) -> PanelInputs:
+                 start: str | None = DEFAULT_START) -> PanelInputs:
     """Inputs of the panel and history jobs, restricted to watchlist tickers.
 
-    The clean bars are the one expensive input: the raw feed is scanned and
-    shuffled once to build them. With ``materialize`` they are written once
-    with ``checkpoint()`` to the session's checkpoint folder, so the own
-    rows, the calendar, the first dates and the latest date all read that
-    copy, and a lost executor never recomputes the feed.
-    ``own_keys`` are the distinct ``(ticker, date)`` of those bars and of
-    actions of any age.
+    ``clean`` holds the clean bars, hash-partitioned by ticker: the feed's
+    one shuffle of bar-sized data. ``actions`` holds the daily actions,
+    partitioned the same way. ``own_keys`` are the ``(ticker, date)`` of bars
+    from ``start`` and of actions of any age; cleaning never drops a key, so
+    they come from a scan of three feed columns, and the first dates, the
+    calendar and the latest date built from them aggregate map-side into
+    tiny shuffles instead of repeating the clean-up.
     """
     tickers = distinct_tickers(watchlist).select("ticker")
-    clean = clean_bars(restrict_to(_since(bars, start), tickers))
+    raw = restrict_to(_since(bars, start), tickers)
+    clean = clean_bars(raw)
+    bar_keys = with_trading_date(raw.select("ticker", "ts", "tz")).select("ticker", "date")
     if start is not None:
-        clean = clean.where(F.col("date") >= F.lit(start).cast("date"))
-    if materialize:
-        clean = clean.checkpoint()
-    day_actions = actions_by_day(restrict_to(actions, tickers))
-    own_keys = clean.select("ticker", "date").unionByName(day_actions.select("ticker", "date")).distinct()
-    return PanelInputs(tickers, clean, day_actions, own_keys)
+        on_or_after = F.col("date") >= F.lit(start).cast("date")
+        clean = clean.where(on_or_after)
+        bar_keys = bar_keys.where(on_or_after)
+    clean = clean.select("ticker", "date", "open", "high", "low", "close", "volume")
+    raw_actions = restrict_to(actions, tickers)
+    action_keys = with_trading_date(raw_actions.select("ticker", "ts", "tz")).select("ticker", "date")
+    own_keys = bar_keys.unionByName(action_keys)
+    return PanelInputs(tickers, clean, actions_by_day(raw_actions), own_keys)
 
 
 def aligned_panel(watchlist: DataFrame, bars: DataFrame, actions: DataFrame,
                   start: str | None = DEFAULT_START) -> DataFrame:
     """Own rows of every ticker on the union calendar, with ``own`` flags, before filling.
 
-    Plan: the calendar grid is left-joined with the clean bars and then with
-    the daily actions on ``(ticker, date)``; both right sides are already
-    hash-partitioned on those keys by their own aggregations, and a left
-    join keeps the grid's partitioning, so neither join adds a shuffle of
-    bar-sized data. The backward dividend factor then runs over the grid
-    rows: rows without a close have a multiplier of 1 and change nothing.
+    Plan: the calendar grid, the clean bars and the daily actions are all
+    partitioned by ticker; they are merged per ``(ticker, date)`` with a
+    union and an aggregate inside that partitioning (:func:`merge_daily`),
+    and the backward dividend factor runs over the merged rows, where rows
+    without a close have a multiplier of 1 and change nothing.
     """
     inputs = panel_inputs(watchlist, bars, actions, start)
     calendar = union_calendar(inputs.own_keys)
     grid = calendar_grid(inputs.own_keys, calendar)
-    bar_cols = inputs.clean.select(
-        "ticker", "date", "open", "high", "low", "close", "volume",
-        F.lit(True).alias("has_bar"),
-    )
-    acts = inputs.actions.select(
-        "ticker", "date", "dividends", "splits", F.lit(True).alias("has_action"),
-    )
-    rows = grid.join(bar_cols, ["ticker", "date"], "left").join(acts, ["ticker", "date"], "left")
-    own = F.coalesce("has_bar", F.lit(False)) | F.coalesce("has_action", F.lit(False))
+    rows = merge_daily(inputs.clean, inputs.actions, keep="all", grid=grid)
+    own = F.col("has_bar") | F.col("has_action")
     rows = rows.withColumn("own", own).withColumns({
         "dividends": F.when(F.col("own"), F.coalesce("dividends", F.lit(0.0))),
         "splits": F.when(F.col("own"), F.coalesce("splits", F.lit(0.0))),
@@ -118,8 +116,9 @@ def build_panel(watchlist: DataFrame, bars: DataFrame, actions: DataFrame,
     tickers' own dates; each ticker gets every calendar date from its first
     own date, and NULLs are filled from its previous row without limit.
     Prices are adjusted before filling, so filled rows never repeat a
-    dividend into the factor. The factor (dates descending) and the filling
-    (dates ascending) share one shuffle by ticker.
+    dividend into the factor. After the feed's one shuffle by ticker, the
+    merge, the factor (dates descending) and the filling (dates ascending)
+    add no shuffle of bar-sized data.
     """
     return fill_panel(aligned_panel(watchlist, bars, actions, start))
 
@@ -129,18 +128,14 @@ def build_history(watchlist: DataFrame, bars: DataFrame, actions: DataFrame,
     """Long daily history: adjusted closes and the realised forward maximum.
 
     All history, no start date; nothing is aligned or filled. Bars and
-    actions are outer-joined on keys both sides are already partitioned by;
-    the factor runs over all rows (action-only rows have multiplier 1), and
-    ``real`` over the bar rows alone, in a window partitioned by ticker and
-    bar flag that reuses the same shuffle by ticker.
+    actions are merged per key inside their ticker partitioning; the factor
+    runs over all rows (action-only rows have multiplier 1), and ``real``
+    over the bar rows alone, in a window partitioned by ticker and bar flag
+    that reuses the same partitioning.
     """
     inputs = panel_inputs(watchlist, bars, actions, start=None)
-    bar_cols = inputs.clean.select(
-        "ticker", "date", "open", "high", "low", "close", "volume",
-        F.lit(True).alias("has_bar"),
-    )
-    rows = consolidate_daily(bar_cols, inputs.actions)
-    rows = with_dividend_factor(rows.withColumn("has_bar", F.coalesce("has_bar", F.lit(False))))
+    rows = consolidate_daily(inputs.clean, inputs.actions)
+    rows = with_dividend_factor(rows)
     w = Window.partitionBy("ticker", "has_bar").orderBy("date").rowsBetween(0, window - 1)
     real = F.when(
         F.col("has_bar") & (F.count("adj_close").over(w) == window), F.max("adj_close").over(w),

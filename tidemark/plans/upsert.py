@@ -6,6 +6,11 @@ merged years to a staging folder, and then replaces just those partitions,
 so a daily batch rewrites one year, not the whole history. Each key keeps
 the set of fetch times it has seen, which makes re-merging rows already
 merged a no-op.
+
+Plan: rows are range-partitioned on ``(year, ticker)`` and merged by
+``(year, ticker, date)`` (the date fixes the year), so one shuffle serves
+both the merge and the layout: each task writes one or two year folders,
+with tickers in order inside them for tight Parquet statistics.
 """
 
 from __future__ import annotations
@@ -15,9 +20,11 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.operators.prices import BAR_COLUMNS, clean_bars_with_fetch_times, merge_clean_rows
+from tidemark.operators.prices import BAR_COLUMNS, clean_rows, merge_clean_rows
 from tidemark.session import path_exists, remove_own_staging
 
+KEYS = ("year", "ticker", "date")
+
 
 def read_clean_bars(spark: SparkSession, table: str, with_fetch_times: bool = False) -> DataFrame:
     df = spark.read.parquet(table)
@@ -25,20 +32,29 @@ def read_clean_bars(spark: SparkSession, table: str, with_fetch_times: bool = Fa
     return df.select(*cols)
 
 
+def _merge(rows: DataFrame) -> DataFrame:
+    n = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    laid_out = rows.repartitionByRange(n, "year", "ticker")
+    return merge_clean_rows(laid_out, KEYS).sortWithinPartitions("year", "ticker", "date")
+
+
 def upsert_clean_bars(spark: SparkSession, raw: DataFrame, table: str) -> None:
     """Merges raw feed rows into the clean bar table at ``table``."""
-    new = clean_bars_with_fetch_times(raw).withColumn("year", F.year("date"))
+    new = (
+        clean_rows(raw)
+        .withColumn("fetch_times", F.array("fetched_at"))
+        .withColumn("year", F.year("date"))
+    )
+    if not path_exists(spark, table):
+        _merge(new).write.partitionBy("year").parquet(table)
+        return
     staging = f"{table.rstrip('/')}._staging-{uuid.uuid4().hex[:12]}"
-    if path_exists(spark, table):
-        new.write.parquet(staging + "-new")
-        new = spark.read.parquet(staging + "-new")
-        touched = new.select("year").distinct()
-        old = spark.read.parquet(table).join(touched, "year", "left_semi")
-        rows = old.select(*BAR_COLUMNS, "fetch_times").unionByName(new.drop("year", "versions"))
-        merged = merge_clean_rows(rows).withColumn("year", F.year("date"))
-    else:
-        merged = new
-    merged.write.partitionBy("year").parquet(staging)
+    new.write.parquet(staging + "-new")
+    new = spark.read.parquet(staging + "-new")
+    touched = new.select("year").distinct()
+    old = spark.read.parquet(table).join(touched, "year", "left_semi")
+    rows = old.select(*BAR_COLUMNS, "fetch_times", "year").unionByName(new)
+    _merge(rows).write.partitionBy("year").parquet(staging)
     (
         spark.read.parquet(staging).write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic").partitionBy("year").parquet(table)
