@@ -78,20 +78,6 @@ def consolidate_periodic(
     return matched.select(*out_cols).unionByName(unmatched.select(*filler))
 
 
-def own_rows(adj_bars: DataFrame, day_actions: DataFrame, start: str | None) -> DataFrame:
-    """A ticker's own rows: bars from ``start`` plus action-only dates of any age.
-
-    Bars dated before ``start`` are dropped before the dividend factor is
-    computed, which is safe because a factor depends only on later rows. An
-    action on a date without a kept bar becomes a row with NULL prices.
-    """
-    bars = adj_bars
-    if start is not None:
-        bars = bars.where(F.col("date") >= F.lit(start).cast("date"))
-    bars = bars.drop("dividends", "splits")
-    return consolidate_daily(bars, day_actions)
-
-
 def union_calendar(own: DataFrame) -> DataFrame:
     """Distinct dates of all own rows (or own keys): the calendar every ticker is aligned on.
 

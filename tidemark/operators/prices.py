@@ -78,16 +78,6 @@ def clean_bars(bars: DataFrame) -> DataFrame:
     return ranked.where(F.col("_rank") == 1).select(*BAR_COLUMNS, "versions")
 
 
-def clean_bars_with_fetch_times(bars: DataFrame) -> DataFrame:
-    """Like :func:`clean_bars` but keeps the set of fetch times.
-
-    The set makes repeated merges idempotent: merging rows already merged
-    leaves both the winning row and ``versions`` unchanged.
-    """
-    rows = clean_rows(bars).withColumn("fetch_times", F.array("fetched_at"))
-    return merge_clean_rows(rows)
-
-
 def merge_clean_rows(rows: DataFrame, keys=("ticker", "date")) -> DataFrame:
     """Merges clean-bar rows (each with a ``fetch_times`` array) per key.
 

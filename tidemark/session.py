@@ -53,19 +53,24 @@ def remove_own_staging(spark: SparkSession, path: str) -> None:
 def publish(df: DataFrame, target: str, fmt: str = "parquet", **options) -> DataFrame:
     """Replace the dataset at ``target`` with ``df`` through a staging copy.
 
-    ``df`` is written in full to a new staging folder first, so a failure
-    while computing it leaves ``target`` untouched, and ``df`` may read
-    ``target`` itself. The staged copy then replaces the target and is
-    removed. Returns a DataFrame over the published data.
+    When ``target`` exists, ``df`` is written in full to a new staging
+    folder first, so a failure while computing it leaves ``target``
+    untouched, and ``df`` may read ``target`` itself; the staged copy then
+    replaces the target and is removed. A new target is written directly:
+    the job commit makes its files appear only when the write succeeds.
+    Returns a DataFrame over the published data.
     """
     spark = df.sparkSession
-    staging = f"{target.rstrip('/')}._staging-{uuid.uuid4().hex[:12]}"
-    df.write.format(fmt).options(**options).save(staging)
-    staged = spark.read.format(fmt).options(**options)
-    if fmt == "csv":
-        staged = staged.schema(df.schema)
-    staged.load(staging).write.format(fmt).options(**options).mode("overwrite").save(target)
-    remove_own_staging(spark, staging)
+    if not path_exists(spark, target):
+        df.write.format(fmt).options(**options).save(target)
+    else:
+        staging = f"{target.rstrip('/')}._staging-{uuid.uuid4().hex[:12]}"
+        df.write.format(fmt).options(**options).save(staging)
+        staged = spark.read.format(fmt).options(**options)
+        if fmt == "csv":
+            staged = staged.schema(df.schema)
+        staged.load(staging).write.format(fmt).options(**options).mode("overwrite").save(target)
+        remove_own_staging(spark, staging)
     reader = spark.read.format(fmt).options(**options)
     if fmt == "csv":
         reader = reader.schema(df.schema)
