@@ -64,18 +64,23 @@ def clean_bars(bars: DataFrame) -> DataFrame:
     NULL; zero, negative and NULL closes are kept as delivered.
     ``versions`` counts distinct fetch times of the key.
 
-    Plan: one shuffle by ticker (:func:`by_ticker`) and one sort, ranking rows
-    inside each key. Copies are rare, so a map-side combine would not shrink
-    the shuffle; a key holds only the few fetches of one bar. The result
-    stays partitioned by ticker for the per-ticker steps that follow.
+    Plan: a hash aggregation on ``(ticker, date)`` whose partial (map-side)
+    step collapses copies and older fetches before the shuffle, so even a
+    key or a group of copies holding a large share of the feed reaches its
+    reducer as at most one row per map task. The fetch-time set is bounded
+    by the distinct fetches of one bar. The result, now one row per key, is
+    then hash-partitioned by ticker (:func:`by_ticker`) for the per-ticker
+    steps; a ticker holds at most one row per trading day.
     """
-    key = Window.partitionBy("ticker", "date")
-    latest = key.orderBy(F.col("fetched_at").desc(), F.col("ts").desc())
-    ranked = by_ticker(clean_rows(bars)).withColumns({
-        "_rank": F.row_number().over(latest),
-        "versions": F.size(F.collect_set("fetched_at").over(key)).cast("int"),
-    })
-    return ranked.where(F.col("_rank") == 1).select(*BAR_COLUMNS, "versions")
+    payload = F.struct(*[c for c in BAR_COLUMNS if c not in ("ticker", "date")])
+    merged = clean_rows(bars).groupBy("ticker", "date").agg(
+        F.max_by(payload, F.struct("fetched_at", "ts")).alias("bar"),
+        F.collect_set("fetched_at").alias("fetch_times"),
+    )
+    out = merged.select(
+        "ticker", "date", "bar.*", F.size("fetch_times").cast("int").alias("versions"),
+    ).select(*BAR_COLUMNS, "versions")
+    return by_ticker(out)
 
 
 def merge_clean_rows(rows: DataFrame, keys=("ticker", "date")) -> DataFrame:

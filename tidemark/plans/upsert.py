@@ -7,10 +7,14 @@ so a daily batch rewrites one year, not the whole history. Each key keeps
 the set of fetch times it has seen, which makes re-merging rows already
 merged a no-op.
 
-Plan: rows are range-partitioned on ``(year, ticker)`` and merged by
-``(year, ticker, date)`` (the date fixes the year), so one shuffle serves
-both the merge and the layout: each task writes one or two year folders,
-with tickers in order inside them for tight Parquet statistics.
+Plan: new feed rows are first merged per key by a hash aggregation whose
+map-side step collapses copies and older fetches, so a hot key or group of
+copies never lands whole on one task. The merged rows (at most one new and
+one stored row per key) are then range-partitioned on ``(year, ticker)``
+and merged by ``(year, ticker, date)`` (the date fixes the year), so that
+shuffle serves both the final merge and the layout: each task writes one
+or two year folders, with tickers in order inside them for tight Parquet
+statistics.
 """
 
 from __future__ import annotations
@@ -40,11 +44,8 @@ def _merge(rows: DataFrame) -> DataFrame:
 
 def upsert_clean_bars(spark: SparkSession, raw: DataFrame, table: str) -> None:
     """Merges raw feed rows into the clean bar table at ``table``."""
-    new = (
-        clean_rows(raw)
-        .withColumn("fetch_times", F.array("fetched_at"))
-        .withColumn("year", F.year("date"))
-    )
+    rows = clean_rows(raw).withColumn("fetch_times", F.array("fetched_at"))
+    new = merge_clean_rows(rows).withColumn("year", F.year("date")).drop("versions")
     if not path_exists(spark, table):
         _merge(new).write.partitionBy("year").parquet(table)
         return
@@ -53,7 +54,8 @@ def upsert_clean_bars(spark: SparkSession, raw: DataFrame, table: str) -> None:
     new = spark.read.parquet(staging + "-new")
     touched = new.select("year").distinct()
     old = spark.read.parquet(table).join(touched, "year", "left_semi")
-    rows = old.select(*BAR_COLUMNS, "fetch_times", "year").unionByName(new)
+    rows = old.select(*BAR_COLUMNS, "fetch_times", "year").unionByName(new.select(
+        *BAR_COLUMNS, "fetch_times", "year"))
     _merge(rows).write.partitionBy("year").parquet(staging)
     (
         spark.read.parquet(staging).write.mode("overwrite")
