@@ -47,9 +47,13 @@ def consolidate_periodic(
     cross product: each ticker's possible keys are generated from the
     observations' year span (a scalar subquery), equi-joined to the observations on the key, and
     anti-joined with the keys the ticker has bars in. Observation sets are
-    market-wide and fixed in size, so adaptive execution broadcasts them.
+    market-wide and fixed in size (one row per period plus rare revisions),
+    so they are broadcast; the bar side, where every ticker shares each
+    period key, is never shuffled on that key.
     """
-    keyed_obs = observation_keys(obs, unit).select("period", "year", *value_cols)
+    # Market-wide series are fixed in size (one row per period, plus rare
+    # revisions), while the bar side has every ticker on each key.
+    keyed_obs = F.broadcast(observation_keys(obs, unit).select("period", "year", *value_cols))
     keyed_bars = bars.withColumns({
         "period": period_of("date", unit).cast("int"),
         "year": F.year("date").cast("int"),
@@ -160,7 +164,7 @@ def attach_series(panel: DataFrame, obs: DataFrame, series_units: dict) -> DataF
     Each panel row gets the value observed in the period before its own
     (next-period keys); a revised period keeps its latest publication, so
     panel rows are never repeated. Series tables are market-wide and fixed in
-    size, so adaptive execution broadcasts them.
+    size (one row per period), so they are broadcast.
     """
     out = panel
     for name, unit in series_units.items():
@@ -168,7 +172,7 @@ def attach_series(panel: DataFrame, obs: DataFrame, series_units: dict) -> DataF
             obs.where((F.col("series") == name) & F.col("ticker").isNull()), unit)
         keyed = out.withColumns({"_period": period_of("date", unit).cast("int"),
                                  "_year": F.year("date").cast("int")})
-        one = one.select(F.col("period").alias("_period"), F.col("year").alias("_year"),
-                         F.col("value").alias(name))
+        one = F.broadcast(one.select(F.col("period").alias("_period"), F.col("year").alias("_year"),
+                                     F.col("value").alias(name)))
         out = keyed.join(one, ["_period", "_year"], "left").drop("_period", "_year")
     return out

@@ -104,23 +104,22 @@ def merge_clean_rows(rows: DataFrame, keys=("ticker", "date")) -> DataFrame:
 
 
 def actions_by_day(actions: DataFrame) -> DataFrame:
-    """Corporate actions as one row per ``(ticker, date)``.
+    """Corporate actions as one row per ``(ticker, date)``, partitioned by ticker.
 
     Exact repeated rows count once; distinct rows on one date sum their
     dividends and keep the largest split. Rows whose values are both 0 are
     kept. The distinct set per day is tiny, so it is collected inside one
-    aggregation instead of a separate distinct; the rows are partitioned by
-    ticker first, so the result lines up with the clean bars.
+    aggregation whose map-side step collapses copies before the shuffle; the
+    result is then partitioned by ticker to line up with the clean bars.
     """
-    rows = by_ticker(with_trading_date(actions))
-    day = rows.groupBy("ticker", "date").agg(
+    day = with_trading_date(actions).groupBy("ticker", "date").agg(
         F.collect_set(F.struct("ts", "tz", "dividends", "splits")).alias("events"),
     )
-    return day.select(
+    return by_ticker(day.select(
         "ticker", "date",
         F.aggregate("events.dividends", F.lit(0.0), lambda acc, x: acc + x).alias("dividends"),
         F.array_max("events.splits").alias("splits"),
-    )
+    ))
 
 
 def restrict_to(df: DataFrame, tickers: DataFrame) -> DataFrame:

@@ -89,10 +89,14 @@ def _is_period_end(date, freq):
 def series_obs_validation(obs: DataFrame) -> DataFrame:
     """Per (series, ticker): row counts, span, repeated periods and off-period-end dates.
 
-    Keys and period ends use the group's frequency (its smallest ``freq``).
+    Keys and period ends use the group's frequency (its smallest ``freq``),
+    found by a partially aggregated group-by and joined back (one row per
+    series and ticker), so no group is ever gathered into one task.
     """
-    g = Window.partitionBy("series", "ticker")
-    df = obs.withColumn("group_freq", F.min("freq").over(g))
+    freqs = obs.groupBy("series", "ticker").agg(F.min("freq").alias("group_freq")).select(
+        F.col("series").alias("_series"), F.col("ticker").alias("_ticker"), "group_freq")
+    same_group = (F.col("series") == F.col("_series")) & F.col("ticker").eqNullSafe(F.col("_ticker"))
+    df = obs.join(freqs, same_group, "inner").drop("_series", "_ticker")
     fq = F.col("group_freq")
     period = (
         F.when(fq == "week", period_of("obs_date", "week"))
