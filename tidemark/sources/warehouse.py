@@ -10,6 +10,8 @@ table as it was.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -60,9 +62,8 @@ class Warehouse:
         staging folder first; only a complete staged copy reaches the table.
         """
         schema = self.tables[table_id]
-        staged_path = f"{self.root}/_staging/{table_id}/{LOAD_ID}={int(load_id)}"
-        rows.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields]).write.mode(
-            "overwrite").parquet(staged_path)
+        staged_path = f"{self.root}/_staging/{table_id}/load-{int(load_id)}-{uuid.uuid4().hex[:12]}"
+        rows.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields]).write.parquet(staged_path)
         staged = self.spark.read.parquet(staged_path)
         added = staged.count()
         (

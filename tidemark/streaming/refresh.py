@@ -19,6 +19,8 @@ are exactly once.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -73,7 +75,8 @@ def start_history_refresh(bars_stream: DataFrame, watchlist: DataFrame, actions:
 
     The history is stored partitioned by a hash bucket of the ticker; a batch
     rebuilds the buckets of the tickers it touched, from the clean table, and
-    replaces only those partitions.
+    replaces only those partitions. The first batch builds every bucket, so
+    watchlist tickers with actions but no bars are present from the start.
     """
     table = clean_table(root)
     history = f"{root.rstrip('/')}/history"
@@ -81,11 +84,17 @@ def start_history_refresh(bars_stream: DataFrame, watchlist: DataFrame, actions:
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         upsert_clean_bars(spark, batch, table)
-        touched = batch.select(_bucket().alias("bucket")).distinct()
-        clean = read_clean_bars(spark, table).withColumn("bucket", _bucket())
-        clean = clean.join(touched, "bucket", "left_semi").drop("bucket")
-        rebuilt = build_history(watchlist, _as_feed(clean), actions, window).withColumn("bucket", _bucket())
-        staging = f"{history}._staging-{batch_id}"
+        clean, wl, acts = read_clean_bars(spark, table), watchlist, actions
+        if path_exists(spark, history):
+            # Rebuild only the touched buckets; every input is cut to them, so
+            # no ticker of an untouched bucket can appear in the rebuilt rows.
+            touched = F.broadcast(batch.select(_bucket().alias("bucket")).distinct())
+            clean, wl, acts = (
+                df.withColumn("bucket", _bucket()).join(touched, "bucket", "left_semi").drop("bucket")
+                for df in (clean, wl, acts)
+            )
+        rebuilt = build_history(wl, _as_feed(clean), acts, window).withColumn("bucket", _bucket())
+        staging = f"{history}._staging-{batch_id}-{uuid.uuid4().hex[:12]}"
         rebuilt.write.mode("overwrite").partitionBy("bucket").parquet(staging)
         (
             spark.read.parquet(staging).write.mode("overwrite")
