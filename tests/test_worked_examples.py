@@ -123,3 +123,28 @@ def test_one_boosting_round():
     np.testing.assert_allclose(boost(X, y, params, [X], [1])[1][0],
                                [0.466667, 0.466667, 0.533333, 0.533333], atol=1e-6)
     np.testing.assert_allclose(boost(X, y, {**params, "gamma": 5.0}, [X], [1])[1][0], [0.5] * 4)
+
+
+def test_fold_gap_trims_training_rows(spark):
+    counts = spark.createDataFrame([("A", 3000)], "ticker string, n long")
+    got = sorted((r["test_start"], r["train_end"]) for r in modelling.fold_bounds(counts, gap=249).collect())
+    assert got == [(750, 501), (1500, 1251), (2250, 2001)]
+
+
+def test_week_start_keys_fix_new_year_weeks(spark):
+    from tidemark.operators.align import consolidate_by_period_start
+    bars = spark.createDataFrame([("A", day("2021-01-04"), 1.0), ("A", day("2020-12-31"), 2.0)],
+                                 "ticker string, date date, close double")
+    obs = spark.createDataFrame([(day("2020-12-31"), 7.0)], "obs_date date, value double")
+    got = {r["date"].isoformat(): r["value"] for r in consolidate_by_period_start(bars, obs, "week").collect()}
+    assert got == {"2021-01-04": 7.0, "2020-12-31": None}
+
+
+def test_canonical_names_and_stacking(spark):
+    from tidemark.operators.reshape import canonical_names, stack_tables, tag_ticker
+    vendor = spark.createDataFrame([(day("2024-01-02"), 1.0, 0.0, 1.0, 5)],
+                                   "Date date, Close double, `Stock Splits` double, `Adj Close` double, Volume long")
+    df = canonical_names(vendor)
+    assert df.columns == ["date", "close", "splits", "adj_close", "volume"]
+    both = stack_tables([tag_ticker(df, "A"), tag_ticker(df.drop("volume"), "B"), tag_ticker(df, "A")])
+    assert both.count() == 3 and both.where("volume IS NULL").count() == 1

@@ -59,3 +59,20 @@ def next_period_keys(date, unit: str):
     year = F.year(_col(date))
     join_year = F.when(nxt == 1, year + 1).otherwise(year).cast("int")
     return nxt, join_year
+
+
+def period_start(date, unit: str) -> Column:
+    """First day of the week (Monday), month or quarter holding ``date``."""
+    return F.trunc(_col(date), unit)
+
+
+def next_period_start(date, unit: str) -> Column:
+    """First day of the period after the one holding ``date``.
+
+    An alternative to :func:`next_period_keys` that keys periods by their
+    start date, so ISO week 53 and New-Year weeks attach to the right week.
+    """
+    start = period_start(date, unit)
+    if unit == "week":
+        return F.date_add(start, 7)
+    return F.add_months(start, 1 if unit == "month" else 3)

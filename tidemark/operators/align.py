@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions import next_period_keys, period_of
+from tidemark.functions.dates import next_period_start, period_start
 from tidemark.operators.prices import merge_daily
 
 
@@ -151,6 +152,22 @@ def forward_fill(df: DataFrame, columns, order: str = "date") -> DataFrame:
     return df.withColumns({c: F.last(c, ignorenulls=True).over(w) for c in columns})
 
 
+def consolidate_by_period_start(bars: DataFrame, obs: DataFrame, unit: str,
+                                value_cols=("value",)) -> DataFrame:
+    """Attach each observation to the bars of the next period, keyed by period start.
+
+    A left join of bars with observations on ``trunc(date, unit)`` =
+    first day of the period after the observation's; unlike the ISO-week and
+    calendar-year keys, week 53 and weeks spanning New Year match correctly.
+    """
+    keyed = obs.select(next_period_start("obs_date", unit).alias("_start"), *value_cols)
+    return (
+        bars.withColumn("_start", period_start("date", unit))
+        .join(F.broadcast(keyed), "_start", "left")
+        .drop("_start")
+    )
+
+
 def latest_per_period(obs: DataFrame, unit: str) -> DataFrame:
     """One observation per next-period key: the latest published, then latest dated."""
     keyed = observation_keys(obs, unit)

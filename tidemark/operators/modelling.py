@@ -92,19 +92,24 @@ def has_folds(n, test_size: int = TEST_SIZE, max_folds: int = MAX_FOLDS):
     return (k >= 2) & (n > k * F.lit(test_size))
 
 
-def fold_bounds(counts: DataFrame, test_size: int = TEST_SIZE, max_folds: int = MAX_FOLDS) -> DataFrame:
+def fold_bounds(counts: DataFrame, test_size: int = TEST_SIZE, max_folds: int = MAX_FOLDS,
+                gap: int = 0) -> DataFrame:
     """Folds of tickers with ``n`` training rows: fold ``j`` tests ``[start, end)``.
 
     ``start = n - (K - j) * T`` and ``end = n - (K - j - 1) * T``; each fold
-    trains on every row before ``start``.
+    trains on every row before ``train_end = start - gap``. Labels look up to
+    a window ahead, so a ``gap`` of the label horizon keeps training labels
+    from overlapping the test block; the default 0 trains right up to it.
     """
     k = fold_count(F.col("n"), test_size, max_folds)
     valid = counts.where(has_folds(F.col("n"), test_size, max_folds)).withColumn("k", k)
     folds = valid.select("ticker", "n", "k", F.explode(F.sequence(F.lit(0), F.col("k") - 1)).alias("fold"))
+    start = F.col("n") - (F.col("k") - F.col("fold")) * test_size
     return folds.select(
         "ticker", F.col("fold").cast("int").alias("fold"),
-        (F.col("n") - (F.col("k") - F.col("fold")) * test_size).alias("test_start"),
+        start.alias("test_start"),
         (F.col("n") - (F.col("k") - F.col("fold") - 1) * test_size).alias("test_end"),
+        F.greatest(start - F.lit(gap), F.lit(0)).alias("train_end"),
     )
 
 
@@ -175,7 +180,7 @@ def _cv_kernel(cands: list[dict], features: list[str], label: str):
 
 def cross_validate(training: DataFrame, eligible: DataFrame, grid: dict | None = None,
                    test_size: int = TEST_SIZE, max_folds: int = MAX_FOLDS,
-                   label: str = "scaled") -> DataFrame:
+                   label: str = "scaled", gap: int = 0) -> DataFrame:
     """Walk-forward error of every candidate on every fold of every eligible ticker.
 
     Each training row joins the folds whose test block ends after it (at most
@@ -184,8 +189,10 @@ def cross_validate(training: DataFrame, eligible: DataFrame, grid: dict | None =
     every round count of the grid.
     """
     numbered = number_training_rows(training.join(eligible.select("ticker"), "ticker", "left_semi"))
-    folds = fold_bounds(numbered.select("ticker", "n").distinct(), test_size, max_folds)
-    rows = numbered.join(folds, "ticker").where(F.col("row_idx") < F.col("test_end"))
+    folds = fold_bounds(numbered.select("ticker", "n").distinct(), test_size, max_folds, gap)
+    rows = numbered.join(folds, "ticker").where(
+        (F.col("row_idx") < F.col("train_end"))
+        | ((F.col("row_idx") >= F.col("test_start")) & (F.col("row_idx") < F.col("test_end"))))
     rows = rows.select("ticker", "fold", "date", "row_idx", "test_start", *FEATURES, label)
     kernel = _cv_kernel(parameter_grid(grid), FEATURES, label)
     return _spread(rows, "ticker", "fold").groupBy("ticker", "fold").applyInPandas(kernel, CV_SCHEMA)

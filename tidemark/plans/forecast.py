@@ -34,10 +34,11 @@ class ForecastConfig:
     grid: dict = field(default_factory=lambda: dict(modelling.DEFAULT_GRID))
     start: str = DEFAULT_START
     vrat_direction: str = "forward"
+    gap: int = 0
 
     def __hash__(self):
         return hash((self.window, self.label_kind, self.ticker_type, self.test_size,
-                     self.max_folds, self.start, self.vrat_direction))
+                     self.max_folds, self.start, self.vrat_direction, self.gap))
 
 
 class Forecast:
@@ -137,7 +138,8 @@ class Forecast:
     def cv(self) -> DataFrame:
         """Fold errors; the fits run once and their small result is checkpointed."""
         c = self.config
-        df = modelling.cross_validate(self.training, self.eligible, c.grid, c.test_size, c.max_folds)
+        df = modelling.cross_validate(self.training, self.eligible, c.grid, c.test_size, c.max_folds,
+                                      gap=c.gap)
         return df.checkpoint() if self.materialize else df
 
     @cached_property

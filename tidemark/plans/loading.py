@@ -115,8 +115,10 @@ class LoadReplay:
             outcome = "rejected" if reason in REJECT_REASONS else "failed"
             after = self.warehouse.count(table) if known else None
             return (rid, table, outcome, 0, after)
-        if not self.warehouse.holds_load(table, rid):
+        if self.warehouse.holds_load(table, rid):
+            # Committed just before a stop: count what the table holds of it.
+            added = self.warehouse.read(table, with_load_id=True).where(F.col("load_id") == rid).count()
+        else:
             rows = uploads.typed_records(self.records.where(F.col("uri") == req["uri"]), table)
-            self.warehouse.load(table, rows, rid, replace=req["mode"] == "replace")
-        added = self.warehouse.read(table, with_load_id=True).where(F.col("load_id") == rid).count()
+            added = self.warehouse.load(table, rows, rid, replace=req["mode"] == "replace")
         return (rid, table, "loaded", int(added), self.warehouse.count(table))
