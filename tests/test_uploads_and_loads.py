@@ -91,3 +91,23 @@ def test_load_csv_with_bad_value_leaves_table_intact(spark, tmp_path):
     with pytest.raises(Exception):
         load_csv(wh, "analytics.predictions", str(bad), 2, replace=True)
     assert wh.count("analytics.predictions") == 1
+
+
+def test_extra_watchlist_columns_pass_through(spark):
+    from pyspark.sql import functions as F
+
+    from tidemark.plans.forecast import update_watchlist
+    base = spark.createDataFrame(
+        [("A", "stock", "Acme", None, 0.5, 1.0, 2.0, None, 0.1, "desk 4"),
+         ("A", "stock", "Acme", None, 0.5, 1.0, 2.0, None, 0.1, "desk 4"),
+         ("a", None, "Acme", None, None, None, None, None, None, "desk 9")],
+        "ticker string, type string, name string, added_on date, mae double, predict double, "
+        "close_last double, predict_date date, predict_pct double, owner string")
+    results = spark.createDataFrame([("A", 0.2, 12.0, 10.0, None, 0.2)],
+                                    "ticker string, mae double, predict double, close_last double, "
+                                    "predict_date date, predict_pct double")
+    out = update_watchlist(base, results)
+    assert out.columns[-1] == "owner" and out.count() == 3
+    lower = out.where(F.col("ticker") == "a").first()
+    assert lower["mae"] is None and lower["close_last"] is None and lower["owner"] == "desk 9"
+    assert {r["mae"] for r in out.where(F.col("ticker") == "A").collect()} == {0.2}

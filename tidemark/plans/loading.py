@@ -80,7 +80,9 @@ class LoadReplay:
         self.spark = spark
         self.warehouse = warehouse
         self.lines = lines
-        self.records = uploads.upload_records(lines)
+        # Parsed once and written to the checkpoint folder: every load then
+        # reads its file's typed records from this copy instead of re-parsing.
+        self.records = uploads.upload_records(lines).checkpoint()
         self.file_check = uploads.upload_file_check(lines, self.records)
         self.ledger_path = f"{warehouse.root}/_ledger"
 
