@@ -1,4 +1,4 @@
-"""Every job with a reference SQL statement matches DuckDB on the same tables."""
+"""Every job with a SQL statement of its result matches DuckDB on the same tables."""
 
 import pytest
 
@@ -50,7 +50,7 @@ CASES = [
 
 @pytest.mark.parametrize("folder_fixture", ["sf001", "odd"])
 @pytest.mark.parametrize("name,sql,key", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference_sql(spark, request, folder_fixture, name, sql, key):
+def test_matches_sql_statement(spark, request, folder_fixture, name, sql, key):
     folder = request.getfixturevalue(folder_fixture)
     actual = getattr(jobs, name)(spark, folder).toPandas()
     expected = duck(folder).execute(sql).df()

@@ -1,4 +1,4 @@
-"""Reference SQL of the jobs, written for DuckDB over the raw tables.
+"""SQL statements of what the jobs return, written for DuckDB over the raw tables.
 
 Each constant states what one job returns, in plain SQL over views named
 after the raw tables (``watchlist``, ``bars``, ``corp_actions``, ...). The

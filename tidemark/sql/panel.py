@@ -1,4 +1,4 @@
-"""Reference SQL: the aligned panel, the long history and the panel-based features."""
+"""SQL statements: the aligned panel, the long history and the panel-based features."""
 
 from tidemark.sql.prices import CLEAN_BARS, DAY_ACTIONS, WATCHLIST_TICKERS
 

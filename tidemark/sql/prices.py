@@ -1,4 +1,4 @@
-"""Reference SQL: clean bars, actions, dividend factor, labels and forward maxima."""
+"""SQL statements: clean bars, actions, dividend factor, labels and forward maxima."""
 
 NAN_TO_NULL = "CASE WHEN isnan({c}) THEN NULL ELSE {c} END"
 

@@ -1,4 +1,4 @@
-"""Reference SQL: data-quality reports on the feeds."""
+"""SQL statements: data-quality reports on the feeds."""
 
 from tidemark.sql.prices import CLEAN_BARS
 

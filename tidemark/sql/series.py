@@ -1,4 +1,4 @@
-"""Reference SQL: next-period keys and per-ticker attachment of market-wide series."""
+"""SQL statements: next-period keys and per-ticker attachment of market-wide series."""
 
 from tidemark.sql.prices import CLEAN_BARS
 
