@@ -96,17 +96,18 @@ class LoadReplay:
             self.ledger_path)
 
     def apply(self, requests: DataFrame) -> DataFrame:
-        """Applies every request not yet in the ledger; returns the full ledger."""
+        """Applies every request not yet in the ledger; returns the full ledger.
+
+        Only the pending requests (an anti-join with the ledger) reach the
+        driver, as small control records, in request order.
+        """
         checked = validate_requests(requests, self.lines, self.file_check, tuple(self.warehouse.tables))
-        done = {r["request_id"] for r in self.ledger().select("request_id").collect()}
-        todo = checked.select(
+        pending = checked.join(self.ledger().select("request_id"), "request_id", "left_anti")
+        todo = pending.select(
             "request_id", "requested_at", "table_id", "uri", "mode", "reason", "records",
         ).orderBy("requested_at", "request_id").collect()
         for req in todo:
-            if req["request_id"] in done:
-                continue
             self._record([self._apply_one(req)])
-            done.add(req["request_id"])
         return self.ledger()
 
     def _apply_one(self, req) -> tuple:
