@@ -106,38 +106,50 @@ class Tree:
         return np.asarray(self.value)[self.route(X)]
 
 
-def _best_split(XT, g, members, sorted_idx, cols, G, H, params):
+def _best_split(XS, IDX, g, members, cols, G, H, params):
     """Best (gain, feature, threshold) of one node over the allowed features.
 
-    Every feature sees the same member rows, so the members in each
-    feature's sorted order form a regular (features x members) matrix and
-    all features are scanned in one vectorised pass.
+    ``XS`` and ``IDX`` hold each feature's values and row ids in sorted
+    order. Every feature sees the same member rows, so the members in each
+    feature's order form a regular (features x members) matrix and all
+    features are scanned in one vectorised pass.
     """
     alpha, mcw = params["reg_alpha"], params["min_child_weight"]
     m = int(members.sum())
-    if m < 2 or len(cols) == 0:
+    lo, hi = max(int(np.ceil(mcw)) - 1, 0), m - 1 - int(np.ceil(mcw))
+    if m < 2 or len(cols) == 0 or hi < lo:
         return (-np.inf, -1, np.nan)
-    idx = sorted_idx[cols]
-    sel = idx[members[idx]].reshape(len(cols), m)
-    xs = np.take_along_axis(XT[cols], sel, axis=1)
-    gl = np.cumsum(g[sel], axis=1)[:, :-1]
-    hl = np.arange(1, m, dtype=np.float64)[None, :]
-    gr, hr = G - gl, H - hl
-    ok = (xs[:, 1:] > xs[:, :-1]) & (hl >= mcw) & (hr >= mcw)
-    parent = _score(G, H, alpha)
-    gain = np.round(_score(gl, hl, alpha) + _score(gr, hr, alpha) - parent, 9)
-    gain = np.where(ok, gain, -np.inf)
+    if len(cols) < XS.shape[0]:
+        XS, IDX = XS[cols], IDX[cols]
+    keep = members[IDX]
+    xs = XS[keep].reshape(len(cols), m)
+    gl = np.cumsum(g[IDX[keep].reshape(len(cols), m)], axis=1)[:, lo:hi + 1]
+    hl = np.arange(lo + 1, hi + 2, dtype=np.float64)
+    if alpha == 0:
+        left = gl * gl * (1.0 / (hl + _LAMBDA))
+        gr = G - gl
+        right = gr * gr * (1.0 / (H - hl + _LAMBDA))
+    else:
+        left, right = _score(gl, hl, alpha), _score(G - gl, H - hl, alpha)
+    gain = np.round(left + right - _score(G, H, alpha), 9)
+    gain[xs[:, lo + 1:hi + 2] <= xs[:, lo:hi + 1]] = -np.inf
     flat = int(np.argmax(gain))
-    k, j = divmod(flat, m - 1)
+    k, j = divmod(flat, gain.shape[1])
     best_gain = float(gain[k, j])
     if not np.isfinite(best_gain):
         return (-np.inf, -1, np.nan)
-    return (best_gain, int(cols[k]), float((xs[k, j] + xs[k, j + 1]) / 2.0))
+    pos = lo + j
+    return (best_gain, int(cols[k]), float((xs[k, pos] + xs[k, pos + 1]) / 2.0))
+
 
+def fit_tree(X, g, sample, sorted_idx, cols, params, XS=None) -> tuple[Tree, np.ndarray]:
+    """Grows one tree on the sampled rows; returns it and every training row's leaf.
 
-def fit_tree(X, g, sample, sorted_idx, cols, params, XT=None) -> tuple[Tree, np.ndarray]:
-    """Grows one tree on the sampled rows; returns it and every training row's leaf."""
-    XT = np.ascontiguousarray(X.T) if XT is None else XT
+    ``sorted_idx`` holds each feature's row order (features x rows) and
+    ``XS`` the feature values in that order.
+    """
+    if XS is None:
+        XS = np.take_along_axis(np.ascontiguousarray(X.T), sorted_idx, axis=1)
     tree = Tree()
     node = np.zeros(len(g), dtype=np.int64)
     frontier = [0]
@@ -146,7 +158,7 @@ def fit_tree(X, g, sample, sorted_idx, cols, params, XT=None) -> tuple[Tree, np.
         for nid in frontier:
             members = (node == nid) & sample
             G, H = float(g[members].sum()), float(members.sum())
-            gain, f, thr = _best_split(XT, g, members, sorted_idx, cols, G, H, params)
+            gain, f, thr = _best_split(XS, sorted_idx, g, members, cols, G, H, params)
             if f < 0 or gain < params["gamma"] or gain <= 1e-6:
                 continue
             left, right = tree.add_children(nid, f, thr)
@@ -183,7 +195,7 @@ def boost(X: np.ndarray, y: np.ndarray, params: dict, eval_sets=(), snapshots=No
     evals = [np.full(len(E), base) for E in eval_sets]
     eval_arrays = [np.ascontiguousarray(E, dtype=np.float64) for E in eval_sets]
     sorted_idx = np.argsort(X, axis=0, kind="stable").T.copy() if n else np.zeros((d, 0), dtype=np.int64)
-    XT = np.ascontiguousarray(X.T)
+    XS = np.take_along_axis(np.ascontiguousarray(X.T), sorted_idx, axis=1)
     out = {}
     if trees is not None:
         trees.append(("base", base))
@@ -193,7 +205,7 @@ def boost(X: np.ndarray, y: np.ndarray, params: dict, eval_sets=(), snapshots=No
         g = pred - y
         sample = row_sample(n, rnd, params["subsample"], seed)
         cols = column_sample(d, rnd, params["colsample_bytree"], seed)
-        tree, leaf = fit_tree(X, g, sample, sorted_idx, cols, params, XT)
+        tree, leaf = fit_tree(X, g, sample, sorted_idx, cols, params, XS)
         pred = pred + np.asarray(tree.value)[leaf]
         if trees is not None:
             trees.append(tree)
