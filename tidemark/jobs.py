@@ -190,10 +190,10 @@ def build_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # -------------------------------------------------------------- forecast
 
-def _forecast(spark, data_dir, **config) -> forecast_plan.Forecast:
+def _forecast(spark, data_dir, panel: DataFrame | None = None, **config) -> forecast_plan.Forecast:
     f = _feeds(spark, data_dir)
     return forecast_plan.Forecast(f.watchlist(), f.bars(), f.corp_actions(),
-                                  forecast_plan.ForecastConfig(**config))
+                                  forecast_plan.ForecastConfig(**config), panel=panel)
 
 
 def _panel_job(spark, data_dir) -> DataFrame:
@@ -250,11 +250,13 @@ def normalize_label(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def train_score_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Role of every feature row (train, score or none) under both labels."""
-    parts = []
-    for kind in ("max", "point"):
-        df = _forecast(spark, data_dir, label_kind=kind).training
-        parts.append(df.select("ticker", "date", F.lit(kind).alias("label_kind"),
-                               "rows_after", "label", "role"))
+    by_max = _forecast(spark, data_dir, label_kind="max")
+    by_point = _forecast(spark, data_dir, panel=by_max.panel, label_kind="point")
+    parts = [
+        fc.training.select("ticker", "date", F.lit(kind).alias("label_kind"),
+                           "rows_after", "label", "role")
+        for kind, fc in (("max", by_max), ("point", by_point))
+    ]
     return parts[0].unionByName(parts[1])
 
 
