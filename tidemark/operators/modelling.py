@@ -165,7 +165,7 @@ def _cv_kernel(cands: list[dict], features: list[str], label: str):
         X, y = train[features].to_numpy(np.float64), train[label].to_numpy(np.float64)
         Xt, yt = test[features].to_numpy(np.float64), test[label].to_numpy(np.float64)
         rows = []
-        for params, members in families:
+        for params, members in [families[int(pdf["family"].iloc[0])]]:
             rounds = [int(c["n_estimators"]) for c in members]
             res = boosting.boost(X, y, {**params, "n_estimators": max(rounds)}, [Xt], rounds)
             for c in members:
@@ -184,18 +184,25 @@ def cross_validate(training: DataFrame, eligible: DataFrame, grid: dict | None =
     """Walk-forward error of every candidate on every fold of every eligible ticker.
 
     Each training row joins the folds whose test block ends after it (at most
-    ``max_folds`` copies), and each ``(ticker, fold)`` group is fitted in one
-    Python task: one fit of the most rounds per parameter family, scored at
-    every round count of the grid.
+    ``max_folds`` copies) and is repeated once per parameter family (an
+    ``explode`` of the family numbers); each ``(ticker, fold, family)`` group
+    is one Python fit of the family's most rounds, scored at every round
+    count of the grid. One fit per task keeps the tasks small and even.
     """
     numbered = number_training_rows(training.join(eligible.select("ticker"), "ticker", "left_semi"))
     folds = fold_bounds(numbered.select("ticker", "n").distinct(), test_size, max_folds, gap)
     rows = numbered.join(folds, "ticker").where(
         (F.col("row_idx") < F.col("train_end"))
         | ((F.col("row_idx") >= F.col("test_start")) & (F.col("row_idx") < F.col("test_end"))))
-    rows = rows.select("ticker", "fold", "date", "row_idx", "test_start", *FEATURES, label)
-    kernel = _cv_kernel(parameter_grid(grid), FEATURES, label)
-    return _spread(rows, "ticker", "fold").groupBy("ticker", "fold").applyInPandas(kernel, CV_SCHEMA)
+    cands = parameter_grid(grid)
+    n_families = len(_families(cands))
+    rows = rows.select(
+        "ticker", "fold", "date", "row_idx", "test_start", *FEATURES, label,
+        F.explode(F.array(*[F.lit(i) for i in range(n_families)])).alias("family"),
+    )
+    kernel = _cv_kernel(cands, FEATURES, label)
+    spread = _spread(rows, "ticker", "fold", "family")
+    return spread.groupBy("ticker", "fold", "family").applyInPandas(kernel, CV_SCHEMA)
 
 
 def select_best(cv: DataFrame) -> DataFrame:
