@@ -190,10 +190,13 @@ def build_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # -------------------------------------------------------------- forecast
 
-def _forecast(spark, data_dir, panel: DataFrame | None = None, **config) -> forecast_plan.Forecast:
+def _forecast(spark, data_dir, panel: DataFrame | None = None, materialize: bool = True,
+              **config) -> forecast_plan.Forecast:
+    """The forecast plan; ``materialize=False`` for jobs that read the panel only once."""
     f = _feeds(spark, data_dir)
     return forecast_plan.Forecast(f.watchlist(), f.bars(), f.corp_actions(),
-                                  forecast_plan.ForecastConfig(**config), panel=panel)
+                                  forecast_plan.ForecastConfig(**config), panel=panel,
+                                  materialize=materialize)
 
 
 def _panel_job(spark, data_dir) -> DataFrame:
@@ -227,24 +230,24 @@ def dividend_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The eight model features per ticker and day, filled, incomplete rows dropped."""
-    return _forecast(spark, data_dir).features
+    return _forecast(spark, data_dir, materialize=False).features
 
 
 def label_max_return(spark: SparkSession, data_dir: str) -> DataFrame:
     """Best return from each feature row over the next 250 rows, today included."""
-    df = windows.label_max_return(_forecast(spark, data_dir).features, W)
+    df = windows.label_max_return(_forecast(spark, data_dir, materialize=False).features, W)
     return df.select("ticker", "date", "adj_close", "label")
 
 
 def label_point_return(spark: SparkSession, data_dir: str) -> DataFrame:
     """Return from each feature row to exactly 250 rows later."""
-    df = windows.label_point_return(_forecast(spark, data_dir).features, W)
+    df = windows.label_point_return(_forecast(spark, data_dir, materialize=False).features, W)
     return df.select("ticker", "date", "adj_close", "label")
 
 
 def normalize_label(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ticker's max-return label scaled to 0..1 by its own bounds."""
-    df = _forecast(spark, data_dir).training
+    df = _forecast(spark, data_dir, materialize=False).training
     return df.select("ticker", "date", "label", "scaled", "label_min", "label_max")
 
 
