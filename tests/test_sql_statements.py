@@ -42,6 +42,9 @@ CASES = [
     ("walk_forward_folds", panel.WALK_FORWARD_FOLDS, ["ticker", "fold"]),
     ("last_close", panel.LAST_CLOSE, ["ticker"]),
     ("fill_coverage", panel.FILL_COVERAGE, ["ticker"]),
+    ("training_table", panel.TRAINING_TABLE, ["ticker", "date"]),
+    ("price_target", panel.PRICE_TARGET, ["ticker"]),
+    ("update_watchlist", panel.UPDATE_WATCHLIST, ["ticker", "type", "name", "added_on"]),
     ("bars_validation", quality.BARS_VALIDATION, ["ticker"]),
     ("corp_actions_validation", quality.CORP_ACTIONS_VALIDATION, ["ticker"]),
     ("series_obs_validation", quality.SERIES_OBS_VALIDATION, ["series", "ticker"]),

@@ -195,3 +195,35 @@ SELECT ticker, COUNT(*) AS panel_rows, SUM(CASE WHEN own THEN 1 ELSE 0 END) AS o
 FROM (SELECT *, MAX(CASE WHEN own THEN date END) OVER (PARTITION BY ticker) AS lo FROM ({ALIGN_CALENDAR}))
 GROUP BY ticker
 """
+
+_MAX_SPLIT = _split(LABEL_MAX_RETURN, "max")
+
+TRAINING_TABLE = f"""
+WITH e AS ({FORECAST_ELIGIBILITY}),
+n AS ({NORMALIZE_LABEL}),
+s AS ({_MAX_SPLIT}),
+f AS ({FEATURE_MATRIX})
+SELECT f.ticker, f.date, f.date_num, f.adj_close, f.vrat, f.drat, f.splits, f.adj2, f.adj5, f.adj10,
+       n.label, n.scaled, n.label_min, n.label_max, s.role, s.rows_after, e.status
+FROM f JOIN n USING (ticker, date) JOIN s USING (ticker, date) JOIN e USING (ticker)
+WHERE e.status <> 'excluded'
+"""
+
+PRICE_TARGET = f"""
+WITH e AS ({FORECAST_ELIGIBILITY}),
+l AS ({LAST_CLOSE}),
+n AS (SELECT ticker, arg_max((label_max - label_min) * scaled + label_min, date) AS pct
+      FROM ({NORMALIZE_LABEL}) WHERE label IS NOT NULL GROUP BY ticker)
+SELECT e.ticker, e.status, l.close_last,
+       CASE WHEN e.status = 'ok' THEN NULL ELSE -1.0 END AS mae,
+       CASE WHEN e.status = 'ok' THEN n.pct ELSE -1.0 END AS predict_pct,
+       l.close_last * (1 + CASE WHEN e.status = 'ok' THEN n.pct ELSE -1.0 END) AS predict
+FROM e JOIN l USING (ticker) LEFT JOIN n USING (ticker)
+"""
+
+UPDATE_WATCHLIST = f"""
+WITH p AS ({PRICE_TARGET}), l AS ({LAST_CLOSE})
+SELECT w.ticker, w.type, w.name, w.added_on, p.mae, p.predict, p.close_last, l.predict_date,
+       p.predict_pct
+FROM watchlist w LEFT JOIN p USING (ticker) LEFT JOIN l USING (ticker)
+"""
