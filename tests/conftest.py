@@ -59,10 +59,20 @@ def duck(folder: str):
     return con
 
 
+def _as_tuple(v):
+    if v is None or (isinstance(v, float) and np.isnan(v)):
+        return None
+    return tuple(None if (x is None or (isinstance(x, float) and np.isnan(x))) else x for x in list(v))
+
+
 def _normalise(df: pd.DataFrame) -> pd.DataFrame:
     out = df.copy()
     for c in out.columns:
         s = out[c]
+        first = next((v for v in s if v is not None and not (isinstance(v, float) and np.isnan(v))), None)
+        if isinstance(first, (list, tuple, np.ndarray)):
+            out[c] = s.map(_as_tuple)
+            continue
         if pd.api.types.is_datetime64_any_dtype(s):
             if getattr(s.dt, "tz", None) is not None:
                 s = s.dt.tz_convert("UTC").dt.tz_localize(None)

@@ -4,7 +4,7 @@ import pytest
 
 from tests.conftest import assert_frames_match, duck
 from tidemark import jobs
-from tidemark.sql import panel, prices, quality, series
+from tidemark.sql import panel, prices, quality, series, uploads
 
 CASES = [
     ("trading_date", prices.TRADING_DATE, ["ticker", "ts", "tz"]),
@@ -48,6 +48,10 @@ CASES = [
     ("bars_validation", quality.BARS_VALIDATION, ["ticker"]),
     ("corp_actions_validation", quality.CORP_ACTIONS_VALIDATION, ["ticker"]),
     ("series_obs_validation", quality.SERIES_OBS_VALIDATION, ["series", "ticker"]),
+    ("upload_records", uploads.UPLOAD_RECORDS, ["uri", "line_no"]),
+    ("upload_file_check", uploads.UPLOAD_FILE_CHECK, ["uri", "table_id"]),
+    ("upload_quarantine", uploads.UPLOAD_QUARANTINE, ["uri", "table_id", "line_no"]),
+    ("load_request_validation", uploads.LOAD_REQUEST_VALIDATION, ["request_id"]),
 ]
 
 
