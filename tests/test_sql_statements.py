@@ -52,6 +52,8 @@ CASES = [
     ("upload_file_check", uploads.UPLOAD_FILE_CHECK, ["uri", "table_id"]),
     ("upload_quarantine", uploads.UPLOAD_QUARANTINE, ["uri", "table_id", "line_no"]),
     ("load_request_validation", uploads.LOAD_REQUEST_VALIDATION, ["request_id"]),
+    ("load_table", uploads.LOAD_TABLE, ["request_id"]),
+    ("history_restatement", panel.HISTORY_RESTATEMENT, ["ticker", "date"]),
 ]
 
 

@@ -1,6 +1,6 @@
 """SQL statements: the aligned panel, the long history and the panel-based features."""
 
-from tidemark.sql.prices import CLEAN_BARS, DAY_ACTIONS, WATCHLIST_TICKERS
+from tidemark.sql.prices import CLEAN_BARS, DAY_ACTIONS, WATCHLIST_TICKERS, clean_bars_sql
 
 _MULT = "CASE WHEN dividends <> 0 AND close > 0 THEN (close - dividends) / close ELSE 1.0 END"
 
@@ -56,7 +56,9 @@ WINDOW w AS (PARTITION BY ticker ORDER BY date ROWS BETWEEN UNBOUNDED PRECEDING
 
 PANEL_TO_LONG = BUILD_PANEL
 
-BUILD_HISTORY = f"""
+def build_history_sql(source: str = "bars") -> str:
+    """The long history built from the bars in ``source``."""
+    return f"""
 WITH b AS (
   SELECT *, CASE WHEN COUNT(adj_close) OVER f = 250 THEN MAX(adj_close) OVER f END AS real
   FROM (
@@ -64,7 +66,7 @@ WITH b AS (
                                      THEN (close - a.dividends) / close ELSE 1.0 END)
              OVER (PARTITION BY c.ticker ORDER BY c.date DESC
                    ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS adj
-    FROM (SELECT ticker, date, open, high, low, close, volume FROM ({CLEAN_BARS})
+    FROM (SELECT ticker, date, open, high, low, close, volume FROM ({clean_bars_sql(source)})
           WHERE ticker IN ({WATCHLIST_TICKERS})) c
     LEFT JOIN ({DAY_ACTIONS}) a USING (ticker, date)
   ) x(ticker, date, open, high, low, close, volume, adj_close)
@@ -77,6 +79,9 @@ SELECT COALESCE(b.date, a.date) AS date, COALESCE(a.dividends, 0.0) AS dividends
 FROM b FULL OUTER JOIN a ON a.ticker = b.ticker AND a.date = b.date
 """
 
+
+BUILD_HISTORY = build_history_sql()
+
 HISTORY_TO_TABLE = BUILD_HISTORY
 
 _PANEL_WINDOWS = f"""
@@ -227,3 +232,21 @@ SELECT w.ticker, w.type, w.name, w.added_on, p.mae, p.predict, p.close_last, l.p
        p.predict_pct
 FROM watchlist w LEFT JOIN p USING (ticker) LEFT JOIN l USING (ticker)
 """
+
+_CUTOFF = "TIMESTAMPTZ '2026-09-01 00:00:00+00'"
+
+HISTORY_RESTATEMENT = f"""
+WITH b AS ({build_history_sql(f"(SELECT * FROM bars WHERE fetched_at < {_CUTOFF})")}),
+a AS ({BUILD_HISTORY}),
+j AS (SELECT COALESCE(b.ticker, a.ticker) AS ticker, COALESCE(b.date, a.date) AS date,
+             b.ticker IS NOT NULL AS in_before, a.ticker IS NOT NULL AS in_after,
+             b.adj_close AS adj_close_before, a.adj_close AS adj_close_after,
+             b.real AS real_before, a.real AS real_after
+      FROM b FULL OUTER JOIN a ON a.ticker = b.ticker AND a.date = b.date)
+SELECT * FROM j
+WHERE in_before <> in_after
+   OR (adj_close_before IS NULL) <> (adj_close_after IS NULL)
+   OR abs(adj_close_before - adj_close_after) > 1e-9 * greatest(abs(adj_close_before), abs(adj_close_after))
+   OR (real_before IS NULL) <> (real_after IS NULL)
+   OR abs(real_before - real_after) > 1e-9 * greatest(abs(real_before), abs(real_after))
+"""

@@ -2,8 +2,9 @@
 
 NAN_TO_NULL = "CASE WHEN isnan({c}) THEN NULL ELSE {c} END"
 
-# One bar per (ticker, trading date): the latest fetch, then the greater ts.
-CLEAN_BARS = f"""
+def clean_bars_sql(source: str = "bars") -> str:
+    """One bar per (ticker, trading date) of ``source``: the latest fetch, then the greater ts."""
+    return f"""
 SELECT r.ticker, r.date, r.ts, r.tz, r.venue, r.open, r.high, r.low, r.close, r.adj_close,
        r.volume, r.fetched_at, CAST(v.versions AS INTEGER) AS versions
 FROM (
@@ -13,16 +14,19 @@ FROM (
            {NAN_TO_NULL.format(c='open')} AS open, {NAN_TO_NULL.format(c='high')} AS high,
            {NAN_TO_NULL.format(c='low')} AS low, {NAN_TO_NULL.format(c='close')} AS close,
            {NAN_TO_NULL.format(c='adj_close')} AS adj_close, volume, fetched_at
-    FROM bars
+    FROM {source}
   )
 ) r
 JOIN (
   SELECT ticker, CAST(timezone(tz, ts) AS DATE) AS date, COUNT(DISTINCT fetched_at) AS versions
-  FROM bars GROUP BY 1, 2
+  FROM {source} GROUP BY 1, 2
 ) v USING (ticker, date)
 WHERE r.rn = 1
 """
 
+
+CLEAN_BARS = clean_bars_sql()
+
 # Corporate actions per (ticker, trading date): distinct rows, dividends summed.
 DAY_ACTIONS = """
 SELECT ticker, date, SUM(dividends) AS dividends, MAX(splits) AS splits

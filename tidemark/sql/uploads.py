@@ -76,3 +76,25 @@ SELECT request_id, deliveries, reason IS NULL AS valid, reason,
        CASE WHEN replace_flag IS NULL THEN NULL WHEN replace_flag = 1 THEN 'replace' ELSE 'append' END AS mode
 FROM v
 """
+
+LOAD_TABLE = f"""
+WITH r AS (SELECT request_id, MIN(requested_at) AS requested_at, ANY_VALUE(table_id) AS table_id,
+                  ANY_VALUE(uri) AS uri, ANY_VALUE(replace_flag) AS replace_flag
+           FROM load_requests GROUP BY request_id),
+v AS (SELECT r.*, c.loadable, c.records,
+        CASE WHEN r.table_id IS NULL OR r.table_id NOT IN ('analytics.predictions', 'analytics.prices')
+                  OR r.uri IS NULL OR r.replace_flag IS NULL
+                  OR r.uri NOT IN (SELECT uri FROM upload_lines) THEN 'rejected'
+             WHEN NOT c.loadable THEN 'failed' ELSE 'loaded' END AS outcome
+      FROM r LEFT JOIN ({UPLOAD_FILE_CHECK}) c ON c.uri = r.uri AND c.table_id = r.table_id),
+s AS (SELECT *, CASE WHEN outcome = 'loaded' THEN records ELSE 0 END AS rows_loaded,
+             SUM(CASE WHEN outcome = 'loaded' AND replace_flag = 1 THEN 1 ELSE 0 END)
+               OVER (PARTITION BY table_id ORDER BY requested_at, request_id
+                     ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS seg
+      FROM v)
+SELECT request_id, table_id, outcome, rows_loaded,
+       CASE WHEN table_id IN ('analytics.predictions', 'analytics.prices') THEN
+         SUM(rows_loaded) OVER (PARTITION BY table_id, seg ORDER BY requested_at, request_id
+                                ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) END AS rows_after
+FROM s
+"""
