@@ -60,3 +60,10 @@ def test_default_grid_order():
     assert [(c["gamma"], c["n_estimators"]) for c in cands] == [
         (0, 25), (0, 50), (0, 100), (5, 25), (5, 50), (5, 100)]
     assert [c["candidate_id"] for c in cands] == list(range(6))
+
+
+def test_grid_as_dataframe(spark):
+    from tidemark.operators.modelling import grid_frame
+    rows = grid_frame(spark).orderBy("candidate_id").collect()
+    assert [r["candidate_id"] for r in rows] == list(range(6))
+    assert [(r["gamma"], r["n_estimators"]) for r in rows][:2] == [(0.0, 25.0), (0.0, 50.0)]

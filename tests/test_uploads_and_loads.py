@@ -111,3 +111,15 @@ def test_extra_watchlist_columns_pass_through(spark):
     lower = out.where(F.col("ticker") == "a").first()
     assert lower["mae"] is None and lower["close_last"] is None and lower["owner"] == "desk 9"
     assert {r["mae"] for r in out.where(F.col("ticker") == "A").collect()} == {0.2}
+
+
+def test_csv_export_and_scan_round_trip(spark, tmp_path):
+    from tidemark.sources.csv_files import csv_export, csv_scan
+    rows = spark.createDataFrame([("A", 1.5, 7, None), ("B, Inc", None, None, "x")],
+                                 "ticker string, price double, volume long, note string")
+    path = str(tmp_path / "out.csv")
+    csv_export(rows, path)
+    typed = csv_scan(spark, path, rows.schema).orderBy("ticker").collect()
+    assert [tuple(r) for r in typed] == [("A", 1.5, 7, None), ("B, Inc", None, None, "x")]
+    inferred = csv_scan(spark, path)
+    assert dict(inferred.dtypes)["volume"] in ("int", "bigint")
