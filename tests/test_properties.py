@@ -88,11 +88,19 @@ def test_quantiles_within_rank_error(spark, sf001):
             assert len(ranks) and np.min(np.abs(ranks - target)) <= 0.01 * n + 1
 
 
-@pytest.mark.parametrize("name", ["build_panel", "build_history", "feature_matrix", "bars_validation"])
+PLANNED = ["build_panel", "build_history", "feature_matrix", "bars_validation", "align_calendar",
+           "adjusted_max_return", "consolidate_weekly", "consolidate_daily", "corp_actions_validation",
+           "series_obs_validation", "return_quantiles_approx", "upload_file_check", "fill_coverage",
+           "label_max_return", "normalize_label", "panel_with_series"]
+
+
+@pytest.mark.parametrize("name", PLANNED)
 def test_plans_have_no_unpartitioned_window_or_python(spark, sf0001, name):
+    import re
     plan = jobs.__dict__[name](spark, sf0001)._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
-    for line in plan.splitlines():
-        if "windowspecdefinition(" in line:
-            assert "SinglePartition" not in line
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+    for line in plan.splitlines():
+        if line.strip().startswith(("+- Window [", "Window [", ":- Window [")) or " Window [" in line:
+            keys = re.search(r"\) AS [^\[\]]+\], \[([^\[\]]*)\]", line)
+            assert keys and keys.group(1).strip(), f"window without partition key: {line.strip()[:120]}"
