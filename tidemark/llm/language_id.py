@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 from tidemark.llm import shingles as sh
 
 #: Labelled documents that the classifier learns from, spread evenly over the languages.
-SAMPLE = 4000
-LANDMARKS = 512
+SAMPLE = 2000
+LANDMARKS = 256
 RIDGE = 1e-3
 #: Size of the hashed n-gram space.
 WIDTH = 1 << 14
@@ -55,17 +55,21 @@ class Classifier:
     weights: np.ndarray
 
     @classmethod
-    def fit(cls, sets: np.ndarray, labels: list[str]) -> Classifier:
-        """Kernel ridge regression on the landmarks' Nyström features."""
+    def fit(cls, packed: np.ndarray, labels: list[str]) -> Classifier:
+        """Kernel ridge regression on the landmarks' Nyström features; ``packed`` has a bit per n-gram."""
+
+        def units(rows: np.ndarray) -> np.ndarray:
+            sets = np.unpackbits(rows, axis=1).astype(np.float32)
+            return sets / np.sqrt(np.maximum(1, sets.sum(axis=1, keepdims=True)))
+
         languages = sorted(set(labels))
-        rows = sets / np.maximum(1, np.linalg.norm(sets, axis=1, keepdims=True))
-        marks = rows[np.linspace(0, len(rows) - 1, min(LANDMARKS, len(rows))).astype(int)]
+        marks = units(packed[np.linspace(0, len(packed) - 1, min(LANDMARKS, len(packed))).astype(int)])
         values, vectors = np.linalg.eigh((marks @ marks.T).astype(np.float64))
         use = values > 1e-6 * values.max()
         project = vectors[:, use] / np.sqrt(values[use])
-        features = (rows @ marks.T) @ project
+        features = np.vstack([units(packed[i : i + 200]) @ marks.T for i in range(0, len(packed), 200)]) @ project
         targets = (np.array(labels)[:, None] == np.array(languages)).astype(np.float64)
-        fitted = np.linalg.solve(features.T @ features + RIDGE * len(rows) * np.eye(features.shape[1]), features.T @ targets)
+        fitted = np.linalg.solve(features.T @ features + RIDGE * len(packed) * np.eye(features.shape[1]), features.T @ targets)
         return cls(languages, (marks.T @ (project @ fitted)).astype(np.float32))
 
     def predict(self, sets: np.ndarray) -> tuple[list[str], np.ndarray]:
@@ -107,8 +111,8 @@ def train(labelled: DataFrame) -> Classifier | None:
     sample = rows.join(chosen.hint("broadcast"), "doc_id", "left_semi").select("lang", "text").mapInArrow(_pack, "lang string, grams binary").toArrow()
     if not len(sample):
         return None
-    sets = np.unpackbits(np.frombuffer(b"".join(sample.column("grams").to_pylist()), np.uint8).reshape(len(sample), -1), axis=1)
-    return Classifier.fit(sets.astype(np.float32), sample.column("lang").to_pylist())
+    packed = np.frombuffer(b"".join(sample.column("grams").to_pylist()), np.uint8).reshape(len(sample), -1)
+    return Classifier.fit(packed, sample.column("lang").to_pylist())
 
 
 def predict(documents: DataFrame, classifier: Classifier | None) -> DataFrame:
