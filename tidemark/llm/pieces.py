@@ -8,7 +8,9 @@ distinct pieces are then encoded, and each text's ids are gathered from theirs.
 from __future__ import annotations
 
 import functools
+import itertools
 import unicodedata
+from array import array
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -16,7 +18,7 @@ import pandas as pd
 import regex
 
 #: Characters of text cut at once; a longer text is a chunk of its own.
-CHUNK_CHARS = 1_500_000
+CHUNK_CHARS = 3_000_000
 #: Distinct pieces whose ids a task keeps for later texts before it starts afresh.
 KEPT_PIECES = 400_000
 
@@ -28,8 +30,8 @@ _ONE, _TWO = [ord(x) for x in "stmd"], [(ord(a), ord(b)) for a, b in ("re", "ve"
 
 
 @functools.cache
-def _tables() -> tuple[np.ndarray, np.ndarray]:
-    """Per code point its class, and a random odd number for hashing."""
+def _classes() -> np.ndarray:
+    """The class of each code point."""
     classes = np.full(0x110000, OTHER, np.uint8)
     every = "".join(map(chr, range(0xD800))) + " " * 2048 + "".join(map(chr, range(0xE000, 0x110000)))
     for pattern, kind in ((r"\s+", WHITE), (r"\p{L}+", LETTER), (r"\p{N}+", NUMBER)):
@@ -37,13 +39,39 @@ def _tables() -> tuple[np.ndarray, np.ndarray]:
             classes[found.start() : found.end()] = kind
     classes[0xD800:0xE000] = SPECIAL
     classes[_END] = END
-    return classes, np.random.default_rng(5).integers(1, 2**63, 0x110000, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+    return classes
 
 
-@functools.cache
-def _powers() -> tuple[int, int]:
-    base = 0xD1342543DE82EF95
-    return base, pow(base, -1, 2**64)
+_BASE = 0xD1342543DE82EF95
+_powers: list[np.ndarray] = []
+
+
+def _places(n: int) -> list[np.ndarray]:
+    """Powers of the hash base and of its inverse, kept for the next chunk."""
+    if not _powers or len(_powers[0]) < n:
+        steps = np.ones((2, max(n, CHUNK_CHARS + CHUNK_CHARS // 8)), np.uint64)
+        steps[:, 1:] = np.array([[_BASE], [pow(_BASE, -1, 2**64)]], np.uint64)
+        _powers[:] = np.multiply.accumulate(steps, axis=1)
+    return [x[:n] for x in _powers]
+
+
+def _alphabet() -> np.ndarray:
+    """The character that stands for each byte: itself if visible, else one from 256 on."""
+    shown = np.arange(256, dtype="<u2")
+    hidden = [*range(33), *range(127, 161), 173]
+    shown[hidden] = np.arange(256, 256 + len(hidden))
+    return shown
+
+
+_SHOWN = _alphabet()
+
+
+def letters(pieces: list[str]) -> list[str]:
+    """Pieces in the alphabet of byte-level vocabularies, one visible character per byte."""
+    coded = [x.encode() for x in pieces]
+    shown = _SHOWN[np.frombuffer(b"".join(coded), np.uint8)].tobytes().decode("utf-16-le")
+    ends = list(itertools.accumulate(map(len, coded)))
+    return [shown[a:b] for a, b in zip([0, *ends], ends, strict=False)]
 
 
 def _contractions(points: np.ndarray, classes: np.ndarray, starts: np.ndarray) -> None:
@@ -95,7 +123,7 @@ class Encoder:
 
     def __init__(self, encode: Callable[[list[str]], list], special: dict[str, int], cut: Callable, prepare: Callable[[str], str] | None = None, white: bool = True):
         self.encode, self.special, self.cut, self.prepare, self.white = encode, special, cut, prepare, white
-        self.known: dict[int, np.ndarray] = {}
+        self.known: dict[int, bytes] = {}
 
     def _marked(self, text: str | None) -> str:
         text = text or ""
@@ -107,20 +135,16 @@ class Encoder:
     def _chunk(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts, and where each text's ids start (and the end)."""
         joined = chr(_END).join(texts) + chr(_END)
-        classes_of, values = _tables()
         points = np.frombuffer((joined + "\0\0\0").encode("utf-32-le", "surrogatepass"), np.uint32)
-        classes = classes_of[points]
+        classes = _classes()[points]
         starts = np.flatnonzero(self.cut(points, classes)[:-3])
         ends = np.append(starts[1:], len(points) - 3)
-        base, inverse = _powers()
-        steps = np.full(len(points), base, np.uint64)
-        steps[0] = 1
+        powers, inverse = _places(len(points))
         total = np.zeros(len(points) + 1, np.uint64)
-        np.cumsum(values[points] * np.multiply.accumulate(steps), out=total[1:])
-        steps[1:] = inverse
+        np.cumsum(points * powers, out=total[1:])
         kinds = classes[starts]
         wanted = (kinds != END) if self.white else (kinds != END) & (kinds != WHITE)
-        hashes = ((total[ends] - total[starts]) * np.multiply.accumulate(steps)[starts])[wanted]
+        hashes = ((total[ends] - total[starts]) * inverse[starts])[wanted]
         codes, distinct = pd.factorize(hashes)
         first = np.empty(len(distinct), np.intp)
         first[codes[::-1]] = np.flatnonzero(wanted)[::-1]
@@ -128,18 +152,19 @@ class Encoder:
         if len(self.known) > KEPT_PIECES:
             self.known.clear()
         new = [i for i, key in enumerate(keys) if key not in self.known]
-        spans = zip(starts[first[new]].tolist(), ends[first[new]].tolist(), strict=True)
-        strings = [joined[a:b] for a, b in spans]
-        names = list(self.special.values())
-        plain = [i for i, x in enumerate(strings) if not (_FIRST_SPECIAL <= ord(x[0]) < _END)]
-        for i, x in enumerate(strings):
-            if _FIRST_SPECIAL <= ord(x[0]) < _END:
-                self.known[keys[new[i]]] = np.array([names[ord(x[0]) - _FIRST_SPECIAL]], np.uint32)
-        for i, ids in zip(plain, self.encode([strings[i] for i in plain]), strict=True):
-            self.known[keys[new[i]]] = np.asarray(ids, np.uint32)
+        strings = [joined[a:b] for a, b in zip(starts[first[new]].tolist(), ends[first[new]].tolist(), strict=True)]
+        ids_of_special = list(self.special.values())
+        plain = []
+        for i, x in zip(new, strings, strict=True):
+            if "\ud800" <= x[0] < "\udfff":
+                self.known[keys[i]] = array("I", [ids_of_special[ord(x[0]) - _FIRST_SPECIAL]]).tobytes()
+            else:
+                plain.append((i, x))
+        for (i, _), ids in zip(plain, self.encode([x for _, x in plain]), strict=True):
+            self.known[keys[i]] = array("I", ids).tobytes()
         each = [self.known[key] for key in keys]
-        lengths = np.fromiter(map(len, each), np.intp, len(each))
-        flat = np.concatenate(each) if each else np.empty(0, np.uint32)
+        lengths = np.fromiter(map(len, each), np.intp, len(each)) // 4
+        flat = np.frombuffer(b"".join(each), np.uint32)
         begin = np.cumsum(lengths) - lengths
         counts = lengths[codes]
         after = np.cumsum(counts)
@@ -171,15 +196,8 @@ class Encoder:
 def byte_level(path: str) -> Encoder:
     """An encoder for a byte-level vocabulary file of the ``tokenizers`` library, kept per process."""
     from tokenizers import Tokenizer
-    from tokenizers.pre_tokenizers import ByteLevel
 
     tokenizer = Tokenizer.from_file(path)
     special = {x.content: i for i, x in tokenizer.get_added_tokens_decoder().items()}
-    letters = ByteLevel(add_prefix_space=False, use_regex=False)
-    model = tokenizer.model
-
-    def encode(pieces: list[str]) -> list[list[int]]:
-        shown = [x.replace(" ", "Ġ") if x.isascii() and x.isprintable() else letters.pre_tokenize_str(x)[0][0] for x in pieces]
-        return [[token.id for token in model.tokenize(x)] for x in shown]
-
-    return Encoder(encode, special, cut_bytes)
+    tokenize = tokenizer.model.tokenize
+    return Encoder(lambda pieces: [[token.id for token in tokenize(x)] for x in letters(pieces)], special, cut_bytes)

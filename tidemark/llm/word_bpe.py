@@ -106,8 +106,6 @@ class PrefixEncoder:
 @functools.cache
 def word_level(path: str) -> tuple[pieces.Encoder, list[str]]:
     """An encoder for a vocabulary file with word ends, and the string of each id; kept per process."""
-    from tokenizers.pre_tokenizers import ByteLevel
-
     with open(path, encoding="utf-8") as file:
         content = json.load(file)
     model = content["model"]
@@ -115,9 +113,4 @@ def word_level(path: str) -> tuple[pieces.Encoder, list[str]]:
     trie = PrefixEncoder(model["vocab"], merges, model["end_of_word_suffix"])
     special = {x["content"]: x["id"] for x in content["added_tokens"]}
     names = {i: x for x, i in (model["vocab"] | special).items()}
-    letters = ByteLevel(add_prefix_space=False, use_regex=False)
-
-    def encode(words: list[str]) -> list[list[int]]:
-        return trie.encode([x if x.isascii() and x.isprintable() else letters.pre_tokenize_str(x)[0][0] for x in words])
-
-    return pieces.Encoder(encode, special, pieces.cut_words, pieces.fold, white=False), [names.get(i, "") for i in range(max(names) + 1)]
+    return pieces.Encoder(lambda words: trie.encode(pieces.letters(words)), special, pieces.cut_words, pieces.fold, white=False), [names.get(i, "") for i in range(max(names) + 1)]
