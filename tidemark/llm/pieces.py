@@ -18,7 +18,7 @@ import pandas as pd
 import regex
 
 #: Characters of text cut at once; a longer text is a chunk of its own.
-CHUNK_CHARS = 3_000_000
+CHUNK_CHARS = 2_000_000
 #: Distinct pieces whose ids a task keeps for later texts before it starts afresh.
 KEPT_PIECES = 400_000
 

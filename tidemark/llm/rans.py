@@ -20,7 +20,6 @@ _LOW = np.uint64(1 << 31)
 _HALF = np.uint64(32)
 _BITS = np.uint64(PRECISION)
 _MASK = np.uint64((1 << PRECISION) - 1)
-_WORD = np.uint64(0xFFFFFFFF)
 
 
 @dataclass(frozen=True)
@@ -85,7 +84,7 @@ def encode(ids: np.ndarray, table: Table) -> Block:
 
 
 def decode_segment(block: Block, table: Table, segment: int) -> np.ndarray:
-    """The ids between one checkpoint and the next; raises ValueError if they fail their checksum."""
+    """The ids between one checkpoint and the next; raises ValueError if they are damaged."""
     words = np.frombuffer(block.words, "<u4")
     place = int(np.frombuffer(block.places, "<i8")[segment])
     state = np.frombuffer(block.states, "<u8").reshape(-1, LANES)[segment].astype(np.uint64)
@@ -97,11 +96,13 @@ def decode_segment(block: Block, table: Table, segment: int) -> np.ndarray:
         row[:] = ids = table.owner[slot]
         state = table.share[ids] * (state >> _BITS) + slot - table.start[ids]
         short = np.flatnonzero(state < _LOW)
+        if place + len(short) > len(words):
+            raise ValueError(f"segment {segment} is damaged: it needs more words than there are")
         state[short] = (state[short] << _HALF) | words[place : place + len(short)]
         place += len(short)
     ids = found.reshape(-1)[:n_ids]
     if zlib.crc32(np.ascontiguousarray(ids, "<u4")) != int(np.frombuffer(block.checksums, "<u4")[segment]):
-        raise ValueError(f"segment {segment} fails its checksum")
+        raise ValueError(f"segment {segment} is damaged: its ids fail their checksum")
     return ids
 
 
