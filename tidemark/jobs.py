@@ -19,7 +19,7 @@ from tidemark.plans import forecast as forecast_plan
 from tidemark.plans import history as history_plan
 from tidemark.plans import loading, upsert
 from tidemark.plans import panel as panel_plan
-from tidemark.session import new_work_dir, publish
+from tidemark.session import new_work_dir, publish, table_target
 from tidemark.sources import csv_files, uploads
 from tidemark.sources.tables import Feeds
 from tidemark.sources.warehouse import Warehouse
@@ -169,9 +169,9 @@ def corporate_actions_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 # ----------------------------------------------------------------- panel
 
 def build_panel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Aligned, dividend-adjusted, forward-filled panel of the watchlist tickers."""
+    """Aligned, dividend-adjusted, forward-filled panel of the watchlist tickers, published."""
     f = _feeds(spark, data_dir)
-    return panel_plan.build_panel(f.watchlist(), f.bars(), f.corp_actions())
+    return publish(panel_plan.build_panel(f.watchlist(), f.bars(), f.corp_actions()), table_target(spark, "panel"))
 
 
 def align_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -183,9 +183,9 @@ def align_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Long daily history of the watchlist tickers with the realised forward maximum."""
+    """Long daily history of the watchlist tickers with the realised forward maximum, published."""
     f = _feeds(spark, data_dir)
-    return panel_plan.build_history(f.watchlist(), f.bars(), f.corp_actions(), W)
+    return publish(panel_plan.build_history(f.watchlist(), f.bars(), f.corp_actions(), W), table_target(spark, "history"))
 
 
 # -------------------------------------------------------------- forecast
@@ -330,11 +330,11 @@ def update_watchlist(spark: SparkSession, data_dir: str) -> DataFrame:
     """The watchlist with price-target results written onto matching rows, published."""
     fc = _forecast(spark, data_dir)
     out = forecast_plan.update_watchlist(fc.watchlist, _stand_in_targets(fc))
-    return publish(out, f"{new_work_dir(spark, 'watchlist')}/watchlist")
+    return publish(out, table_target(spark, "watchlist"))
 
 
 def _publish_forecast(spark, fc) -> DataFrame:
-    return publish(fc.output(), f"{new_work_dir(spark, 'forecast')}/forecast")
+    return publish(fc.output(), table_target(spark, "forecast"))
 
 
 def forecast(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -370,6 +370,13 @@ def fill_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
              "first_date", "last_own_date", "tail_rows")
 
 
+def panel_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs of consecutive panel days that a ticker only carries forward, such as suspensions."""
+    f = _feeds(spark, data_dir)
+    aligned = panel_plan.aligned_panel(f.watchlist(), f.bars(), f.corp_actions())
+    return align.gaps(aligned.where(date_serial_expr("date") > 0))
+
+
 # ----------------------------------------------------------------- loads
 
 def upload_records(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -47,14 +47,11 @@ def consolidate_periodic(
     observations. The unmatched observations of a ticker are found without a
     cross product: each ticker's possible keys are generated from the
     observations' year span (a scalar subquery), equi-joined to the observations on the key, and
-    anti-joined with the keys the ticker has bars in. Observation sets are
-    market-wide and fixed in size (one row per period plus rare revisions),
-    so they are broadcast; the bar side, where every ticker shares each
-    period key, is never shuffled on that key.
+    anti-joined with the keys the ticker has bars in. Observations are
+    broadcast where adaptive execution measures them small, as it does for
+    market-wide series; larger ones join by a shuffle.
     """
-    # Market-wide series are fixed in size (one row per period, plus rare
-    # revisions), while the bar side has every ticker on each key.
-    keyed_obs = F.broadcast(observation_keys(obs, unit).select("period", "year", *value_cols))
+    keyed_obs = observation_keys(obs, unit).select("period", "year", *value_cols)
     keyed_bars = bars.withColumns({
         "period": period_of("date", unit).cast("int"),
         "year": F.year("date").cast("int"),
@@ -163,7 +160,7 @@ def consolidate_by_period_start(bars: DataFrame, obs: DataFrame, unit: str,
     keyed = obs.select(next_period_start("obs_date", unit).alias("_start"), *value_cols)
     return (
         bars.withColumn("_start", period_start("date", unit))
-        .join(F.broadcast(keyed), "_start", "left")
+        .join(keyed, "_start", "left")
         .drop("_start")
     )
 
@@ -193,3 +190,18 @@ def attach_series(panel: DataFrame, obs: DataFrame, series_units: dict) -> DataF
                                      F.col("value").alias(name)))
         out = keyed.join(one, ["_period", "_year"], "left").drop("_period", "_year")
     return out
+
+
+def gaps(aligned: DataFrame) -> DataFrame:
+    """Longest runs of rows without own data per ticker: ``gap_start, gap_end, days, open_ended``.
+
+    ``aligned`` has ``ticker, date, own``. Filled rows between the same two own
+    rows share the number of own rows before them, which names their run. A run
+    is open-ended if it reaches the ticker's last date.
+    """
+    ticker = Window.partitionBy("ticker")
+    before = F.sum(F.col("own").cast("int")).over(ticker.orderBy("date").rowsBetween(Window.unboundedPreceding, 0))
+    runs = aligned.select("ticker", "date", "own", before.alias("before"), F.max("date").over(ticker).alias("last_date"))
+    return runs.where(~F.col("own")).groupBy("ticker", "before", "last_date").agg(
+        F.min("date").alias("gap_start"), F.max("date").alias("gap_end"), F.count(F.lit(1)).alias("days"),
+    ).select("ticker", "gap_start", "gap_end", "days", (F.col("gap_end") == F.col("last_date")).alias("open_ended"))

@@ -46,7 +46,7 @@ def bars_validation(bars: DataFrame) -> DataFrame:
     )
     clean_stats = clean_bars(bars).groupBy("ticker").agg(
         F.sum(F.col("close").isNull().cast("long")).alias("null_close"),
-        F.sum((F.col("close") <= 0).cast("long")).alias("nonpositive_close"),
+        F.count_if(F.col("close") <= 0).alias("nonpositive_close"),
         F.sum(F.col("volume").isNull().cast("long")).alias("null_volume"),
     )
     return raw_stats.join(clean_stats, "ticker", "left").select(

@@ -56,13 +56,15 @@ def load_csv(warehouse: Warehouse, table_id: str, csv_path: str, load_id: int, r
     """
     schema = warehouse.tables[table_id]
     rows = csv_scan(warehouse.spark, csv_path, schema)
-    warehouse.load(table_id, rows, load_id, replace)
-    return warehouse.count(table_id)
+    return warehouse.load(table_id, rows, load_id, replace)
 
 
 def publish_history(spark: SparkSession, history: DataFrame, csv_path: str,
                     warehouse: Warehouse) -> DataFrame:
-    """Writes the history as a headered CSV, loads it by replacement, returns the table."""
+    """Writes the history as a headered CSV, loads it by replacement, returns the table.
+
+    The warehouse's log of loads reports the table's row count.
+    """
     csv_export(history.select(*[F.col(f.name).cast(f.dataType) for f in PRICES.fields]), csv_path)
     load_csv(warehouse, PRICES_TABLE, csv_path, load_id=1, replace=True)
     return warehouse.read(PRICES_TABLE).select(*HISTORY_COLUMNS)

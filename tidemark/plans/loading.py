@@ -1,29 +1,21 @@
 """Replaying load requests into warehouse tables, each exactly once.
 
-Checks are declarative and computed for all requests and files at once:
-request arguments, whether the file exists, and whether every record fits
-the target table. Applying the loads is inherently sequential (each load
-changes the table the next one sees), so the ordered requests, which are
-small control records, are walked on the driver; every file's rows move
-only between Spark executors and storage.
-
-Exactly once: a ledger folder records each applied request, and each load
-lands in its own table partition, so a rerun after a stop skips requests
-already in the ledger, and a load that committed just before a stop is
-recognised from the table itself.
+All requests of a batch are checked and applied as sets. Their outcomes and
+the tables' row counts follow from running totals over the requests in order:
+a replace starts a table's total afresh. Only rows that the table still holds
+after the whole batch are written, once per table, and the log of loads then
+makes tables and outcomes visible in one step. After a stop before that step
+the batch simply runs again; requests already in the log are skipped.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidemark.session import path_exists
 from tidemark.sources import uploads
 from tidemark.sources.warehouse import Warehouse
 
-REPORT_SCHEMA = "request_id bigint, table_id string, outcome string, rows_loaded bigint, rows_after bigint"
-
 REJECT_REASONS = ("missing_table", "unknown_table", "missing_uri", "missing_flag", "no_such_file")
 
 
@@ -84,44 +76,35 @@ class LoadReplay:
         # reads its file's typed records from this copy instead of re-parsing.
         self.records = uploads.upload_records(lines).checkpoint()
         self.file_check = uploads.upload_file_check(lines, self.records)
-        self.ledger_path = f"{warehouse.root}/_ledger"
 
     def ledger(self) -> DataFrame:
-        if not path_exists(self.spark, self.ledger_path):
-            return self.spark.createDataFrame([], REPORT_SCHEMA)
-        return self.spark.read.schema(REPORT_SCHEMA).parquet(self.ledger_path)
-
-    def _record(self, rows: list[tuple]) -> None:
-        self.spark.createDataFrame(rows, REPORT_SCHEMA).coalesce(1).write.mode("append").parquet(
-            self.ledger_path)
+        """Outcome of every request applied so far."""
+        return self.warehouse.log().drop("path")
 
     def apply(self, requests: DataFrame) -> DataFrame:
-        """Applies every request not yet in the ledger; returns the full ledger.
-
-        Only the pending requests (an anti-join with the ledger) reach the
-        driver, as small control records, in request order.
-        """
-        checked = validate_requests(requests, self.lines, self.file_check, tuple(self.warehouse.tables))
-        pending = checked.join(self.ledger().select("request_id"), "request_id", "left_anti")
-        todo = pending.select(
-            "request_id", "requested_at", "table_id", "uri", "mode", "reason", "records",
-        ).orderBy("requested_at", "request_id").collect()
-        for req in todo:
-            self._record([self._apply_one(req)])
+        """Applies every request not yet in the log; returns the outcomes of all."""
+        tables = tuple(self.warehouse.tables)
+        checked = validate_requests(requests, self.lines, self.file_check, tables)
+        pending = checked.join(self.warehouse.log().select("request_id"), "request_id", "left_anti")
+        outcomes = self._outcomes(pending, tables).checkpoint()
+        paths = {table: self.warehouse.stage(table, self._rows(outcomes, table)) for table in tables}
+        path = F.coalesce(*[F.when(F.col("live") & (F.col("table_id") == table), F.lit(x)) for table, x in paths.items()])
+        self.warehouse.commit(outcomes.withColumn("path", path), outcomes.where("era > 0").select("table_id").distinct())
         return self.ledger()
 
-    def _apply_one(self, req) -> tuple:
-        rid, table = int(req["request_id"]), req["table_id"]
-        known = table in self.warehouse.tables
-        reason = req["reason"]
-        if reason in REJECT_REASONS or reason == "not_loadable":
-            outcome = "rejected" if reason in REJECT_REASONS else "failed"
-            after = self.warehouse.count(table) if known else None
-            return (rid, table, outcome, 0, after)
-        if self.warehouse.holds_load(table, rid):
-            # Committed just before a stop: count what the table holds of it.
-            added = self.warehouse.read(table, with_load_id=True).where(F.col("load_id") == rid).count()
-        else:
-            rows = uploads.typed_records(self.records.where(F.col("uri") == req["uri"]), table)
-            added = self.warehouse.load(table, rows, rid, replace=req["mode"] == "replace")
-        return (rid, table, "loaded", int(added), self.warehouse.count(table))
+    def _outcomes(self, pending: DataFrame, tables: tuple[str, ...]) -> DataFrame:
+        """Outcome and row counts of each request; ``era`` counts its table's replaces so far in the batch."""
+        loaded, known = F.col("outcome") == "loaded", F.coalesce(F.col("table_id").isin(*tables), F.lit(False))
+        in_order = lambda *keys: Window.partitionBy(*keys).orderBy("requested_at", "request_id").rowsBetween(Window.unboundedPreceding, 0)
+        outcome = F.when(F.col("reason").isin(*REJECT_REASONS), "rejected").when(F.col("reason").isNotNull(), "failed").otherwise("loaded")
+        df = pending.join(self.warehouse.counts(), "table_id", "left").withColumn("outcome", outcome)
+        df = df.withColumn("rows_loaded", F.when(loaded, F.coalesce("records", F.lit(0))).otherwise(0).cast("long"))
+        df = df.withColumn("era", F.sum((loaded & (F.col("mode") == "replace")).cast("int")).over(in_order("table_id")))
+        before = F.when(F.col("era") == 0, F.coalesce("table_rows", F.lit(0))).otherwise(0)
+        df = df.withColumn("rows_after", F.when(known, F.sum("rows_loaded").over(in_order("table_id", "era")) + before))
+        return df.withColumn("live", loaded & (F.col("era") == F.max("era").over(Window.partitionBy("table_id"))))
+
+    def _rows(self, outcomes: DataFrame, table_id: str) -> DataFrame:
+        """Records of the files that a table still holds after the batch, once per load."""
+        live = outcomes.where(F.col("live") & (F.col("table_id") == table_id)).select("uri")
+        return uploads.typed_records(self.records.join(live, "uri"), table_id)

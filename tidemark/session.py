@@ -11,13 +11,12 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+VERSION = "version-"
+
 
 def checkpoint_dir(spark: SparkSession) -> str:
     """The session's checkpoint folder; raises if none is configured."""
-    sc = spark.sparkContext
-    found = sc.getCheckpointDir() if hasattr(sc, "getCheckpointDir") else None
-    if not found:
-        found = spark.conf.get("spark.checkpoint.dir", None)
+    found = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not found:
         raise RuntimeError(
             "no checkpoint folder: set spark.checkpoint.dir (or call "
@@ -50,28 +49,40 @@ def remove_own_staging(spark: SparkSession, path: str) -> None:
         fs.delete(p, True)
 
 
+def _versions(spark: SparkSession, target: str) -> dict[int, bool]:
+    """Number of each version of a published dataset, and whether it was written completely."""
+    fs, folder = _fs(spark, target)
+    if not fs.exists(folder):
+        return {}
+    jvm_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    names = [x.getPath().getName() for x in fs.listStatus(folder)]
+    return {
+        int(x.removeprefix(VERSION)): bool(fs.exists(jvm_path(f"{target}/{x}/_SUCCESS")))
+        for x in names if x.startswith(VERSION)
+    }
+
+
+def current_version(spark: SparkSession, target: str) -> str | None:
+    """Folder of the latest complete version of a published dataset; None if there is none."""
+    target = target.rstrip("/")
+    complete = [n for n, done in _versions(spark, target).items() if done]
+    return f"{target}/{VERSION}{max(complete):08d}" if complete else None
+
+
 def publish(df: DataFrame, target: str, fmt: str = "parquet", **options) -> DataFrame:
-    """Replace the dataset at ``target`` with ``df`` through a staging copy.
-
-    When ``target`` exists, ``df`` is written in full to a new staging
-    folder first, so a failure while computing it leaves ``target``
-    untouched, and ``df`` may read ``target`` itself; the staged copy then
-    replaces the target and is removed. A new target is written directly:
-    the job commit makes its files appear only when the write succeeds.
-    Returns a DataFrame over the published data.
+    """Writes ``df`` as the next version of the dataset at ``target`` and returns it.
+
+    A version counts once its write has committed, which Spark marks by the
+    last file it adds; until then, and if the write fails, readers get the
+    version before. Nothing is deleted, so ``df`` may read ``target`` itself.
+    Earlier versions stay until the owner of the folder removes them.
     """
-    spark = df.sparkSession
-    if not path_exists(spark, target):
-        df.write.format(fmt).options(**options).save(target)
-    else:
-        staging = f"{target.rstrip('/')}._staging-{uuid.uuid4().hex[:12]}"
-        df.write.format(fmt).options(**options).save(staging)
-        staged = spark.read.format(fmt).options(**options)
-        if fmt == "csv":
-            staged = staged.schema(df.schema)
-        staged.load(staging).write.format(fmt).options(**options).mode("overwrite").save(target)
-        remove_own_staging(spark, staging)
-    reader = spark.read.format(fmt).options(**options)
-    if fmt == "csv":
-        reader = reader.schema(df.schema)
-    return reader.load(target)
+    spark, target = df.sparkSession, target.rstrip("/")
+    path = f"{target}/{VERSION}{max(_versions(spark, target), default=0) + 1:08d}"
+    df.write.format(fmt).options(**options).save(path)
+    return spark.read.format(fmt).options(**options).schema(df.schema).load(path)
+
+
+def table_target(spark: SparkSession, name: str) -> str:
+    """Where a job publishes the table ``name``: one place for all runs."""
+    return f"{checkpoint_dir(spark)}/tidemark/tables/{name}"

@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 from tidemark.schemas import WAREHOUSE_TABLES
 
 # One CSV field per match: a quoted field (doubled quotes inside) or a run of
-# non-comma characters, each preceded by the start of the line or a comma.
-FIELD_PATTERN = r'(?:^|,)("(?:[^"]|"")*"|[^,]*)'
+# non-comma characters, each followed by a comma. The repeats never give
+# characters back, so a field may have any length.
+FIELD_PATTERN = r'("[^"]*+(?:""[^"]*+)*+"|[^,]*),'
 
 # A double: optional sign, digits with an optional point, optional exponent; or NaN.
 DOUBLE_PATTERN = r"^([+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?|NaN)$"
@@ -35,7 +36,7 @@ def _unquote_field(x: Column) -> Column:
 def split_fields(line) -> Column:
     """The fields of one CSV line as an array of strings (NULL for empty unquoted fields)."""
     line = F.col(line) if isinstance(line, str) else line
-    return F.transform(F.regexp_extract_all(line, F.lit(FIELD_PATTERN), 1), _unquote_field)
+    return F.transform(F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(FIELD_PATTERN), 1), _unquote_field)
 
 
 def upload_records(lines: DataFrame) -> DataFrame:

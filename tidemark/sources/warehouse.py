@@ -1,11 +1,10 @@
-"""Warehouse tables stored as Parquet folders under one root.
+"""Warehouse tables stored as Parquet folders under one root, with a log of loads.
 
-A table ``analytics.prices`` lives at ``<root>/analytics/prices``. Each load
-writes its rows as its own partition ``load_id=<id>``, so the table itself
-records which loads it holds: an append adds a partition, a replace
-overwrites the table with only its own. Rows are always staged and fully
-materialised before the table is touched, so a load that fails leaves the
-table as it was.
+Each load writes its rows to a new folder. The log then says, load by load, how
+many rows it added and which folder still belongs to its table; a table is the
+folders that the latest version of the log names. A load thus takes effect in
+one step, when the log's next version is complete, and one that fails or stops
+before that leaves every table as it was.
 """
 
 from __future__ import annotations
@@ -16,9 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.schemas import WAREHOUSE_TABLES
-from tidemark.session import path_exists, remove_own_staging
+from tidemark.session import current_version, publish
 
-LOAD_ID = "load_id"
+REPORT_SCHEMA = "request_id bigint, table_id string, outcome string, rows_loaded bigint, rows_after bigint"
+LOG_SCHEMA = f"{REPORT_SCHEMA}, path string"
 
 
 class Warehouse:
@@ -27,50 +27,48 @@ class Warehouse:
         self.root = root.rstrip("/")
         self.tables = dict(WAREHOUSE_TABLES if tables is None else tables)
 
-    def path(self, table_id: str) -> str:
-        if table_id not in self.tables:
-            raise KeyError(f"unknown table {table_id!r}")
-        return f"{self.root}/{table_id.replace('.', '/')}"
+    def log(self) -> DataFrame:
+        """One row per load request applied so far; ``path`` is set while its rows are in the table."""
+        version = current_version(self.spark, f"{self.root}/_loads")
+        if version is None:
+            return self.spark.createDataFrame([], LOG_SCHEMA)
+        return self.spark.read.schema(LOG_SCHEMA).parquet(version)
 
-    def exists(self, table_id: str) -> bool:
-        return path_exists(self.spark, self.path(table_id))
+    def counts(self) -> DataFrame:
+        """``table_id, table_rows`` of every table with loads."""
+        return self.log().where("path IS NOT NULL").groupBy("table_id").agg(F.sum("rows_loaded").alias("table_rows"))
 
-    def read(self, table_id: str, with_load_id: bool = False) -> DataFrame:
+    def count(self, table_id: str) -> int:
+        """Total rows of the table."""
+        found = self.counts().where(F.col("table_id") == table_id).first()
+        return int(found["table_rows"]) if found else 0
+
+    def read(self, table_id: str) -> DataFrame:
         """The table's rows; an empty table if nothing was ever loaded."""
-        schema = self.tables[table_id]
-        cols = [f.name for f in schema.fields]
-        if not self.exists(table_id):
-            empty = self.spark.createDataFrame([], schema)
-            return empty.withColumn(LOAD_ID, F.lit(None).cast("long")) if with_load_id else empty
-        df = self.spark.read.parquet(self.path(table_id))
-        return df.select(*cols, LOAD_ID) if with_load_id else df.select(*cols)
+        live = self.log().where((F.col("table_id") == table_id) & F.col("path").isNotNull())
+        folders = [r["path"] for r in live.select("path").distinct().collect()]
+        if not folders:
+            return self.spark.createDataFrame([], self.tables[table_id])
+        return self.spark.read.schema(self.tables[table_id]).parquet(*folders)
 
-    def count(self, table_id: str) -> int:
-        """Total rows of the table (Parquet footers make this cheap)."""
-        if not self.exists(table_id):
-            return 0
-        return self.spark.read.parquet(self.path(table_id)).count()
+    def stage(self, table_id: str, rows: DataFrame) -> str:
+        """Writes rows for a table to a new folder, which belongs to no table yet."""
+        path = f"{self.root}/{table_id.replace('.', '/')}/{uuid.uuid4().hex}"
+        rows.select(*[F.col(f.name).cast(f.dataType) for f in self.tables[table_id].fields]).write.parquet(path)
+        return path
 
-    def holds_load(self, table_id: str, load_id: int) -> bool:
-        """Whether the table currently holds the rows of load ``load_id``."""
-        return path_exists(self.spark, f"{self.path(table_id)}/{LOAD_ID}={int(load_id)}")
+    def commit(self, loads: DataFrame, replaced: DataFrame) -> None:
+        """Adds loads to the log; tables in ``replaced`` (column ``table_id``) drop what they held before."""
+        dropped = replaced.select("table_id", F.lit(True).alias("dropped"))
+        kept = self.log().join(dropped, "table_id", "left").withColumn("path", F.when(F.col("dropped").isNull(), F.col("path")))
+        columns = ["request_id", "table_id", "outcome", "rows_loaded", "rows_after", "path"]
+        publish(kept.select(*columns).union(loads.select(*columns)), f"{self.root}/_loads")
 
     def load(self, table_id: str, rows: DataFrame, load_id: int, replace: bool) -> int:
-        """Appends ``rows`` (or replaces the table with them); returns the rows added.
-
-        ``rows`` must already have the table's columns. They are written to a
-        staging folder first; only a complete staged copy reaches the table.
-        """
-        schema = self.tables[table_id]
-        staged_path = f"{self.root}/_staging/{table_id}/load-{int(load_id)}-{uuid.uuid4().hex[:12]}"
-        rows.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields]).write.parquet(staged_path)
-        staged = self.spark.read.parquet(staged_path)
-        added = staged.count()
-        (
-            staged.withColumn(LOAD_ID, F.lit(int(load_id)).cast("long"))
-            .write.mode("overwrite" if replace else "append")
-            .partitionBy(LOAD_ID)
-            .parquet(self.path(table_id))
-        )
-        remove_own_staging(self.spark, staged_path)
-        return added
+        """Appends ``rows`` (or replaces the table with them); returns the table's rows afterwards."""
+        path = self.stage(table_id, rows)
+        added = self.spark.read.schema(self.tables[table_id]).parquet(path).count()
+        after = added + (0 if replace else self.count(table_id))
+        loaded = self.spark.createDataFrame([(int(load_id), table_id, "loaded", added, after, path)], LOG_SCHEMA)
+        self.commit(loaded, loaded.where(F.lit(replace)))
+        return after

@@ -3,7 +3,7 @@
 UPLOAD_RECORDS = r"""
 WITH l AS (SELECT uri, line_no, regexp_replace(line, '\r$', '') AS text,
                   MAX(line_no) OVER (PARTITION BY uri) AS last_line FROM upload_lines),
-r AS (SELECT uri, line_no, regexp_extract_all(text, '(?:^|,)("(?:[^"]|"")*"|[^,]*)', 1) AS raw
+r AS (SELECT uri, line_no, regexp_extract_all(text || ',', '("(?:[^"]|"")*"|[^,]*),', 1) AS raw
       FROM l WHERE line_no > 1 AND NOT (line_no = last_line AND text = ''))
 SELECT uri, line_no,
        list_transform(raw, lambda x: CASE

@@ -29,7 +29,7 @@ from tidemark import schemas
 from tidemark.plans.loading import LoadReplay
 from tidemark.plans.panel import build_history, build_panel
 from tidemark.plans.upsert import read_clean_bars, upsert_clean_bars
-from tidemark.session import path_exists, publish, remove_own_staging
+from tidemark.session import current_version, path_exists, publish, remove_own_staging
 from tidemark.sources.warehouse import Warehouse
 
 HISTORY_BUCKETS = 16
@@ -130,7 +130,7 @@ def start_panel_refresh(bars_stream: DataFrame, watchlist: DataFrame, actions: D
 
 
 def read_panel(spark: SparkSession, root: str) -> DataFrame:
-    return spark.read.parquet(f"{root.rstrip('/')}/panel").select(*schemas.PANEL_COLUMNS)
+    return spark.read.parquet(current_version(spark, f"{root.rstrip('/')}/panel")).select(*schemas.PANEL_COLUMNS)
 
 
 def start_load_requests(requests_stream: DataFrame, lines: DataFrame, warehouse: Warehouse,
@@ -142,7 +142,3 @@ def start_load_requests(requests_stream: DataFrame, lines: DataFrame, warehouse:
         replay.apply(batch)
 
     return _start(requests_stream, apply_batch, checkpoint, available_now)
-
-
-def table_exists(spark: SparkSession, path: str) -> bool:
-    return path_exists(spark, path)
