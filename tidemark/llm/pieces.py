@@ -141,7 +141,8 @@ class Encoder:
         ends = np.append(starts[1:], len(points) - 3)
         powers, inverse = _places(len(points))
         total = np.zeros(len(points) + 1, np.uint64)
-        np.cumsum(points * powers, out=total[1:])
+        # Plus one, so that NUL counts too and pieces of different lengths differ.
+        np.cumsum((points + np.uint32(1)) * powers, out=total[1:])
         kinds = classes[starts]
         wanted = (kinds != END) if self.white else (kinds != END) & (kinds != WHITE)
         hashes = ((total[ends] - total[starts]) * inverse[starts])[wanted]
