@@ -25,8 +25,14 @@ def good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
 
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drops documents without a recognisable language and labels the rest with the predicted one."""
-    found = language_id.predict(docs, language_id.train(docs)).filter(F.col("lang_pred") != language_id.UNKNOWN)
+    """Drops documents without a recognisable language and labels the rest with the predicted one.
+
+    If no document has a label to learn from, all with a letter are kept and ``lang`` stays null.
+    """
+    classifier = language_id.train(docs)
+    if classifier is None:
+        return docs.filter(F.col("text").rlike(r"\p{L}"))
+    found = language_id.predict(docs, classifier).filter(F.col("lang_pred") != language_id.UNKNOWN)
     return docs.drop("lang").join(found.select("doc_id", F.col("lang_pred").alias("lang")), "doc_id").select(*docs.columns)
 
 
