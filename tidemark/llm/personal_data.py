@@ -83,9 +83,9 @@ _VALUES = {word: str(value) for words in _NUMBERS for value, word in enumerate(w
 _NUMBER = "(?:" + "|".join(sorted(_VALUES, key=len, reverse=True)) + ")"
 _SPELLED = re.compile(rf"\b{_NUMBER}(?:[ -]{_NUMBER}){{2}}\b")
 _NUMBER_WORD = re.compile(rf"\b(?:(plus) +(?={_NUMBER}\b)|({_NUMBER})\b(?:[ -]+(?={_NUMBER}\b))?)", re.IGNORECASE)
-_AT_HINTS = ("(at", "[at", "{at", "<at", "( at", "[ at", "(@", "[@", " dot ", "(dot", "[dot", "{dot", "(.)", "[.]")
 _BRACKETED = re.compile(r" ?[\[({<] ?(?:(at|@)|dot|\.) ?[\])}>] ?", re.IGNORECASE)
-_SPOKEN = re.compile(r"(?<=[A-Za-z0-9]) (?:(at) (?=[A-Za-z0-9-]+(?: dot |\.)[A-Za-z0-9])|dot (?=[A-Za-z0-9]))", re.IGNORECASE)
+#: A spoken "at" needs a domain with a label that starts with a letter: "at 10.30" is a time.
+_SPOKEN = re.compile(r"(?<=[A-Za-z0-9]) (?:(at) (?=(?:[A-Za-z0-9-]+(?: dot |\.))+[A-Za-z])|dot (?=[A-Za-z0-9]))", re.IGNORECASE)
 
 
 class Rewrite:
@@ -124,9 +124,10 @@ def disguised(text: str) -> list[Span]:
     lower = plain.lower()
     if _SPELLED.search(lower):
         steps.append(Rewrite(plain, _NUMBER_WORD, lambda x: "+" if x[1] else _VALUES[x[2].lower()]))
-    if any(x in lower for x in _AT_HINTS):
-        for pattern in (_BRACKETED, _SPOKEN):
-            steps.append(Rewrite(steps[-1].text if steps else plain, pattern, lambda x: "@" if x[1] else "."))
+    for pattern in (_BRACKETED, _SPOKEN):
+        step = Rewrite(steps[-1].text if steps else plain, pattern, lambda x: "@" if x[1] else ".")
+        if step.sources:
+            steps.append(step)
     if not steps and plain is text:
         return []
     found = []
