@@ -1,6 +1,7 @@
 """Exact join of vectors by cosine similarity, divided into cells by pivots.
 
-Each vector belongs to the cell of its nearest pivot. By the triangle inequality on
+Only vectors of one length compare, so each length has pivots of its own. Each vector
+belongs to the cell of its nearest pivot. By the triangle inequality on
 angles, a vector can have a partner in another cell only if the angle to that cell's
 pivot exceeds neither the cell's radius plus the search angle, nor the angle to its own
 pivot plus twice the search angle; there it is a guest. Cells then join on their own,
@@ -14,12 +15,13 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.llm.components import components
 from tidemark.llm.staging import staged
 
+#: Pivots for each length of vectors.
 PIVOTS = 64
 #: Vectors on either side of one task's matrix product.
 BLOCK = 4000
@@ -38,22 +40,31 @@ def _angles(vectors: np.ndarray, pivots: np.ndarray) -> np.ndarray:
     return np.arccos(np.clip(vectors @ pivots.T, -1, 1))
 
 
-def _own_cells(batches: Iterator[pa.RecordBatch], pivots: np.ndarray) -> Iterator[pa.RecordBatch]:
+def _by_width(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:
+    """The rows of each batch by the length of their vectors."""
     for batch in batches:
-        if len(batch):
-            angles = _angles(_matrix(batch.column("vector")), pivots)
-            cell = angles.argmin(axis=1)
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(cell), pa.array(angles[np.arange(len(cell)), cell])], [*batch.schema.names, "cell", "angle"])
+        widths = pc.list_value_length(batch.column("vector")).to_numpy(zero_copy_only=False)
+        for width in np.unique(widths).tolist():
+            yield width, batch.take(pa.array(np.flatnonzero(widths == width)))
 
 
-def _guests(batches: Iterator[pa.RecordBatch], pivots: np.ndarray, radius: np.ndarray, reach: float) -> Iterator[pa.RecordBatch]:
+def _own_cells(batches: Iterator[pa.RecordBatch], pivots: dict[int, tuple[int, np.ndarray]]) -> Iterator[pa.RecordBatch]:
+    """Adds the nearest pivot and the angle to it; ``pivots`` has the first cell and the unit vectors of each length."""
+    for width, batch in _by_width(batches):
+        first, centers = pivots[width]
+        angles = _angles(_matrix(batch.column("vector")), centers)
+        cell = angles.argmin(axis=1)
+        yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(cell + first), pa.array(angles[np.arange(len(cell)), cell])], [*batch.schema.names, "cell", "angle"])
+
+
+def _guests(batches: Iterator[pa.RecordBatch], pivots: dict[int, tuple[int, np.ndarray]], radius: np.ndarray, reach: float) -> Iterator[pa.RecordBatch]:
     """Each vector once for every cell that may hold a partner, its own included."""
-    for batch in batches:
-        if len(batch):
-            angles = _angles(_matrix(batch.column("vector")), pivots)
-            near = (angles <= radius + reach) & (angles <= angles.min(axis=1, keepdims=True) + 2 * reach)
-            row, cell = np.nonzero(near)
-            yield pa.RecordBatch.from_arrays([batch.column("id").take(row), batch.column("vector").take(row), batch.column("copies").take(row), pa.array(cell)], ["id", "vector", "copies", "cell"])
+    for width, batch in _by_width(batches):
+        first, centers = pivots[width]
+        angles = _angles(_matrix(batch.column("vector")), centers)
+        near = (angles <= radius[first : first + len(centers)] + reach) & (angles <= angles.min(axis=1, keepdims=True) + 2 * reach)
+        row, cell = np.nonzero(near)
+        yield pa.RecordBatch.from_arrays([batch.column("id").take(row), batch.column("vector").take(row), batch.column("copies").take(row), pa.array(cell + first)], ["id", "vector", "copies", "cell"])
 
 
 def _join(rows: pa.Table, least: float) -> pa.Table:
@@ -88,30 +99,33 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.95) -> DataFrame:
     """The links and the component of each vector.
 
     ``vectors`` has ``vec_id`` (integer) and ``embedding`` (array of numbers). Two rows are
-    linked if the cosine of their vectors, in double precision, is at least ``cosine``.
+    linked if their vectors have one length and a cosine, in double precision, of at least ``cosine``.
     Returns ``vec_id``, ``n_links`` (other rows linked directly), ``component_id`` (the smallest
-    vec_id reachable) and ``kept`` (whether it is that row). Null and zero vectors, those
-    with null or non-finite components, and those whose length differs from most link with
-    nothing. Equal vectors are compared once and counted as often as they occur.
+    vec_id reachable) and ``kept`` (whether it is that row). Null and zero vectors and those
+    with null or non-finite components link with nothing. Equal vectors are compared once and counted as often as they occur.
     """
     values = F.col("embedding").cast("array<double>")
     sound = F.coalesce(F.forall(values, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) & F.exists(values, lambda x: x != 0), F.lit(False))
     rows = vectors.select(F.col("vec_id").cast("long").alias("id"), F.when(sound, values).alias("vector"))
-    usual = rows.filter("vector IS NOT NULL").groupBy(F.size("vector").alias("width")).count().orderBy(F.desc("count"), "width").first()
-    width = usual["width"] if usual else 0
-    classes = staged(rows.filter(F.size("vector") == width).groupBy("vector").agg(F.min("id").alias("id"), F.count("*").alias("copies")), "vectors")
-    pivots = classes.orderBy(F.xxhash64("id")).limit(PIVOTS).select("vector").toArrow()
-    if not len(pivots):
+    classes = staged(rows.filter("vector IS NOT NULL").groupBy("vector").agg(F.min("id").alias("id"), F.count("*").alias("copies")), "vectors")
+    drawn = F.row_number().over(Window.partitionBy("width").orderBy(F.xxhash64("id"), "id"))
+    chosen = classes.select("id", "vector", F.size("vector").alias("width")).withColumn("place", drawn).filter(F.col("place") <= PIVOTS).select("vector").toArrow()
+    if not len(chosen):
         return rows.select(F.col("id").alias("vec_id"), F.lit(0).cast("long").alias("n_links"), F.col("id").alias("component_id"), F.lit(True).alias("kept"))
-    centers, reach = _matrix(pivots.column("vector")), float(np.arccos(cosine)) + SLACK
+    reach = float(np.arccos(cosine)) + SLACK
+    pivots: dict[int, tuple[int, np.ndarray]] = {}
+    n_cells = 0
+    for width, batch in _by_width(iter(chosen.combine_chunks().to_batches())):
+        pivots[width] = n_cells, _matrix(batch.column("vector"))
+        n_cells += len(batch)
 
     columns = "vector array<double>, id long, copies long"
-    own = staged(classes.mapInArrow(lambda x: _own_cells(x, centers), f"{columns}, cell long, angle double"), "cells")
+    own = staged(classes.mapInArrow(lambda x: _own_cells(x, pivots), f"{columns}, cell long, angle double"), "cells")
     cells = own.groupBy("cell").agg(F.max("angle").alias("radius"), F.ceil(F.count("*") / BLOCK).alias("blocks"))
-    radius, own_blocks = np.full(len(centers), -np.inf), np.ones(len(centers), np.int64)
+    radius, own_blocks = np.full(n_cells, -np.inf), np.ones(n_cells, np.int64)
     for cell, largest, blocks in cells.collect():  # one row per pivot
         radius[cell], own_blocks[cell] = largest, blocks
-    guests = classes.mapInArrow(lambda x: _guests(x, centers, radius, reach), "id long, vector array<double>, copies long, cell long")
+    guests = classes.mapInArrow(lambda x: _guests(x, pivots, radius, reach), "id long, vector array<double>, copies long, cell long")
     guest_blocks = max(1, -(-classes.count() // BLOCK))
 
     # Every block of a cell's own vectors meets every block of its guests.
