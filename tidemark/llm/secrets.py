@@ -4,7 +4,7 @@ Patterns find assignments to telling names, access keys and long hexadecimal run
 Other long runs of key characters are judged by two character Markov models, one of
 random strings and one of ordinary identifiers: their log-likelihood ratio per
 transition says which they resemble. The models learn from labelled runs of the same
-texts: what the patterns found, and long runs of letters alone.
+texts: what the patterns found, and long runs of words, paths and rulers, in capitals too.
 """
 
 from __future__ import annotations
@@ -25,13 +25,16 @@ _PATTERNS = {
     "random": r"[A-Za-z0-9+/_=-]{20,}",
 }
 _ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
-#: Mean log-likelihood ratio (natural logarithm) from which a run counts as random.
+#: Mean log-likelihood ratio (natural logarithm) from which a run counts as random. It parts
+#: random keys, those of letters alone too, from identifiers, paths and rulers.
 THRESHOLD = 0.5
 #: Share of the random model that treats all characters alike, whatever it has seen.
 EVEN = 0.5
 #: Weight of a character's overall frequency in the ordinary model, in transitions.
 PRIOR = 5.0
 
+#: What no ordinary run holds: digits, and capitals that do not begin a word.
+_UNUSUAL = "[0-9]|[A-Z](?![a-z])"
 _SPAN = "struct<kind:string,start:int,end:int,value:string>"
 
 
@@ -51,18 +54,20 @@ def _found(kind: str) -> Column:
     return F.when(F.col("text").rlike(_PATTERNS[kind]), walked).otherwise(none)
 
 
-def _code(text: Column, place: Column) -> Column:
-    return F.instr(F.lit(_ALPHABET), F.substring(text, place, F.lit(1))) - 1
+def _transitions(value: Column) -> Column:
+    """The codes of each two neighbouring characters, as one number; null if either is not a key character."""
+    codes = F.transform(F.split(value, ""), lambda x: F.nullif(F.instr(F.lit(_ALPHABET), x), F.lit(0)) - 1)
+    n = F.greatest(F.length(value) - 1, F.lit(0))
+    return F.zip_with(F.slice(codes, 1, n), F.slice(codes, 2, n), lambda a, b: a * len(_ALPHABET) + b)
 
 
 def _ratios(runs: DataFrame) -> list[float]:
     """For each transition, how much likelier it is in random strings than in ordinary identifiers."""
     size = len(_ALPHABET)
-    places = runs.filter("length(value) > 1").select("random", "value", F.explode(F.sequence(F.lit(1), F.length("value") - 1)).alias("i"))
-    codes = places.select("random", _code(F.col("value"), F.col("i")).alias("a"), _code(F.col("value"), F.col("i") + 1).alias("b")).filter("a >= 0 AND b >= 0")
+    codes = runs.select("random", F.explode(_transitions(F.col("value"))).alias("code")).filter("code IS NOT NULL")
     counts = {kind: [[0] * size for _ in range(size)] for kind in (True, False)}
-    for kind, a, b, n in codes.groupBy("random", "a", "b").agg(F.count("*")).collect():  # at most 2 * size * size rows
-        counts[kind][a][b] += n
+    for kind, code, n in codes.groupBy("random", "code").agg(F.count("*")).collect():  # at most 2 * size * size rows
+        counts[kind][code // size][code % size] += n
     strange, usual = counts[True], counts[False]
     totals = [sum(column) + 1 for column in zip(*usual, strict=True)]
 
@@ -85,15 +90,15 @@ def find(documents: DataFrame) -> DataFrame:
     rows = staged(texts.select("doc_id", F.concat(assigned, _found("access"), _found("hex")).alias("base"), _found("random").alias("runs")), "secrets")
 
     known = rows.select(F.explode("base").alias("x")).select(F.lit(True).alias("random"), F.when(F.col("x.kind") == "assign", F.regexp_extract("x.value", _PATTERNS["assign"], 1)).otherwise(F.col("x.value")).alias("value"))
-    ordinary = rows.select(F.explode("runs").alias("x")).filter(F.col("x.value").rlike("^[A-Za-z][a-z]+([_-]?[A-Za-z]?[a-z]+)*$")).select(F.lit(False).alias("random"), F.col("x.value").alias("value"))
+    plain = rows.select(F.explode("runs").alias("x")).select("x.value").filter(~F.col("value").rlike(_UNUSUAL))
+    ordinary = plain.select(F.lit(False).alias("random"), F.explode(F.array("value", F.upper("value"))).alias("value"))
     ratios = F.from_json(F.lit(json.dumps(_ratios(known.union(ordinary)))), "array<double>")
 
     def random(run: Column) -> Column:
         value = run["value"]
-        step = lambda total, i: total + F.get(ratios, _code(value, i) * len(_ALPHABET) + _code(value, i + 1))
-        score = F.aggregate(F.sequence(F.lit(1), F.length(value) - 1), F.lit(0.0), step)
+        score = F.aggregate(_transitions(value), F.lit(0.0), lambda total, code: total + F.get(ratios, code))
         apart = ~F.exists("base", lambda x: (x["start"] < run["end"]) & (run["start"] < x["end"]))
-        return apart & value.rlike("[0-9]") & (score >= THRESHOLD * (F.length(value) - 1))
+        return apart & (score >= THRESHOLD * (F.length(value) - 1))
 
     order = F.array(*map(F.lit, KINDS))
     placed = lambda spans: F.array_sort(F.transform(spans, lambda x: F.struct(x["start"].alias("start"), F.array_position(order, x["kind"]).alias("rank"), F.concat_ws(":", x["kind"], x["start"], x["end"]).alias("shown"))))
