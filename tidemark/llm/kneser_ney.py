@@ -1,84 +1,52 @@
-"""Character trigram models with modified Kneser-Ney smoothing.
+"""A character trigram model with modified Kneser-Ney smoothing, as a table.
 
-Bytes fall into ``CLASSES`` classes, so a model has at most ``CLASSES ** 3``
-n-grams however large the corpus is. It keeps those that occur as two sorted
-arrays, hashes and log-probabilities; others back off to shorter contexts.
+An n-gram is a number: its characters' code points, 21 bits each. The model has a row
+for every trigram of the collection, so it grows with what the texts hold; it is counted,
+smoothed and joined in partitions and never gathered in one place.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 import numpy as np
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-CLASSES = 64
-GRAMS = CLASSES**3
-
-
-def _classes() -> np.ndarray:
-    """White space, line ends, letters by case, digits, punctuation, quotes, symbols, and bytes of other letters."""
-    kinds = np.zeros(256, np.uint32)
-    kinds[10] = 1
-    kinds[97:123] = np.arange(2, 28)
-    kinds[65:91] = np.arange(28, 54)
-    kinds[33:127][kinds[33:127] == 0] = 57
-    kinds[48:58] = 54
-    kinds[list(b".,;:?!-")] = 55
-    kinds[list(b"\"'()[]")] = 56
-    kinds[192:] = 58
-    kinds[128:192] = 59 + (np.arange(64) >> 4)
-    return kinds
+BITS = 21
 
 
-_CLASS = _classes()
+def grams(points: np.ndarray) -> np.ndarray:
+    """The trigram that starts at each character but the last two."""
+    wide = points.astype(np.int64)
+    return (wide[:-2] << 2 * BITS) | (wide[1:-1] << BITS) | wide[2:]
 
 
-def grams(data: np.ndarray) -> np.ndarray:
-    """The trigram that ends at each byte after the second."""
-    kinds = _CLASS[data]
-    return (kinds[:-2] * CLASSES + kinds[1:-1]) * CLASSES + kinds[2:] if len(data) > 2 else np.empty(0, np.uint32)
-
-
-def _discounts(counts: np.ndarray) -> np.ndarray:
-    """What to take from n-grams seen once, twice, and more often; index 0 is for unseen ones."""
-    n1, n2, n3, n4 = (max(1, int(np.count_nonzero(counts == i))) for i in (1, 2, 3, 4))
+def _discounts(counts: DataFrame) -> list[float]:
+    """What to take from n-grams seen once, twice, and more often."""
+    found = dict(counts.filter("n <= 4").groupBy("n").count().collect())  # at most 4 rows
+    n1, n2, n3, n4 = (max(1, found.get(i, 0)) for i in (1, 2, 3, 4))
     y = n1 / (n1 + 2 * n2)
-    return np.clip([0, 1 - 2 * y * n2 / n1, 2 - 3 * y * n3 / n2, 3 - 4 * y * n4 / n3], [0, 0.1, 0.1, 0.1], [0, 1, 2, 3])
-
-
-def _smoothed(counts: np.ndarray, lower: np.ndarray) -> np.ndarray:
-    """Probabilities of the last class given the others, with the discounted mass spread over ``lower``."""
-    taken = _discounts(counts)[np.minimum(counts, 3)]
-    total = counts.sum(axis=-1, keepdims=True)
-    with np.errstate(invalid="ignore", divide="ignore"):
-        own = (counts - taken) / total + taken.sum(axis=-1, keepdims=True) / total * lower
-    return np.where(total > 0, own, lower)
-
-
-@dataclass(frozen=True)
-class Model:
-    """Sorted hashes of the n-grams seen, their log-probabilities, and those of the shorter contexts."""
-
-    hashes: np.ndarray
-    scores: np.ndarray
-    shorter: np.ndarray
-
-    @classmethod
-    def of(cls, hashes: np.ndarray, counts: np.ndarray) -> Model:
-        full = np.zeros(GRAMS, np.int64)
-        full[hashes] = counts
-        full = full.reshape(CLASSES, CLASSES, CLASSES)
-        pairs = np.count_nonzero(full, axis=0)
-        singles = np.count_nonzero(pairs, axis=0)
-        one = _smoothed(singles, np.full(CLASSES, 1 / CLASSES))
-        two = _smoothed(pairs, one)
-        three = _smoothed(full, two).reshape(-1)
-        # An unseen n-gram has its context's share of the shorter model.
-        seen = np.flatnonzero(full)
-        return cls(seen.astype(np.uint32), np.log2(three[seen]).astype(np.float32), np.log2(np.where(full.reshape(-1) > 0, 1, three)).astype(np.float32))
-
-    def table(self) -> np.ndarray:
-        """The log-probability of every n-gram, for lookups by index."""
-        found = self.shorter.copy()
-        found[self.hashes] = self.scores
-        return found
+    limits = ((1 - 2 * y * n2 / n1, 1), (2 - 3 * y * n3 / n2, 2), (3 - 4 * y * n4 / n3, 3))
+    return [min(max(x, 0.1), most) for x, most in limits]
+
+
+def _smoothed(counts: DataFrame, context: Column, lower: DataFrame, rest: Column) -> DataFrame:
+    """``gram``, ``n`` and ``p``, the probability of the last character; discounted mass is spread by ``lower``."""
+    one, two, more = _discounts(counts)
+    taken = F.when(F.col("n") == 1, one).when(F.col("n") == 2, two).otherwise(more)
+    rows = counts.select("gram", "n", taken.alias("taken"), context.alias("context"), rest.alias("rest"))
+    totals = rows.groupBy("context").agg(F.sum("n").alias("total"), F.sum("taken").alias("free"))
+    shorter = lower.select(F.col("gram").alias("rest"), F.col("p").alias("lower"))
+    return rows.join(totals, "context").join(shorter, "rest").select("gram", "n", ((F.col("n") - F.col("taken") + F.col("free") * F.col("lower")) / F.col("total")).alias("p"))
+
+
+def model(counts: DataFrame) -> DataFrame:
+    """``gram`` and ``bits``, its negative binary logarithm of probability, from ``gram`` and ``n`` of all texts."""
+    ends = lambda rows, n: rows.select(F.col("gram").bitwiseAND((1 << n * BITS) - 1).alias("gram")).groupBy("gram").agg(F.count("*").alias("n"))
+    pairs = ends(counts, 2)
+    singles = ends(pairs, 1)
+    total = singles.agg(F.sum("n").alias("total"))
+    one = singles.crossJoin(F.broadcast(total)).select("gram", (F.col("n") / F.col("total")).alias("p"))
+    shifted = F.shiftright("gram", BITS)
+    two = _smoothed(pairs, shifted, one, F.col("gram").bitwiseAND((1 << BITS) - 1))
+    three = _smoothed(counts, shifted, two, F.col("gram").bitwiseAND((1 << 2 * BITS) - 1))
+    return three.select("gram", (-F.log2("p")).alias("bits"))

@@ -1,9 +1,9 @@
 """Quality rules for whole texts: counts of words, symbols and repeats, and n-gram perplexity.
 
-Character n-grams of all documents are counted by language, and each language gets
-a Kneser-Ney model. A document is scored by the model that fits it best, so a wrong
-or missing language label does no harm. It passes if its perplexity lies within
-that language's band around the median.
+Character trigrams of all documents, labelled or not, make one Kneser-Ney model. Texts
+are dealt into blocks, and each block is joined with the model's rows for its own
+trigrams. A document passes if its perplexity lies within its language's band around the
+median.
 """
 
 from __future__ import annotations
@@ -24,8 +24,11 @@ LEAST_WORDS = 50
 MOST_REPEATED_PERCENT = 50
 #: The band of a language, as multiples of its median perplexity.
 BAND = (0.6, 3.5)
-#: Languages that get a model of their own, the most frequent first.
-LANGUAGES = 32
+#: Characters of text that are scored together, on average.
+BLOCK_CHARS = 8_000_000
+
+_COLUMNS = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "model", "perplexity"]
+_SCHEMA = pa.schema([*((x, pa.int64()) for x in _COLUMNS[:6]), ("model", pa.string()), ("perplexity", pa.float64())])
 
 _SYMBOL = np.zeros(256, bool)
 _SYMBOL[list(b"#*$%&|<>")] = True
@@ -64,44 +67,48 @@ def _measure(data: np.ndarray, offsets: np.ndarray) -> list[np.ndarray]:
     return [n_words, _total(visible, offsets), _total(_SYMBOL[data], offsets), np.bincount(line_owner, repeated, len(n_words)).astype(np.int64), _total(covered, firsts)]
 
 
+def _characters(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The trigrams of all texts in order, and where each text's begin (and the end)."""
+    points = np.frombuffer(data.tobytes().decode().encode("utf-32-le"), np.uint32)
+    edges = np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)])[offsets]
+    inside = np.ones(max(0, len(points) - 2), bool)
+    for edge in (edges[1:-1] - 1, edges[1:-1] - 2):
+        inside[edge[(edge >= 0) & (edge < len(inside))]] = False
+    return kn.grams(points)[inside], np.concatenate([[0], np.cumsum(inside)])[np.minimum(edges, len(inside))]
+
+
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Occurrences of each n-gram by language in one partition."""
-    found: dict[str, np.ndarray] = {}
+    """Occurrences of each trigram in each chunk of texts."""
     for batch in batches:
-        languages = np.array(batch.column(0).to_pylist(), object)
-        for row, data, offsets in sh.chunks(batch.column(1)):
-            grams = kn.grams(data)
-            own = languages[row : row + len(offsets) - 1]
-            sizes = np.maximum(0, np.diff(offsets) - 2)
-            inside = np.repeat(offsets[:-1], sizes) + np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-            of_gram = np.repeat(np.arange(len(own)), sizes)
-            for language in set(own) - {None}:
-                counts = np.bincount(grams[inside[(own == language)[of_gram]]], minlength=kn.GRAMS)
-                found[language] = found.get(language, 0) + counts
-    for language, counts in found.items():
-        seen = np.flatnonzero(counts)
-        yield pa.RecordBatch.from_arrays([pa.array([language] * len(seen)), pa.array(seen), pa.array(counts[seen])], ["lang", "gram", "n"])
-
-
-def _score(batches: Iterator[pa.RecordBatch], models: dict[str, kn.Model]) -> Iterator[pa.RecordBatch]:
-    names, tables = [*models], [x.table() for x in models.values()]
+        for _, data, offsets in sh.chunks(batch.column("text")):
+            codes, distinct = pd.factorize(_characters(data, offsets)[0])
+            yield pa.RecordBatch.from_arrays([pa.array(distinct), pa.array(np.bincount(codes, minlength=len(distinct)))], ["gram", "n"])
+
+
+def _needed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The distinct trigrams of each block of texts, some of them repeated."""
     for batch in batches:
-        for row, data, offsets in sh.chunks(batch.column(1)):
-            measures = _measure(data, offsets)
-            grams = kn.grams(data)
-            edges = np.minimum(offsets, len(grams))
-            ends = np.maximum(edges[:-1], np.minimum(offsets[1:] - 2, len(grams)))
-            sizes = ends - edges[:-1]
-            bits = np.full((len(tables) + 1, len(sizes)), np.inf)
-            for place, table in enumerate(tables):
-                total = np.concatenate([[0], np.cumsum(table[grams], dtype=np.float64)])
-                bits[place] = np.where(sizes > 0, (total[edges[:-1]] - total[ends]) / np.maximum(sizes, 1), np.inf)
-            best = bits.argmin(axis=0)
-            known = np.isfinite(bits.min(axis=0))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0).slice(row, len(sizes)), *map(pa.array, measures), pa.array([names[x] if y else None for x, y in zip(best, known, strict=True)], pa.string()), pa.array(np.where(known, 2 ** np.minimum(bits.min(axis=0), 60), 0), mask=~known)],
-                ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "model", "perplexity"],
-            )
+        blocks = batch.column("block").to_numpy()
+        for block in np.unique(blocks).tolist():
+            for _, data, offsets in sh.chunks(batch.column("text").take(pa.array(np.flatnonzero(blocks == block)))):
+                distinct = pd.unique(_characters(data, offsets)[0])
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(distinct), block)), pa.array(distinct)], ["block", "gram"])
+
+
+def _score(texts: pa.Table, known: pa.Table) -> pa.Table:
+    """Counts and perplexity of a block's texts; ``known`` has the model's rows for all of their trigrams."""
+    table = pd.Index(known.column("gram").to_numpy())
+    bits = known.column("bits").to_numpy()
+    found = []
+    for batch in texts.to_batches():
+        for row, data, offsets in sh.chunks(batch.column("text")):
+            grams, edges = _characters(data, offsets)
+            total = np.concatenate([[0], np.cumsum(bits[table.get_indexer(grams)])]) if len(grams) else np.zeros(1)
+            sizes = np.diff(edges)
+            mean = (total[edges[1:]] - total[edges[:-1]]) / np.maximum(sizes, 1)
+            own = batch.slice(row, len(sizes))
+            found.append(pa.RecordBatch.from_arrays([own.column("doc_id"), *map(pa.array, _measure(data, offsets)), own.column("lang"), pa.array(2**mean, mask=sizes == 0)], _COLUMNS))
+    return pa.Table.from_batches(found, _SCHEMA)
 
 
 def quality(documents: DataFrame) -> DataFrame:
@@ -109,18 +116,20 @@ def quality(documents: DataFrame) -> DataFrame:
 
     ``documents`` has ``doc_id``, ``text`` and ``lang``. ``base_failed`` marks texts with
     fewer than 50 words or with over half of their words in repeated three-word windows;
-    ``kept`` is false for those and for texts outside their language's perplexity band. A
-    null text has no words and fails. Without any language label nothing is scored, and
-    the base rules decide alone.
+    ``kept`` is false for those and for texts outside the perplexity band of their language,
+    which ``model`` names. Texts without a label share a band. A null text has no words and
+    fails.
     """
-    texts = documents.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"), "lang")
-    counts = staged(texts.select("lang", "text").mapInArrow(_count, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n")), "n-grams")
-    largest = counts.groupBy("lang").agg(F.sum("n").alias("total")).orderBy(F.desc("total"), "lang").limit(LANGUAGES)
-    rows = counts.join(largest, "lang", "left_semi").orderBy("lang", "gram").toPandas()  # at most LANGUAGES * GRAMS rows
-    models = {str(lang): kn.Model.of(x["gram"].to_numpy(), x["n"].to_numpy()) for lang, x in rows.groupby("lang")}
+    texts = documents.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"), F.col("lang").cast("string"))
+    counts = staged(texts.select("text").mapInArrow(_count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n")), "n-grams")
+    model = staged(kn.model(counts), "model")
+    blocks = int((counts.agg(F.sum("n")).first()[0] or 0) // BLOCK_CHARS) + 1
+    # Both uses of the dealt texts share one shuffle.
+    dealt = texts.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(blocks))).repartition("block")
+    known = dealt.mapInArrow(_needed, "block long, gram long").distinct().join(model, "gram")
     schema = "doc_id long, n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, model string, perplexity double"
     failed = F.expr(f"n_words < {LEAST_WORDS} OR 100 * n_repeat_words > {MOST_REPEATED_PERCENT} * n_words")
-    scored = staged(texts.select("doc_id", "text").mapInArrow(lambda x: _score(x, models), schema).withColumn("base_failed", failed), "quality")
-    middle = scored.filter("NOT base_failed").groupBy("model").agg(F.percentile_approx("perplexity", 0.5, 1000).alias("median"))
+    scored = staged(dealt.groupBy("block").cogroup(known.groupBy("block")).applyInArrow(_score, schema).withColumn("base_failed", failed), "quality")
+    middle = scored.filter("NOT base_failed").groupBy(F.col("model").alias("of")).agg(F.percentile_approx("perplexity", 0.5, 1000).alias("median"))
     inside = F.coalesce(F.col("perplexity").between(BAND[0] * F.col("median"), BAND[1] * F.col("median")), F.lit(True))
-    return scored.join(F.broadcast(middle), "model", "left").select(*scored.columns, (~F.col("base_failed") & inside).alias("kept"))
+    return scored.join(middle, F.col("model").eqNullSafe(F.col("of")), "left").select(*scored.columns, (~F.col("base_failed") & inside).alias("kept"))
