@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 from tidemark.llm import shingles as sh
 
 #: Labelled documents that the classifier learns from, spread evenly over the languages.
-SAMPLE = 2000
-LANDMARKS = 256
+SAMPLE = 4000
+LANDMARKS = 512
 RIDGE = 1e-3
 #: Size of the hashed n-gram space.
 WIDTH = 1 << 14
