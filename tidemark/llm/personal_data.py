@@ -51,10 +51,15 @@ def _digits(text: str) -> str:
     return "".join(x for x in text if "0" <= x <= "9")
 
 
+def _part(digits: str) -> int:
+    """Value of one part of an address; parts of any length are read, those above 255 only as too large."""
+    return int((digits.lstrip("0") or "0")[:4])
+
+
 def identifiers(text: str) -> list[Span]:
     """Plain e-mail addresses, IPv4 addresses, payment cards and phone numbers, by start, then kind."""
     found = list(_emails(text))
-    found += [("ip", *x.span()) for x in _IP.finditer(text) if all(len(y.lstrip("0")) < 4 and int(y) < 256 for y in x[0].split("."))]
+    found += [("ip", *x.span()) for x in _IP.finditer(text) if all(_part(y) < 256 for y in x[0].split("."))]
     found += [("card", *x.span()) for x in _CARD.finditer(text) if 12 <= len(y := _digits(x[0])) <= 19 and _luhn(y)]
     if "+" in text:
         found += [("phone", *x.span()) for x in _PHONE.finditer(text) if 9 <= len(_digits(x[0])) <= 15]
@@ -70,7 +75,7 @@ def _lookalikes() -> dict[int, str]:
 
 
 _LOOKALIKES = _lookalikes()
-_LOOKALIKE = re.compile("[" + "".join(map(chr, sorted(_LOOKALIKES))) + "]")
+_LOOKALIKE = frozenset(map(chr, _LOOKALIKES))
 
 #: Words for 0 to 9 in English, German, French and Spanish.
 _NUMBERS = (
@@ -81,21 +86,51 @@ _NUMBERS = (
 )
 _VALUES = {word: str(value) for words in _NUMBERS for value, word in enumerate(words.split())}
 _NUMBER = "(?:" + "|".join(sorted(_VALUES, key=len, reverse=True)) + ")"
-_SPELLED = re.compile(rf"\b{_NUMBER}(?:[ -]{_NUMBER}){{2}}\b")
-_NUMBER_WORD = re.compile(rf"\b(?:(plus) +(?={_NUMBER}\b)|({_NUMBER})\b(?:[ -]+(?={_NUMBER}\b))?)", re.IGNORECASE)
+_NUMBER_WORD = re.compile(rf"\b(?:(plus) +(?={_NUMBER}\b)|({_NUMBER})\b(?:[ -]+(?={_NUMBER}\b))?)")
+#: What makes a number word a digit: a digit, another number word, "plus" or "dot" right before or after it.
+_DIGIT_BEFORE = re.compile(rf"(?:[0-9+]|\b(?:plus|dot|{_NUMBER}))[ .()-]*$")
+_DIGIT_AFTER = re.compile(rf"[ .()-]*(?:[0-9]|(?:dot|{_NUMBER})\b)")
 _BRACKETED = re.compile(r" ?[\[({<] ?(?:(at|@)|dot|\.) ?[\])}>] ?", re.IGNORECASE)
 #: A spoken "at" needs a domain with a label that starts with a letter: "at 10.30" is a time.
-_SPOKEN = re.compile(r"(?<=[A-Za-z0-9]) (?:(at) (?=(?:[A-Za-z0-9-]+(?: dot |\.))+[A-Za-z])|dot (?=[A-Za-z0-9]))", re.IGNORECASE)
+_SPOKEN = re.compile(r"(?<=[A-Za-z0-9]) (?:(at) (?!www\b)(?=(?:[A-Za-z0-9-]+(?: dot |\.))+[A-Za-z])|dot (?=[A-Za-z0-9]))", re.IGNORECASE)
+#: What stands before "at" and the name of a site, not of a mail server: a noun with its article, or one of these words.
+_SITE = re.compile(
+    r"\b(?:(?:the|an?|our|your|my|his|her|their|its|this|that|these|those|all|more|some) [a-z0-9-]+"
+    r"|us|me|it|him|her|them|you|up|out|here|more|online|available|hosted|found|published|live|free|look|details|information|docs|documentation|page|site|website)$"
+)
+
+
+def _spelled(found: re.Match) -> str | None:
+    """The digit that a number word stands for, if its neighbours show that it is one."""
+    text, start = found.string, found.start()
+    if found[1]:
+        return "+"
+    if _DIGIT_AFTER.match(text, found.end(2)) or _DIGIT_BEFORE.search(text[max(0, start - 12) : start]):
+        return _VALUES[found[2]]
+    return None
+
+
+def _spoken(found: re.Match) -> str | None:
+    """The sign that a spoken "at" or "dot" stands for; none for "the docs at" a site."""
+    if not found[1]:
+        return "."
+    return None if _SITE.search(found.string[max(0, found.start() - 40) : found.start()].lower()) else "@"
 
 
 class Rewrite:
-    """A text after a transducer, with the way back to the text before it."""
+    """A text after a transducer, with the way back to the text before it.
+
+    ``replace`` returns what a match becomes, or None to leave it. With ``lower``, a
+    copy of the text in lower case, matches are looked for there.
+    """
 
-    def __init__(self, text: str, pattern: re.Pattern, replace: Callable[[re.Match], str]):
+    def __init__(self, text: str, pattern: re.Pattern, replace: Callable[[re.Match], str | None], lower: str | None = None):
         parts, self.starts, self.ends, self.sources = [], [], [], []
         done = length = 0
-        for found in pattern.finditer(text):
+        for found in pattern.finditer(text if lower is None else lower):
             new = replace(found)
+            if new is None:
+                continue
             length += found.start() - done
             self.starts.append(length)
             length += len(new)
@@ -119,13 +154,12 @@ class Rewrite:
 
 def disguised(text: str) -> list[Span]:
     """Identifiers that show only after the disguises are undone, at their place in ``text``."""
-    plain = text if text.isascii() or not _LOOKALIKE.search(text) else text.translate(_LOOKALIKES)
+    plain = text if text.isascii() or _LOOKALIKE.isdisjoint(set(text)) else text.translate(_LOOKALIKES)
     steps: list[Rewrite] = []
-    lower = plain.lower()
-    if _SPELLED.search(lower):
-        steps.append(Rewrite(plain, _NUMBER_WORD, lambda x: "+" if x[1] else _VALUES[x[2].lower()]))
-    for pattern in (_BRACKETED, _SPOKEN):
-        step = Rewrite(steps[-1].text if steps else plain, pattern, lambda x: "@" if x[1] else ".")
+    # U+0130 alone becomes two characters in lower case.
+    for pattern, replace in ((_NUMBER_WORD, _spelled), (_BRACKETED, lambda x: "@" if x[1] else "."), (_SPOKEN, _spoken)):
+        before = steps[-1].text if steps else plain
+        step = Rewrite(before, pattern, replace, before.replace("\u0130", "i").lower() if pattern is _NUMBER_WORD else None)
         if step.sources:
             steps.append(step)
     if not steps and plain is text:
