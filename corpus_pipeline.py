@@ -15,7 +15,7 @@ from tidemark.llm.staging import staged
 
 
 def _kept(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """The documents whose ids are in ``verdicts``; one document per id."""
+    """The documents whose ids are in ``verdicts``, as often as they occur in ``docs``."""
     return docs.join(verdicts.select("doc_id").distinct(), "doc_id", "left_semi").select(*docs.columns)
 
 
@@ -29,16 +29,12 @@ def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
     If no document has a label to learn from, all with a letter are kept and ``lang`` stays null.
     """
-    classifier = language_id.train(docs)
-    if classifier is None:
-        return docs.filter(F.col("text").rlike(r"\p{L}"))
-    found = language_id.predict(docs, classifier).filter(F.col("lang_pred") != language_id.UNKNOWN)
-    return docs.drop("lang").join(found.select("doc_id", F.col("lang_pred").alias("lang")), "doc_id").select(*docs.columns)
+    return language_id.labelled(docs, language_id.train(docs))
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keeps the first document of each group of near copies."""
-    return _kept(docs, near_dedup.near_duplicates(docs).filter("kept"))
+    """Keeps the first document of each group of near copies, and one row of each document."""
+    return _kept(docs, near_dedup.near_duplicates(docs).filter("kept")).dropDuplicates(["doc_id"])
 
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -47,8 +43,8 @@ def without_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -
 
 
 def packed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Places every document's tokens in sequences of 2048."""
-    return packing.pack(docs, vocabulary("byte_bpe_50k.json"), end_id=0)
+    """Places every document's tokens in sequences of 2048; ``ids`` holds them, ready for training."""
+    return packing.pack(docs, vocabulary("byte_bpe_50k.json"), end_id=0, with_ids=True)
 
 
 STAGES = [

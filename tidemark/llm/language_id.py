@@ -125,6 +125,26 @@ def predict(documents: DataFrame, classifier: Classifier | None) -> DataFrame:
     return rows.mapInArrow(lambda x: _predict(x, classifier), "doc_id long, lang_pred string, score double")
 
 
+def _label(batches: Iterator[pa.RecordBatch], classifier: Classifier) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        text, lang = batch.schema.get_field_index("text"), batch.schema.get_field_index("lang")
+        found: list[str] = []
+        for _, data, offsets in sh.chunks(batch.column(text)):
+            for start in range(0, len(offsets) - 1, 200):
+                found += classifier.predict(presence(data, offsets[start : start + 201]))[0]
+        yield batch.set_column(lang, batch.schema.field(lang), pa.array(found, batch.schema.field(lang).type))
+
+
+def labelled(documents: DataFrame, classifier: Classifier | None) -> DataFrame:
+    """The rows of ``documents`` whose text has a letter, with the predicted language in ``lang``.
+
+    Every such row comes out once, repeated ones too; other columns stay. Without a
+    classifier ``lang`` stays as it is.
+    """
+    lettered = documents.filter(F.col("text").rlike(r"\p{L}"))
+    return lettered if classifier is None else lettered.mapInArrow(lambda x: _label(x, classifier), documents.schema)
+
+
 def held_out(doc_id: str = "doc_id") -> Column:
     """Whether a document is kept from training: a quarter of all, by a checksum of its id."""
     return F.crc32(F.col(doc_id).cast("string")) % 4 == 2

@@ -144,20 +144,20 @@ def plan(counts: np.ndarray) -> list[Filling]:
     return best
 
 
-def _cut(batches: Iterator[pa.RecordBatch], vocabulary: str, end_id: int, capacity: int) -> Iterator[pa.RecordBatch]:
+def _cut(batches: Iterator[pa.RecordBatch], vocabulary: str, end_id: int, capacity: int, with_ids: bool) -> Iterator[pa.RecordBatch]:
     encoder, end = pieces.byte_level(vocabulary), np.array([end_id], np.uint32)
     for batch in batches:
         for start in range(0, len(batch), 1000):
             part = batch.slice(start, 1000)
-            rows: list[tuple[int, int, int, int, int]] = []
+            rows: list[tuple] = []
             for key, found in zip(part.column(0).to_pylist(), encoder.texts(part.column(1).to_pylist()), strict=True):
                 ids = np.concatenate([found, end]).astype("<u4")
                 first = len(ids) - (len(ids) - 1) // capacity * capacity
                 edges = [0, *range(first, len(ids) + 1, capacity)]
-                rows += [(key, i, a, b - a, zlib.crc32(ids[a:b])) for i, (a, b) in enumerate(zip(edges[:-1], edges[1:], strict=True))]
+                rows += [(key, i, a, b - a, zlib.crc32(ids[a:b]), *([ids[a:b].tobytes()] if with_ids else [])) for i, (a, b) in enumerate(zip(edges[:-1], edges[1:], strict=True))]
             columns = list(zip(*rows, strict=True))
-            kinds = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64()]
-            yield pa.RecordBatch.from_arrays([pa.array(x, k) for x, k in zip(columns, kinds, strict=True)], ["doc_id", "piece", "start", "length", "ids_crc32"])
+            kinds = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.binary()][: len(columns)]
+            yield pa.RecordBatch.from_arrays([pa.array(x, k) for x, k in zip(columns, kinds, strict=True)], ["doc_id", "piece", "start", "length", "ids_crc32", "ids"][: len(columns)])
 
 
 def _place(batches: Iterator[pa.RecordBatch], fillings: list[Filling], capacity: int) -> Iterator[pa.RecordBatch]:
@@ -184,25 +184,29 @@ def _place(batches: Iterator[pa.RecordBatch], fillings: list[Filling], capacity:
         yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(sequence), pa.array(offset)], [*batch.schema.names[:-1], "sequence_id", "offset"])
 
 
-def pack(documents: DataFrame, vocabulary: str, end_id: int, capacity: int = 2048) -> DataFrame:
+def pack(documents: DataFrame, vocabulary: str, end_id: int, capacity: int = 2048, with_ids: bool = False) -> DataFrame:
     """Every piece of every document with its place in a sequence of ``capacity`` tokens.
 
     Each whole text is encoded with a byte-level vocabulary file and followed by
     ``end_id``. Only longer documents are cut, so that all pieces but the first are
     full. Returns ``doc_id``, ``piece``, ``start``, ``length``, ``ids_crc32``,
-    ``sequence_id`` and ``offset``. A null text is empty and still has its end id.
+    ``sequence_id`` and ``offset``. ``with_ids`` adds the tokens themselves: ``ids``, as
+    little-endian unsigned 32-bit integers. The pieces of one ``sequence_id``, joined by
+    ``offset``, are a training sequence. A null text is empty and still has its end id; an
+    empty table gives an empty result.
     """
     rows = documents.select(F.col("doc_id").cast("long"), "text")
-    cut = staged(rows.mapInArrow(lambda x: _cut(x, vocabulary, end_id, capacity), "doc_id long, piece int, start long, length long, ids_crc32 long"), "pieces")
+    columns = ["doc_id long", "piece int", "start long", "length long", "ids_crc32 long", *(["ids binary"] if with_ids else [])]
+    cut = staged(rows.mapInArrow(lambda x: _cut(x, vocabulary, end_id, capacity, with_ids), ", ".join(columns)), "pieces")
     salts = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    cut = cut.withColumn("salt", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(salts)))
-    sizes = cut.groupBy("length", "salt").agg(F.count("*").alias("n"))
+    salted = cut.withColumn("salt", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(salts)))
+    sizes = salted.groupBy("length", "salt").agg(F.count("*").alias("n"))
     counts = np.zeros(capacity + 1, np.int64)
     for length, n in sizes.groupBy("length").agg(F.sum("n")).collect():  # at most ``capacity`` rows
         counts[length] = n
     fillings = plan(counts)
     before = sizes.select("length", "salt", (F.sum("n").over(Window.partitionBy("length").orderBy("salt")) - F.col("n")).alias("before"))
     own = F.row_number().over(Window.partitionBy("length", "salt").orderBy("doc_id", "piece")) - 1
-    ranked = cut.withColumn("own", own).join(before, ["length", "salt"])
-    ranked = ranked.select("doc_id", "piece", "start", "length", "ids_crc32", (F.col("own") + F.col("before")).alias("rank"))
-    return ranked.mapInArrow(lambda x: _place(x, fillings, capacity), "doc_id long, piece int, start long, length long, ids_crc32 long, sequence_id long, offset long")
+    ranked = salted.withColumn("own", own).join(before, ["length", "salt"])
+    ranked = ranked.select(*cut.columns, (F.col("own") + F.col("before")).alias("rank"))
+    return ranked.mapInArrow(lambda x: _place(x, fillings, capacity), ", ".join([*columns, "sequence_id long", "offset long"]))
