@@ -11,7 +11,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidemark.llm import bpe_codec, language_id, near_dedup, packing, personal_data, secrets, token_files, unigram_counts, vector_join
+from tidemark.llm import bpe_codec, language_id, licenses, near_dedup, packing, personal_data, secrets, token_files, unigram_counts, vector_join
 from tidemark.llm import quality as rules
 from tidemark.session import new_work_dir
 
@@ -76,3 +76,8 @@ def near_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def identify_language(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted language of each document; a quarter of them is held out of training."""
     return language_id.identify(_documents(spark, data_dir))
+
+
+def find_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licenses that documents state, name or link to."""
+    return licenses.summary(licenses.scan(_documents(spark, data_dir)))
