@@ -39,10 +39,10 @@ ISC                   fee         permission to use copy modify and or distribut
 0BSD                  fee         permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted the software is provided as is
 HPND                  fee         permission to use copy modify and distribute this software and its documentation for any purpose (?:and|is hereby granted) without fee
 Zlib                  misrepresented the origin of this software must not be misrepresented you must not claim that you wrote the original software
-BSL-1.0               organizationpermission is hereby granted free of charge to any person or organization obtaining a copy of the software and accompanying documentation covered by this license
+BSL-1.0               organization permission is hereby granted free of charge to any person or organization obtaining a copy of the software and accompanying documentation covered by this license
 MPL-2.0               mozilla     this source code form is subject to the terms of the mozilla public license v ?2 0
 MPL-1.1               mozilla     the contents of this file are subject to the mozilla public license version 1 1
-CDDL-1.0              distributionthe contents of this file are subject to the terms of the common development and distribution license
+CDDL-1.0              distribution the contents of this file are subject to the terms of the common development and distribution license
 EPL-2.0               eclipse     this program and the accompanying materials are made available under the terms of the eclipse public license(?: v)? 2 0
 EPL-1.0               eclipse     this program and the accompanying materials are made available under the terms of the eclipse public license(?: v)? 1 0
 EUPL-1.2              eupl        licensed under the eupl version 1 2 or as soon they will be approved by the european commission subsequent versions
