@@ -7,7 +7,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ["watchlist", "bars", "corp_actions", "series_obs", "upload_lines", "load_requests"]
+TABLES = ["watchlist", "bars", "corp_actions", "series_obs", "upload_lines", "load_requests", "forecast_log"]
 
 
 def data_root() -> str:

@@ -4,7 +4,7 @@ import pytest
 
 from tests.conftest import assert_frames_match, duck
 from tidemark import jobs
-from tidemark.sql import panel, prices, quality, series, uploads
+from tidemark.sql import outcomes, panel, prices, quality, series, uploads
 
 CASES = [
     ("trading_date", prices.TRADING_DATE, ["ticker", "ts", "tz"]),
@@ -54,6 +54,10 @@ CASES = [
     ("load_request_validation", uploads.LOAD_REQUEST_VALIDATION, ["request_id"]),
     ("load_table", uploads.LOAD_TABLE, ["request_id"]),
     ("history_restatement", panel.HISTORY_RESTATEMENT, ["ticker", "date"]),
+    ("fundamentals_history", outcomes.FUNDAMENTALS_HISTORY, ["ticker", "date"]),
+    ("forecast_outcomes", outcomes.FORECAST_OUTCOMES, ["ticker", "predict_date", "predict_pct"]),
+    ("forecast_skill", outcomes.FORECAST_SKILL, ["predict_date"]),
+    ("split_adjusted_panel", outcomes.SPLIT_ADJUSTED_PANEL, ["ticker", "date"]),
 ]
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions import date_serial as date_serial_expr
 from tidemark.functions import next_period_keys, period_of
-from tidemark.operators import align, modelling, prices, quality, reshape, universe, windows
+from tidemark.operators import align, fundamentals, modelling, outcomes, prices, quality, reshape, universe, windows
 from tidemark.operators import features as features_op
 from tidemark.plans import forecast as forecast_plan
 from tidemark.plans import history as history_plan
@@ -137,6 +137,16 @@ def period_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return out
 
 
+COMPANY_SERIES = ["eps", "short_interest", "sales"]
+
+
+def fundamentals_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every clean bar with the earnings, short interest and sales published by then."""
+    f = _feeds(spark, data_dir)
+    bars = _clean(f).select("ticker", "date", "close")
+    return fundamentals.latest_known(bars, f.series_obs(), COMPANY_SERIES)
+
+
 # ------------------------------------------------------------- watchlist
 
 def watchlist_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -182,6 +192,12 @@ def align_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
                      "adj_close", "volume")
 
 
+def split_adjusted_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The panel with prices adjusted for splits too, so that a split does not look like a crash."""
+    f = _feeds(spark, data_dir)
+    return panel_plan.split_adjusted_panel(f.watchlist(), f.bars(), f.corp_actions())
+
+
 def build_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Long daily history of the watchlist tickers with the realised forward maximum, published."""
     f = _feeds(spark, data_dir)
@@ -352,6 +368,18 @@ def forecast_point_label(spark: SparkSession, data_dir: str) -> DataFrame:
     return _publish_forecast(spark, _forecast(spark, data_dir, label_kind="point"))
 
 
+def forecast_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every earlier forecast against the best adjusted close of its 250 bars."""
+    f = _feeds(spark, data_dir)
+    made = outcomes.made_forecasts(f.watchlist(), f.forecast_log())
+    return outcomes.outcomes(made, _adjusted_all(f), W)
+
+
+def forecast_skill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per run date: error, bias, targets reached and rank correlation of its forecasts."""
+    return outcomes.skill(forecast_outcomes(spark, data_dir))
+
+
 def fill_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each ticker's panel is its own data and how much is carried forward."""
     f = _feeds(spark, data_dir)

@@ -215,6 +215,26 @@ def with_dividend_factor(df: DataFrame) -> DataFrame:
     return df.withColumn("adj_close", F.col("close") * F.col("factor"))
 
 
+SPLIT_PRICES = ["open", "high", "low", "close", "adj_close"]
+
+
+def adjust_for_splits(rows: DataFrame) -> DataFrame:
+    """Adds ``split_factor`` and multiplies the prices by it.
+
+    The factor is the product of ``1 / splits`` over the ticker's later rows with a split, the
+    row's own day excluded: from the ex-date on, prices are on the new basis already. As with the
+    dividend factor it is a running product over dates in descending order.
+    """
+    later = (
+        Window.partitionBy("ticker")
+        .orderBy(F.col("date").desc())
+        .rowsBetween(Window.unboundedPreceding, -1)
+    )
+    ratio = F.when((F.col("splits") > 0) & ~F.isnan("splits"), 1 / F.col("splits")).otherwise(F.lit(1.0))
+    rows = rows.withColumn("split_factor", F.coalesce(F.product(ratio).over(later), F.lit(1.0)))
+    return rows.withColumns({c: F.col(c) * F.col("split_factor") for c in SPLIT_PRICES})
+
+
 def adjusted_bars(clean: DataFrame, day_actions: DataFrame) -> DataFrame:
     """Clean bars with their dividend and dividend-adjusted close.
 

@@ -16,6 +16,7 @@ from tidemark.operators.align import (
 )
 from tidemark.operators.prices import (
     actions_by_day,
+    adjust_for_splits,
     clean_bars,
     merge_daily,
     restrict_to,
@@ -101,10 +102,13 @@ def aligned_panel(watchlist: DataFrame, bars: DataFrame, actions: DataFrame,
     return rows.select("ticker", "date", "own", *VALUE_COLUMNS)
 
 
-def fill_panel(aligned: DataFrame) -> DataFrame:
-    """Adds ``date_num``, drops dates on or before 1899-12-30, then fills forward."""
+def fill_panel(aligned: DataFrame, *extra: str) -> DataFrame:
+    """Adds ``date_num``, drops dates on or before 1899-12-30, then fills forward.
+
+    Columns named in ``extra`` pass through unfilled, after the panel's own.
+    """
     df = aligned.withColumn("date_num", date_serial("date")).where(F.col("date_num") > 0)
-    return forward_fill(df, VALUE_COLUMNS).select(*PANEL_COLUMNS)
+    return forward_fill(df, VALUE_COLUMNS).select(*PANEL_COLUMNS, *extra)
 
 
 def build_panel(watchlist: DataFrame, bars: DataFrame, actions: DataFrame,
@@ -123,6 +127,17 @@ def build_panel(watchlist: DataFrame, bars: DataFrame, actions: DataFrame,
     return fill_panel(aligned_panel(watchlist, bars, actions, start))
 
 
+def split_adjusted_panel(watchlist: DataFrame, bars: DataFrame, actions: DataFrame,
+                         start: str | None = DEFAULT_START) -> DataFrame:
+    """The panel with prices adjusted for splits as well as dividends, and ``split_factor``.
+
+    Own prices are adjusted before filling, so that a gap carries a price on the basis of its
+    own day. A split may fall on a day without a bar. Dividends, splits and volume stay as they are.
+    """
+    rows = adjust_for_splits(aligned_panel(watchlist, bars, actions, start))
+    return fill_panel(rows, "split_factor")
+
+
 def build_history(watchlist: DataFrame, bars: DataFrame, actions: DataFrame,
                   window: int = 250) -> DataFrame:
     """Long daily history: adjusted closes and the realised forward maximum.

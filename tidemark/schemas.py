@@ -2,7 +2,6 @@
 
 from pyspark.sql.types import (
     ArrayType,
-
     DateType,
     DoubleType,
     IntegerType,
@@ -52,6 +51,17 @@ CORP_ACTIONS = _schema(
     ("splits", DoubleType()),
 )
 
+FORECAST_LOG = _schema(
+    ("ticker", StringType()),
+    ("type", StringType()),
+    ("mae", DoubleType()),
+    ("predict", DoubleType()),
+    ("close_last", DoubleType()),
+    ("predict_date", DateType()),
+    ("predict_pct", DoubleType()),
+    ("logged_at", TimestampType()),
+)
+
 SERIES_OBS = _schema(
     ("series", StringType()),
     ("ticker", StringType()),
@@ -130,7 +140,7 @@ HISTORY_COLUMNS = [
 FORECAST_RESULT_COLUMNS = ["mae", "predict", "close_last", "predict_date", "predict_pct"]
 
 __all__ = [
-    "WATCHLIST", "BARS", "CORP_ACTIONS", "SERIES_OBS", "UPLOAD_LINES",
+    "WATCHLIST", "BARS", "CORP_ACTIONS", "FORECAST_LOG", "SERIES_OBS", "UPLOAD_LINES",
     "LOAD_REQUESTS", "PREDICTIONS", "PRICES", "WAREHOUSE_TABLES",
     "UPLOAD_RECORDS", "PRICE_FIELDS", "PANEL_COLUMNS", "HISTORY_COLUMNS",
     "FORECAST_RESULT_COLUMNS",

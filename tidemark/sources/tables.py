@@ -65,6 +65,9 @@ class Feeds:
     def series_obs(self) -> DataFrame:
         return read_table(self.spark, self.path("series_obs"), schemas.SERIES_OBS)
 
+    def forecast_log(self) -> DataFrame:
+        return read_table(self.spark, self.path("forecast_log"), schemas.FORECAST_LOG)
+
     def upload_lines(self) -> DataFrame:
         return read_table(self.spark, self.path("upload_lines"), schemas.UPLOAD_LINES)
 
