@@ -17,7 +17,7 @@ from tidemark.operators import align, fundamentals, modelling, outcomes, prices,
 from tidemark.operators import features as features_op
 from tidemark.plans import forecast as forecast_plan
 from tidemark.plans import history as history_plan
-from tidemark.plans import loading, upsert
+from tidemark.plans import backtest, loading, upsert
 from tidemark.plans import panel as panel_plan
 from tidemark.session import new_work_dir, publish, table_target
 from tidemark.sources import csv_files, uploads
@@ -380,6 +380,15 @@ def forecast_skill(spark: SparkSession, data_dir: str) -> DataFrame:
     return outcomes.skill(forecast_outcomes(spark, data_dir))
 
 
+BACKTEST_DATES = ["2022-12-31", "2023-12-31", "2024-12-31"]
+
+
+def forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The forecast as of past year ends, each prediction beside the return that followed."""
+    f = _feeds(spark, data_dir)
+    return backtest.backtest(f.watchlist(), f.bars(), f.corp_actions(), BACKTEST_DATES)
+
+
 def fill_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each ticker's panel is its own data and how much is carried forward."""
     f = _feeds(spark, data_dir)

@@ -79,26 +79,33 @@ def panel_inputs(watchlist: DataFrame, bars: DataFrame, actions: DataFrame,
     return PanelInputs(tickers, clean, actions_by_day(raw_actions), own_keys)
 
 
-def aligned_panel(watchlist: DataFrame, bars: DataFrame, actions: DataFrame,
+def calendar_rows(watchlist: DataFrame, bars: DataFrame, actions: DataFrame,
                   start: str | None = DEFAULT_START) -> DataFrame:
-    """Own rows of every ticker on the union calendar, with ``own`` flags, before filling.
+    """Own rows of every ticker on the union calendar, with ``own`` flags, before any adjustment.
 
     Plan: the calendar grid, the clean bars and the daily actions are all
     partitioned by ticker; they are merged per ``(ticker, date)`` with a
-    union and an aggregate inside that partitioning (:func:`merge_daily`),
-    and the backward dividend factor runs over the merged rows, where rows
-    without a close have a multiplier of 1 and change nothing.
+    union and an aggregate inside that partitioning (:func:`merge_daily`).
     """
     inputs = panel_inputs(watchlist, bars, actions, start)
     calendar = union_calendar(inputs.own_keys)
     grid = calendar_grid(inputs.own_keys, calendar)
     rows = merge_daily(inputs.clean, inputs.actions, keep="all", grid=grid)
     own = F.col("has_bar") | F.col("has_action")
-    rows = rows.withColumn("own", own).withColumns({
+    return rows.withColumn("own", own).withColumns({
         "dividends": F.when(F.col("own"), F.coalesce("dividends", F.lit(0.0))),
         "splits": F.when(F.col("own"), F.coalesce("splits", F.lit(0.0))),
     })
-    rows = with_dividend_factor(rows)
+
+
+def aligned_panel(watchlist: DataFrame, bars: DataFrame, actions: DataFrame,
+                  start: str | None = DEFAULT_START) -> DataFrame:
+    """The calendar rows with dividend-adjusted closes, before filling.
+
+    The backward dividend factor runs over the merged rows, where rows
+    without a close have a multiplier of 1 and change nothing.
+    """
+    rows = with_dividend_factor(calendar_rows(watchlist, bars, actions, start))
     return rows.select("ticker", "date", "own", *VALUE_COLUMNS)
 
 
