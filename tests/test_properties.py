@@ -61,6 +61,13 @@ def test_forecast_keeps_every_watchlist_row(spark, sf0001):
     assert (excluded["type"] != "stock").all() and (excluded["ticker"] != "SPY").all()
 
 
+def test_forecast_from_the_wide_file_is_the_same(spark, sf001):
+    order = ["ticker", "type", "name", "added_on"]
+    direct, through_file = (f(spark, sf001).toPandas() for f in (jobs.forecast, jobs.forecast_from_wide_panel))
+    assert (direct["status"] == "ok").any()
+    assert_frames_match(through_file, direct, order)
+
+
 def test_training_rows_precede_test_rows(spark, sf001):
     folds = jobs.walk_forward_folds(spark, sf001).toPandas()
     assert len(folds)

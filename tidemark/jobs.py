@@ -13,14 +13,14 @@ from pyspark.sql import functions as F
 
 from tidemark.functions import date_serial as date_serial_expr
 from tidemark.functions import next_period_keys, period_of
-from tidemark.operators import align, fundamentals, modelling, outcomes, prices, quality, reshape, universe, windows
+from tidemark.operators import align, fundamentals, modelling, outcomes, prices, quality, universe, windows
 from tidemark.operators import features as features_op
 from tidemark.plans import forecast as forecast_plan
 from tidemark.plans import history as history_plan
 from tidemark.plans import backtest, loading, upsert
 from tidemark.plans import panel as panel_plan
 from tidemark.session import new_work_dir, publish, table_target
-from tidemark.sources import csv_files, uploads
+from tidemark.sources import uploads, wide_csv
 from tidemark.sources.tables import Feeds
 from tidemark.sources.warehouse import Warehouse
 
@@ -349,8 +349,8 @@ def update_watchlist(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish(out, table_target(spark, "watchlist"))
 
 
-def _publish_forecast(spark, fc) -> DataFrame:
-    return publish(fc.output(), table_target(spark, "forecast"))
+def _publish_forecast(spark, fc, table: str = "forecast") -> DataFrame:
+    return publish(fc.output(), table_target(spark, table))
 
 
 def forecast(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -360,12 +360,12 @@ def forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """The forecast restricted to stocks plus the benchmark; others stay as excluded."""
-    return _publish_forecast(spark, _forecast(spark, data_dir, ticker_type="stock"))
+    return _publish_forecast(spark, _forecast(spark, data_dir, ticker_type="stock"), "forecast-by-type")
 
 
 def forecast_point_label(spark: SparkSession, data_dir: str) -> DataFrame:
     """The forecast trained on the point return 250 rows ahead."""
-    return _publish_forecast(spark, _forecast(spark, data_dir, label_kind="point"))
+    return _publish_forecast(spark, _forecast(spark, data_dir, label_kind="point"), "forecast-point-label")
 
 
 def forecast_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -470,26 +470,32 @@ def return_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- reshape
 
-def _wide_panel(spark, data_dir) -> DataFrame:
-    """The panel, checkpointed, in wide form with its tickers in sorted order.
-
-    The ticker list (one name per column group) is the only thing the wide
-    layout needs on the driver.
-    """
-    panel = _panel_job(spark, data_dir).checkpoint()
-    tickers = sorted(r["ticker"] for r in panel.select("ticker").distinct().collect())
-    return reshape.panel_to_wide(panel, tickers)
+def _export_panel(spark: SparkSession, data_dir: str, target: str) -> DataFrame:
+    return wide_csv.export_wide(_panel_job(spark, data_dir).checkpoint(), target)
 
 
 def panel_to_wide(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The aligned panel in wide form, exported as a headered CSV dataset."""
-    wide = _wide_panel(spark, data_dir)
-    return csv_files.csv_export(wide, f"{new_work_dir(spark, 'panel-wide')}/panel.csv")
+    """The aligned panel exported as a wide CSV; returns the line of each date."""
+    lines = _export_panel(spark, data_dir, table_target(spark, "panel-wide"))
+    dated = lines.where(~F.col("line").startswith("date,"))
+    return dated.select(F.substring_index("line", ",", 1).cast("date").alias("date"), "line")
 
 
 def panel_to_long(spark: SparkSession, data_dir: str) -> DataFrame:
     """The wide panel turned back into long rows for all tickers at once."""
-    return reshape.panel_to_long(_wide_panel(spark, data_dir))
+    path = f"{new_work_dir(spark, 'panel-wide')}/panel.csv"
+    _export_panel(spark, data_dir, path)
+    return wide_csv.read_wide(spark, path)
+
+
+def forecast_from_wide_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The forecast of a job that gets the panel as a wide CSV file and reads no feed itself."""
+    path = table_target(spark, "panel-wide")
+    _export_panel(spark, data_dir, path)
+    panel = wide_csv.read_wide(spark, path).checkpoint()
+    config = forecast_plan.ForecastConfig()
+    run = forecast_plan.Forecast(_feeds(spark, data_dir).watchlist(), None, None, config, panel=panel)
+    return _publish_forecast(spark, run, "forecast-from-wide-panel")
 
 
 MARKET_SERIES = {"jobless_claims": "week", "policy_rate": "month", "gdp_growth": "quarter"}

@@ -1,87 +1,10 @@
-"""Wide import/export of the panel: one row per date, eight columns per ticker.
-
-The panel stays long inside every job. The wide layout exists only at the
-boundary, for spreadsheet users, and its width grows with the watchlist.
-"""
+"""Per-ticker tables in a vendor's column names: canonical names, ticker tags, stacking."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.functions import date_serial
-
-# Wide column prefixes and the long column each one holds, in export order.
-WIDE_FIELDS = [
-    ("Dividends", "dividends"),
-    ("Stock Splits", "splits"),
-    ("Open", "open"),
-    ("High", "high"),
-    ("Low", "low"),
-    ("Close", "close"),
-    ("Adj Close", "adj_close"),
-    ("Volume", "volume"),
-]
-
-
-def wide_name(field: str, ticker: str) -> str:
-    return f"{field}_{ticker}"
-
-
-def panel_to_wide(panel: DataFrame, tickers: list[str]) -> DataFrame:
-    """One row per date: ``date``, ``<Field>_<ticker>`` for every ticker, ``date_num``.
-
-    ``tickers`` fixes the column order (the pivot values). Pivot output
-    columns come per value and then per aggregate; they are renamed by
-    position, because tickers differing only in case would make name-based
-    references ambiguous.
-    """
-    aggs = [F.first(col, ignorenulls=True).alias(col) for _, col in WIDE_FIELDS]
-    wide = panel.groupBy("date").pivot("ticker", tickers).agg(*aggs)
-    names = ["date"] + [wide_name(field, t) for t in tickers for field, _ in WIDE_FIELDS]
-    if len(wide.columns) != len(names):
-        raise ValueError("unexpected pivot layout")
-    wide = wide.toDF(*names)
-    return wide.withColumn("date_num", date_serial("date"))
-
-
-def wide_tickers(columns: list[str]) -> list[str]:
-    """Tickers of a wide panel, in column order, read from the ``Dividends_`` columns."""
-    prefix = WIDE_FIELDS[0][0] + "_"
-    return [c[len(prefix):] for c in columns if c.startswith(prefix)]
-
-
-def panel_to_long(wide: DataFrame) -> DataFrame:
-    """Unpivot a wide panel into long rows for all tickers at once.
-
-    One row per date and ticker whose eight fields are not all NULL. Columns
-    are addressed by position, never by name.
-    """
-    names = wide.columns
-    position = {}
-    for i, c in enumerate(names):
-        position.setdefault(c, i)
-    safe = wide.toDF(*[f"c{i}" for i in range(len(names))])
-    tickers = wide_tickers(names)
-    structs = [
-        F.struct(
-            F.lit(t).alias("ticker"),
-            *[F.col(f"c{position[wide_name(field, t)]}").alias(col) for field, col in WIDE_FIELDS],
-        )
-        for t in tickers
-    ]
-    long = safe.select(
-        F.col(f"c{position['date']}").alias("date"),
-        F.col(f"c{position['date_num']}").alias("date_num"),
-        F.inline(F.array(*structs)),
-    )
-    any_value = F.lit(False)
-    for _, col in WIDE_FIELDS:
-        any_value = any_value | F.col(col).isNotNull()
-    return long.where(any_value).select(
-        "ticker", "date", *[c for _, c in WIDE_FIELDS], F.col("date_num").cast("int"))
-
-
 # Vendor column names of a daily bar feed and their canonical names; any
 # other column is lower-cased.
 CANONICAL_NAMES = {"Date": "date", "Stock Splits": "splits", "Adj Close": "adj_close"}

@@ -48,10 +48,11 @@ class Forecast:
     tuning, refit, last close), so with ``materialize`` they are written once
     with ``checkpoint()`` to the session's checkpoint folder: each is computed
     a single time, and a lost executor recovers from the shared copy instead
-    of recomputing the lineage from the raw feed.
+    of recomputing the lineage from the raw feed. Bars and actions are only read if no
+    ``panel`` is given.
     """
 
-    def __init__(self, watchlist: DataFrame, bars: DataFrame, actions: DataFrame,
+    def __init__(self, watchlist: DataFrame, bars: DataFrame | None, actions: DataFrame | None,
                  config: ForecastConfig | None = None, panel: DataFrame | None = None,
                  materialize: bool = True):
         self.config = config or ForecastConfig()

@@ -69,7 +69,7 @@ def current_version(spark: SparkSession, target: str) -> str | None:
     return f"{target}/{VERSION}{max(complete):08d}" if complete else None
 
 
-def publish(df: DataFrame, target: str, fmt: str = "parquet", **options) -> DataFrame:
+def publish(df: DataFrame, target: str, fmt: str = "parquet", partition_by: list[str] | None = None, **options) -> DataFrame:
     """Writes ``df`` as the next version of the dataset at ``target`` and returns it.
 
     A version counts once its write has committed, which Spark marks by the
@@ -79,7 +79,7 @@ def publish(df: DataFrame, target: str, fmt: str = "parquet", **options) -> Data
     """
     spark, target = df.sparkSession, target.rstrip("/")
     path = f"{target}/{VERSION}{max(_versions(spark, target), default=0) + 1:08d}"
-    df.write.format(fmt).options(**options).save(path)
+    df.write.format(fmt).options(**options).partitionBy(*partition_by or []).save(path)
     return spark.read.format(fmt).options(**options).schema(df.schema).load(path)
 
 
