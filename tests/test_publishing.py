@@ -5,12 +5,15 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from tests.helpers import bars_df
 from tidemark import jobs, schemas
 from tidemark.operators.align import gaps
 from tidemark.operators.quality import bars_validation
 from tidemark.plans.loading import LoadReplay
+from tidemark.plans.upsert import clean_bar_table, read_clean_bars, upsert_clean_bars
 from tidemark.session import current_version, new_work_dir, publish
 from tidemark.sources.csv_files import csv_export, csv_scan
+from tidemark.sources.parts import PartedTable
 from tidemark.sources.uploads import split_fields
 from tidemark.sources.warehouse import Warehouse
 
@@ -78,3 +81,31 @@ def test_gaps_agree_with_fill_coverage(spark, sf0001):
     days = {r["ticker"]: r["n"] for r in jobs.panel_gaps(spark, sf0001).groupBy("ticker").agg(F.sum("days").alias("n")).collect()}
     filled = {r["ticker"]: r["filled_rows"] for r in jobs.fill_coverage(spark, sf0001).where("filled_rows > 0").collect()}
     assert days == filled
+
+
+def test_failed_update_leaves_the_parts_as_they_were(spark, tmp_path):
+    """The rows of the failing update are made up: the second cannot be computed."""
+    table = PartedTable(spark, f"{tmp_path}/table", "year", "id bigint")
+    assert table.read().count() == 0
+    table.replace(spark.createDataFrame([(1, 2020), (2, 2021), (3, 2021)], "id long, year int"))
+    broken = spark.createDataFrame([(9, 2020, "4"), (9, 2021, "four")], "id long, year int, text string")
+    with pytest.raises(Exception, match="CAST_INVALID_INPUT"):
+        table.replace(broken.select((F.col("id") + F.col("text").cast("int")).alias("id"), "year"))
+    assert sorted(r.id for r in table.read().collect()) == [1, 2, 3]
+    table.replace(spark.createDataFrame([(4, 2021), (5, 2022)], "id long, year int"))
+    assert sorted(r.id for r in table.read().collect()) == [1, 4, 5]
+    assert [r.id for r in table.read({2021}).collect()] == [4]
+
+
+def test_failed_upsert_leaves_the_clean_bars(spark, tmp_path):
+    table = f"{tmp_path}/bars"
+    upsert_clean_bars(spark, bars_df(spark, [("A", "2024-01-02", 1), ("A", "2025-01-02", 2)]), table)
+    late = bars_df(spark, [("A", "2025-01-02", 3, 1, dt.datetime(2026, 7, 1)), ("A", "2025-01-03", 4)])
+    with pytest.raises(Exception, match="made to fail"):
+        upsert_clean_bars(spark, late.withColumn("close", F.when(F.col("close") == 4, F.raise_error(F.lit("made to fail"))).otherwise(F.col("close"))), table)
+    assert sorted(r.close for r in read_clean_bars(spark, table).collect()) == [1, 2]
+    before = clean_bar_table(spark, table).folders()
+    upsert_clean_bars(spark, late, table)
+    assert sorted(r.close for r in read_clean_bars(spark, table).collect()) == [1, 3, 4]
+    after = clean_bar_table(spark, table).folders()
+    assert [part for part in after if after[part] != before[part]] == [2025]

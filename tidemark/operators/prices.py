@@ -83,23 +83,17 @@ def clean_bars(bars: DataFrame) -> DataFrame:
     return by_ticker(out)
 
 
-def merge_clean_rows(rows: DataFrame, keys=("ticker", "date")) -> DataFrame:
-    """Merges clean-bar rows (each with a ``fetch_times`` array) per key.
-
-    ``keys`` may add columns that ``(ticker, date)`` determine (such as the
-    year), so that a range partitioning on them satisfies the grouping.
-    """
+def merge_clean_rows(rows: DataFrame) -> DataFrame:
+    """Merges clean-bar rows (each with a ``fetch_times`` array) per ticker and date."""
     payload = F.struct(*[c for c in BAR_COLUMNS if c not in ("ticker", "date")])
-    merged = rows.groupBy(*keys).agg(
+    merged = rows.groupBy("ticker", "date").agg(
         F.max_by(payload, F.struct("fetched_at", "ts")).alias("bar"),
-        F.array_distinct(F.flatten(F.collect_list("fetch_times"))).alias("fetch_times"),
+        F.array_distinct(F.flatten(F.collect_set("fetch_times"))).alias("fetch_times"),
     )
-    extra = [k for k in keys if k not in ("ticker", "date")]
     return merged.select(
         "ticker", "date", "bar.*",
         F.size("fetch_times").cast("int").alias("versions"),
         F.array_sort("fetch_times").alias("fetch_times"),
-        *extra,
     )
 
 

@@ -1,65 +1,49 @@
 """The clean bar table: an upsert of feed rows keyed by (ticker, date).
 
-The table is partitioned by year of the trading date. An upsert merges the
-new rows with the existing rows of only the years they touch, writes the
-merged years to a staging folder, and then replaces just those partitions,
-so a daily batch rewrites one year, not the whole history. Each key keeps
+The table is divided by year of the trading date. An upsert merges the new rows with the
+stored rows of only the years they touch, so a daily batch rewrites one year, not the whole
+history, and takes effect in one step (:mod:`tidemark.sources.parts`). Each key keeps
 the set of fetch times it has seen, which makes re-merging rows already
 merged a no-op.
 
-Plan: new feed rows are first merged per key by a hash aggregation whose
+Plan: feed rows are merged per key by a hash aggregation whose
 map-side step collapses copies and older fetches, so a hot key or group of
-copies never lands whole on one task. The merged rows (at most one new and
-one stored row per key) are then range-partitioned on ``(year, ticker)``
-and merged by ``(year, ticker, date)`` (the date fixes the year), so that
-shuffle serves both the final merge and the layout: each task writes one
-or two year folders, with tickers in order inside them for tight Parquet
-statistics.
+copies never lands whole on one task. The merged rows are range-partitioned on
+``(year, ticker)``: each task writes one or two years, with tickers in order inside them for
+tight Parquet statistics.
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.operators.prices import BAR_COLUMNS, clean_rows, merge_clean_rows
-from tidemark.session import path_exists, remove_own_staging
+from tidemark.operators.prices import BAR_COLUMNS, clean_rows, merge_clean_rows, with_trading_date
+from tidemark.sources.parts import PartedTable
 
-KEYS = ("year", "ticker", "date")
+CLEAN_BARS = (
+    "ticker string, date date, ts timestamp, tz string, venue string, open double, high double, low double, close double, "
+    "adj_close double, volume bigint, fetched_at timestamp, versions int, fetch_times array<timestamp>"
+)
 
 
-def read_clean_bars(spark: SparkSession, table: str, with_fetch_times: bool = False) -> DataFrame:
-    df = spark.read.parquet(table)
-    cols = BAR_COLUMNS + ["versions"] + (["fetch_times"] if with_fetch_times else [])
-    return df.select(*cols)
+def clean_bar_table(spark: SparkSession, table: str) -> PartedTable:
+    return PartedTable(spark, table, "year", CLEAN_BARS)
 
 
-def _merge(rows: DataFrame) -> DataFrame:
-    n = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    laid_out = rows.repartitionByRange(n, "year", "ticker")
-    return merge_clean_rows(laid_out, KEYS).sortWithinPartitions("year", "ticker", "date")
+def read_clean_bars(spark: SparkSession, table: str, with_fetch_times: bool = False) -> DataFrame:
+    cols = BAR_COLUMNS + ["versions"] + (["fetch_times"] if with_fetch_times else [])
+    return clean_bar_table(spark, table).read().select(*cols)
 
 
 def upsert_clean_bars(spark: SparkSession, raw: DataFrame, table: str) -> None:
     """Merges raw feed rows into the clean bar table at ``table``."""
+    stored = clean_bar_table(spark, table)
     rows = clean_rows(raw).withColumn("fetch_times", F.array("fetched_at"))
-    new = merge_clean_rows(rows).withColumn("year", F.year("date")).drop("versions")
-    if not path_exists(spark, table):
-        _merge(new).write.partitionBy("year").parquet(table)
-        return
-    staging = f"{table.rstrip('/')}._staging-{uuid.uuid4().hex[:12]}"
-    new.write.parquet(staging + "-new")
-    new = spark.read.parquet(staging + "-new")
-    touched = new.select("year").distinct()
-    old = spark.read.parquet(table).join(touched, "year", "left_semi")
-    rows = old.select(*BAR_COLUMNS, "fetch_times", "year").unionByName(new.select(
-        *BAR_COLUMNS, "fetch_times", "year"))
-    _merge(rows).write.partitionBy("year").parquet(staging)
-    (
-        spark.read.parquet(staging).write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic").partitionBy("year").parquet(table)
-    )
-    remove_own_staging(spark, staging)
-    remove_own_staging(spark, staging + "-new")
+    if stored.folders():
+        dates = with_trading_date(raw.select("ts", "tz").distinct())
+        touched = {r["year"] for r in dates.select(F.year("date").alias("year")).distinct().collect()}  # a row per year
+        rows = rows.unionByName(stored.read(touched).drop("versions"))
+    merged = merge_clean_rows(rows).withColumn("year", F.year("date"))
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    stored.replace(merged.repartitionByRange(parts, "year", "ticker").sortWithinPartitions("year", "ticker", "date"))

@@ -37,28 +37,19 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(conf), p
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, p = _fs(spark, path)
-    return bool(fs.exists(p))
-
-
-def remove_own_staging(spark: SparkSession, path: str) -> None:
-    """Deletes a staging folder that this run created itself."""
-    fs, p = _fs(spark, path)
-    if fs.exists(p):
-        fs.delete(p, True)
+def list_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files and folders in a folder; none if it does not exist."""
+    fs, folder = _fs(spark, path)
+    return [x.getPath().getName() for x in fs.listStatus(folder)] if fs.exists(folder) else []
 
 
 def _versions(spark: SparkSession, target: str) -> dict[int, bool]:
     """Number of each version of a published dataset, and whether it was written completely."""
-    fs, folder = _fs(spark, target)
-    if not fs.exists(folder):
-        return {}
+    fs, _ = _fs(spark, target)
     jvm_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
-    names = [x.getPath().getName() for x in fs.listStatus(folder)]
     return {
         int(x.removeprefix(VERSION)): bool(fs.exists(jvm_path(f"{target}/{x}/_SUCCESS")))
-        for x in names if x.startswith(VERSION)
+        for x in list_names(spark, target) if x.startswith(VERSION)
     }
 
 

@@ -19,8 +19,6 @@ are exactly once.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -29,7 +27,8 @@ from tidemark import schemas
 from tidemark.plans.loading import LoadReplay
 from tidemark.plans.panel import build_history, build_panel
 from tidemark.plans.upsert import read_clean_bars, upsert_clean_bars
-from tidemark.session import current_version, path_exists, publish, remove_own_staging
+from tidemark.session import current_version, publish
+from tidemark.sources.parts import PartedTable
 from tidemark.sources.warehouse import Warehouse
 
 HISTORY_BUCKETS = 16
@@ -68,6 +67,11 @@ def _bucket(col: str = "ticker"):
     return F.pmod(F.xxhash64(col), F.lit(HISTORY_BUCKETS)).cast("int")
 
 
+def _history_table(spark: SparkSession, root: str) -> PartedTable:
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schemas.PRICES.fields)
+    return PartedTable(spark, f"{root.rstrip('/')}/history", "bucket", columns)
+
+
 def start_history_refresh(bars_stream: DataFrame, watchlist: DataFrame, actions: DataFrame,
                           root: str, checkpoint: str, window: int = 250,
                           available_now: bool = True) -> StreamingQuery:
@@ -79,13 +83,13 @@ def start_history_refresh(bars_stream: DataFrame, watchlist: DataFrame, actions:
     watchlist tickers with actions but no bars are present from the start.
     """
     table = clean_table(root)
-    history = f"{root.rstrip('/')}/history"
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         upsert_clean_bars(spark, batch, table)
         clean, wl, acts = read_clean_bars(spark, table), watchlist, actions
-        if path_exists(spark, history):
+        history = _history_table(spark, root)
+        if history.folders():
             # Rebuild only the touched buckets; every input is cut to them, so
             # no ticker of an untouched bucket can appear in the rebuilt rows.
             touched = F.broadcast(batch.select(_bucket().alias("bucket")).distinct())
@@ -94,13 +98,7 @@ def start_history_refresh(bars_stream: DataFrame, watchlist: DataFrame, actions:
                 for df in (clean, wl, acts)
             )
         rebuilt = build_history(wl, _as_feed(clean), acts, window).withColumn("bucket", _bucket())
-        staging = f"{history}._staging-{batch_id}-{uuid.uuid4().hex[:12]}"
-        rebuilt.write.mode("overwrite").partitionBy("bucket").parquet(staging)
-        (
-            spark.read.parquet(staging).write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(history)
-        )
-        remove_own_staging(spark, staging)
+        history.replace(rebuilt.repartition(HISTORY_BUCKETS, "bucket"))
 
     return _start(bars_stream, apply_batch, checkpoint, available_now)
 
@@ -111,7 +109,7 @@ def _as_feed(clean: DataFrame) -> DataFrame:
 
 
 def read_history(spark: SparkSession, root: str) -> DataFrame:
-    return spark.read.parquet(f"{root.rstrip('/')}/history").select(*schemas.HISTORY_COLUMNS)
+    return _history_table(spark, root).read().select(*schemas.HISTORY_COLUMNS)
 
 
 def start_panel_refresh(bars_stream: DataFrame, watchlist: DataFrame, actions: DataFrame,
