@@ -1,9 +1,12 @@
 """Properties of the boosting kernel."""
 
+import datetime as dt
+
 import numpy as np
 
 from tidemark.operators.boosting import boost, column_sample, row_sample
-from tidemark.operators.modelling import parameter_grid
+from tidemark.operators.features import FEATURES
+from tidemark.operators.modelling import DEFAULT_GRID, fit_boosted_trees, parameter_grid
 
 PARAMS = dict(n_estimators=100, max_depth=1, learning_rate=0.1, min_child_weight=1,
               subsample=0.5, colsample_bytree=1.0, gamma=0.0, reg_alpha=0.0)
@@ -67,3 +70,44 @@ def test_grid_as_dataframe(spark):
     rows = grid_frame(spark).orderBy("candidate_id").collect()
     assert [r["candidate_id"] for r in rows] == list(range(6))
     assert [(r["gamma"], r["n_estimators"]) for r in rows][:2] == [(0.0, 25.0), (0.0, 50.0)]
+
+
+def test_no_least_child_weight():
+    """A child still needs a row, so 0 means the same as 1."""
+    X, y = _planted(200)
+    none, one = (boost(X, y, {**PARAMS, "min_child_weight": w}, [X], [10])[10][0] for w in (0, 1))
+    np.testing.assert_array_equal(none, one)
+
+
+def _applied(model, row):
+    """Start value and leaf values of a stored model for one row of features."""
+    nodes = {(n["tree"], n["node"]): n for n in model["nodes"]}
+    total = model["base_score"]
+    for tree in range(model["n_trees"]):
+        node = nodes[tree, 0]
+        while node["feature"] >= 0:
+            node = nodes[tree, node["left"] if row[node["feature"]] < node["threshold"] else node["right"]]
+        total += node["value"]
+    return total
+
+
+def test_stored_trees_give_the_predictions_of_the_fit(spark):
+    """Two made-up tickers, the second with an extra row that is not trained on."""
+    rows, expected = [], {}
+    grid = {**DEFAULT_GRID, "n_estimators": [5, 20], "max_depth": [2], "gamma": [0]}
+    for ticker, seed in (("A", 1), ("B", 2)):
+        X, y = _planted(120, seed)
+        for i, (x, label) in enumerate(zip(X.tolist(), y.tolist())):
+            rows.append((ticker, dt.date(2020, 1, 1) + dt.timedelta(days=i), "train", *x, label))
+        for c in parameter_grid(grid):
+            expected[ticker, c["candidate_id"]] = X, boost(X, y, c, [X], [c["n_estimators"]])[c["n_estimators"]][0]
+    rows.append(("B", dt.date(2021, 1, 1), "score", *[0.0] * 8, None))
+    rows.reverse()
+    schema = "ticker string, date date, role string, " + ", ".join(f"{f} double" for f in FEATURES) + ", scaled double"
+    training = spark.createDataFrame(rows, schema)
+    models = fit_boosted_trees(training, training.select("ticker").distinct(), grid).collect()
+    assert {(m.ticker, m.candidate_id) for m in models} == expected.keys()
+    for m in models:
+        X, pred = expected[m.ticker, m.candidate_id]
+        assert m.train_rows == 120
+        np.testing.assert_allclose([_applied(m, x) for x in X], pred, rtol=1e-9)

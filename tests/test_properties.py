@@ -111,3 +111,10 @@ def test_plans_have_no_unpartitioned_window_or_python(spark, sf0001, name):
         if line.strip().startswith(("+- Window [", "Window [", ":- Window [")) or " Window [" in line:
             keys = re.search(r"\) AS [^\[\]]+\], \[([^\[\]]*)\]", line)
             assert keys and keys.group(1).strip(), f"window without partition key: {line.strip()[:120]}"
+
+
+@pytest.mark.parametrize("name", ["consolidate_weekly", "consolidate_monthly", "consolidate_quarterly"])
+def test_periodic_joins_clean_the_feed_once(spark, sf0001, name):
+    """Prices are read by one scan only; the others take tickers and dates."""
+    plan = jobs.__dict__[name](spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("max_by(") == 1

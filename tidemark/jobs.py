@@ -101,7 +101,8 @@ def _consolidate_series(spark, data_dir, series: str, unit: str) -> DataFrame:
     f = _feeds(spark, data_dir)
     obs = f.series_obs().where((F.col("series") == series) & F.col("ticker").isNull())
     bars = _clean(f).select("ticker", "date", "close")
-    return align.consolidate_periodic(bars, obs.select("obs_date", "value"), unit)
+    keys = prices.with_trading_date(f.bars().select("ticker", "ts", "tz")).select("ticker", "date")
+    return align.consolidate_periodic(bars, obs.select("obs_date", "value"), unit, keys=keys)
 
 
 def consolidate_weekly(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -32,7 +32,7 @@ def observation_keys(obs: DataFrame, unit: str, date: str = "obs_date") -> DataF
 
 
 def consolidate_periodic(
-    bars: DataFrame, obs: DataFrame, unit: str, value_cols=("value",),
+    bars: DataFrame, obs: DataFrame, unit: str, value_cols=("value",), keys: DataFrame | None = None,
 ) -> DataFrame:
     """Attach each observation to every bar of the next period, per ticker.
 
@@ -47,7 +47,8 @@ def consolidate_periodic(
     observations. The unmatched observations of a ticker are found without a
     cross product: each ticker's possible keys are generated from the
     observations' year span (a scalar subquery), equi-joined to the observations on the key, and
-    anti-joined with the keys the ticker has bars in. Observations are
+    anti-joined with the keys the ticker has bars in. ``keys`` are the ``(ticker, date)`` of the bars, in any number,
+    where they come cheaper than from ``bars`` itself, which is then read once. Observations are
     broadcast where adaptive execution measures them small, as it does for
     market-wide series; larger ones join by a shuffle.
     """
@@ -61,12 +62,15 @@ def consolidate_periodic(
     lo = keyed_obs.select(F.min("year")).scalar()
     hi = keyed_obs.select(F.max("year")).scalar()
     n_periods = {"week": 53, "month": 12, "quarter": 4}[unit]
+    own = bars if keys is None else keys
+    ticker_keys = own.select(
+        "ticker", period_of("date", unit).cast("int").alias("period"), F.year("date").cast("int").alias("year"),
+    ).distinct()
     key_space = (
-        bars.select("ticker").distinct()
+        ticker_keys.select("ticker").distinct()
         .select("ticker", F.explode(F.sequence(lo, hi)).alias("year"))
         .select("ticker", "year", F.explode(F.sequence(F.lit(1), F.lit(n_periods))).alias("period"))
     )
-    ticker_keys = keyed_bars.select("ticker", "period", "year").distinct()
     unmatched = (
         key_space.join(ticker_keys, ["ticker", "period", "year"], "left_anti")
         .join(keyed_obs, ["period", "year"], "inner")

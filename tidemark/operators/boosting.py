@@ -116,7 +116,7 @@ def _best_split(XS, IDX, g, members, cols, G, H, params):
     """
     alpha, mcw = params["reg_alpha"], params["min_child_weight"]
     m = int(members.sum())
-    lo, hi = max(int(np.ceil(mcw)) - 1, 0), m - 1 - int(np.ceil(mcw))
+    lo, hi = max(int(np.ceil(mcw)) - 1, 0), m - 1 - max(int(np.ceil(mcw)), 1)
     if m < 2 or len(cols) == 0 or hi < lo:
         return (-np.inf, -1, np.nan)
     if len(cols) < XS.shape[0]:
