@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -19,42 +20,90 @@ from pyspark.sql import functions as F
 from tidemark.llm import pieces
 from tidemark.llm.staging import staged
 
-#: Steps of the search for one filling, and fillings tried after the first whole solution.
-FILLING_STEPS = 1000
-TRIED_FILLINGS = 1000
+#: Fillings looked at before the search settles for the best plan so far; see ``plan``.
+STEPS = 20_000
 
 Filling = tuple[int, tuple[int, ...]]
 
 
-def _fillings(counts: np.ndarray, room: int, slack: int) -> list[tuple[int, ...]]:
-    """Ways to fill ``room`` that waste at most ``slack``, least waste first.
+@dataclass(frozen=True)
+class Plan:
+    """``fillings`` are (times used, lengths); no plan has fewer than ``least`` sequences."""
 
-    Lengths are tried from the longest; a filling is complete when nothing more fits,
-    so none is part of another. A filling without waste dominates the rest and ends
-    the search.
-    """
-    found: list[Filling] = []
-    fits = _longest(counts)
-
-    def longest(most: int, chosen: tuple[int, ...]) -> int:
-        length = int(fits[most])
-        while length and chosen.count(length) >= counts[length]:
-            length = int(fits[length - 1])
-        return length
-
-    steps = 0
-    stack: list[tuple[int, int, tuple[int, ...]]] = [(room, room, ())]
-    while stack and steps < FILLING_STEPS:
-        left, most, chosen = stack.pop()
-        steps += 1
-        if length := longest(min(left, most), chosen):
-            stack.append((left, length - 1, chosen))
-            stack.append((left - length, length, (*chosen, length)))
-        elif left <= slack and not longest(left, chosen):
-            found.append((left, chosen))
-            if left == 0:
+    fillings: list[Filling]
+    least: int
+
+    @property
+    def sequences(self) -> int:
+        return sum(times for times, _ in self.fillings)
+
+
+def _sums(counts: np.ndarray, room: int) -> tuple[list[int], list[int]]:
+    """The lengths with pieces left, and for each the totals up to ``room`` that it and shorter ones can make, as bits."""
+    lengths = np.flatnonzero(counts[: room + 1]).tolist()
+    reach, found, mask = 1, [], (1 << (room + 1)) - 1
+    for length in lengths:
+        copies, step = min(int(counts[length]), room // length), 1
+        while copies:
+            step = min(step, copies)
+            reach |= (reach << (step * length)) & mask
+            copies -= step
+            step *= 2
+        found.append(reach)
+    return lengths, found
+
+
+def _fillings_of(total: int, counts: np.ndarray, lengths: list[int], sums: list[int]) -> Iterator[tuple[int, ...]]:
+    """All sets of pieces that make exactly ``total``, those with the longest pieces first."""
+    stack: list[tuple[int, int, int, tuple[int, ...]]] = [(total, len(lengths) - 1, 0, ())]
+    while stack:
+        left, i, used, chosen = stack.pop()
+        if not left:
+            yield chosen
+            continue
+        while i >= 0 and sums[i] >> left & 1:
+            length = lengths[i]
+            if length <= left and used < counts[length] and sums[i] >> (left - length) & 1:
+                stack.append((left, i - 1, 0, chosen))
+                stack.append((left - length, i, used + 1, (*chosen, length)))
                 break
-    return [x for _, x in sorted(found, key=lambda x: (x[0], len(x[1])))]
+            i, used = i - 1, 0
+
+
+def _dominated(filling: tuple[int, ...], waste: int, left: int) -> bool:
+    """Whether a piece of ``left``, as bits, could replace pieces of the filling that fit into its place.
+
+    Whatever is then done with the longer piece can be done with the shorter ones, so a plan with the
+    filling is never better than one with the exchange.
+    """
+    single = several = 0
+    for length in filling:
+        several |= (several | single) << length
+        single |= 1 << length
+    # Each total, and all up to ``waste`` more; a single piece only gives way to a longer one.
+    for bits, most in ((several, waste), (single << 1, waste - 1)):
+        if most < 0:
+            continue
+        reach, width = bits, 1
+        while width <= most:
+            step = min(width, most + 1 - width)
+            reach |= reach << step
+            width += step
+        if reach & left:
+            return True
+    return False
+
+
+def _fillings(counts: np.ndarray, room: int, slack: int) -> Iterator[tuple[int, ...] | None]:
+    """The undominated ways to fill ``room`` that waste at most ``slack``, least waste first; None for each other one."""
+    lengths, sums = _sums(counts, room)
+    reach = sums[-1] if sums else 1
+    for waste in range(min(slack, room) + 1):
+        if reach >> (room - waste) & 1:
+            for filling in _fillings_of(room - waste, counts, lengths, sums):
+                left = sum(1 << x for x in lengths if counts[x] > filling.count(x))
+                fits = left & ((1 << (waste + 1)) - 1)
+                yield None if fits or _dominated(filling, waste, left) else filling
 
 
 def _longest(counts: np.ndarray) -> np.ndarray:
@@ -101,47 +150,64 @@ def least_sequences(counts: np.ndarray) -> int:
     return int(large + np.maximum(0, -(-rest // capacity)).max(initial=0))
 
 
-def plan(counts: np.ndarray) -> list[Filling]:
-    """(times used, lengths) of the fillings that hold ``counts[n]`` pieces of each length n.
+def _choices(counts: np.ndarray, slack: int) -> Iterator[Filling | None]:
+    """How to go on from the pieces left: fillings around the longest, each as often as it can, then less often."""
+    capacity = len(counts) - 1
+    longest = int(np.flatnonzero(counts)[-1])
+    others = counts.copy()
+    others[longest] -= 1
+    for rarer in (False, True):
+        for filling in _fillings(others, capacity - longest, slack):
+            if filling is None:
+                yield None
+                continue
+            whole = (longest, *filling)
+            most, waste = _times(counts, whole), capacity - longest - sum(filling)
+            if waste:
+                most = min(most, max(1, slack // waste))
+            yield from ((times, whole) for times in (range(most - 1, 0, -1) if rarer else [most]))
+
 
-    Branch and bound over fillings of the longest piece left. The best-fit plan is
-    the first incumbent; a branch ends when its waste leaves no room for a plan with
-    fewer sequences. The search ends at a plan that ``least_sequences`` proves shortest, or
-    after ``TRIED_FILLINGS`` fillings with the best plan so far.
+def plan(counts: np.ndarray, steps: int | None = STEPS) -> Plan:
+    """Fillings that hold ``counts[n]`` pieces of each length n in few sequences.
+
+    Branch and bound by bin completion: the longest piece left is put into a sequence with
+    every undominated set of others in turn. The best-fit plan is the first incumbent; a branch ends when its
+    pieces need as many sequences as the incumbent has. The search ends when no shorter plan is possible. That
+    can take very long, so it also ends after ``steps`` fillings, with the best plan so far; with None it goes on until
+    the plan is proven shortest.
     """
     capacity = len(counts) - 1
     best = _best_fit(counts)
-    size = sum(x for x, _ in best)
-    least = least_sequences(counts)
-    stack: list[tuple[np.ndarray, int, list[Filling]]] = [(counts, 0, [])]
-    tried = 0
-    while stack and size > least and tried < TRIED_FILLINGS + len(counts):
-        left, used, chosen = stack.pop()
-        if not left.any():
-            if used < size:
-                best, size = chosen, used
-            continue
-        tried += 1
-        rest = int((np.arange(len(left)) * left).sum())
-        slack = (size - 1 - used) * capacity - rest
-        if slack < 0:
+    size, least = sum(x for x, _ in best), least_sequences(counts)
+    lengths = np.arange(len(counts))
+
+    def slack(left: np.ndarray, used: int) -> int:
+        return (size - 1 - used) * capacity - int((lengths * left).sum())
+
+    stack: list[tuple[np.ndarray, int, Filling | None, Iterator[Filling | None]]] = []
+    if size > least:
+        stack.append((counts, 0, None, _choices(counts, slack(counts, 0))))
+    taken = 0
+    while stack and size > least and (steps is None or taken < steps):
+        left, used, _, choices = stack[-1]
+        taken += 1
+        choice = next(choices, False)
+        if choice is False:
+            stack.pop()
+        if not choice:
             continue
-        longest = int(np.flatnonzero(left)[-1])
-        others = left.copy()
-        others[longest] -= 1
-        branches = []
-        for filling in _fillings(others, capacity - longest, slack)[:4]:
-            whole = (longest, *filling)
-            times = _times(left, whole)
-            waste = capacity - sum(whole)
-            if waste:
-                times = min(times, max(1, slack // waste))
-            after = left.copy()
-            for x in whole:
-                after[x] -= times
-            branches.append((after, used + times, [*chosen, (times, whole)]))
-        stack.extend(reversed(branches))
-    return best
+        times, filling = choice
+        after = left.copy()
+        for x in filling:
+            after[x] -= times
+        used += times
+        if not after.any():
+            if used < size:
+                best, size = [*(x[2] for x in stack[1:]), choice], used
+        elif used + least_sequences(after) < size and slack(after, used) >= 0:
+            stack.append((after, used, choice, _choices(after, slack(after, used))))
+    return Plan(best, size if not stack or size == least else least)
 
 
 def _cut(batches: Iterator[pa.RecordBatch], vocabulary: str, end_id: int, capacity: int, with_ids: bool) -> Iterator[pa.RecordBatch]:
@@ -204,7 +270,7 @@ def pack(documents: DataFrame, vocabulary: str, end_id: int, capacity: int = 204
     counts = np.zeros(capacity + 1, np.int64)
     for length, n in sizes.groupBy("length").agg(F.sum("n")).collect():  # at most ``capacity`` rows
         counts[length] = n
-    fillings = plan(counts)
+    fillings = plan(counts).fillings
     before = sizes.select("length", "salt", (F.sum("n").over(Window.partitionBy("length").orderBy("salt")) - F.col("n")).alias("before"))
     own = F.row_number().over(Window.partitionBy("length", "salt").orderBy("doc_id", "piece")) - 1
     ranked = salted.withColumn("own", own).join(before, ["length", "salt"])
