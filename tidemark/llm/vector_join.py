@@ -10,7 +10,9 @@ in blocks of bounded size, by matrix products.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +23,7 @@ from pyspark.sql import functions as F
 from tidemark.llm.components import components
 from tidemark.llm.staging import staged
 
-#: Pivots for each length of vectors.
+#: Pivots for each length of vectors, at least; in larger tables an eighth of the root of their size.
 PIVOTS = 64
 #: Vectors on either side of one task's matrix product.
 BLOCK = 4000
@@ -33,6 +35,8 @@ def _matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """Unit vectors from a column of lists of one length."""
     rows = column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
     values = np.asarray(rows.flatten(), np.float64).reshape(len(rows), -1)
+    # Squares of very small or large components would become 0 or infinite.
+    values = values / np.abs(values).max(axis=1, keepdims=True, initial=0)
     return values / np.sqrt(np.einsum("ij,ij->i", values, values))[:, None]
 
 
@@ -57,13 +61,25 @@ def _own_cells(batches: Iterator[pa.RecordBatch], pivots: dict[int, tuple[int, n
         yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(cell + first), pa.array(angles[np.arange(len(cell)), cell])], [*batch.schema.names, "cell", "angle"])
 
 
-def _guests(batches: Iterator[pa.RecordBatch], pivots: dict[int, tuple[int, np.ndarray]], radius: np.ndarray, reach: float) -> Iterator[pa.RecordBatch]:
-    """Each vector once for every cell that may hold a partner, its own included."""
+def _near_cells(batches: Iterator[pa.RecordBatch], pivots: dict[int, tuple[int, np.ndarray]], radius: np.ndarray, reach: float) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray, int]]:
+    """Rows and the cells that may hold a partner of each, its own included, with the first cell of their length."""
     for width, batch in _by_width(batches):
         first, centers = pivots[width]
         angles = _angles(_matrix(batch.column("vector")), centers)
         near = (angles <= radius[first : first + len(centers)] + reach) & (angles <= angles.min(axis=1, keepdims=True) + 2 * reach)
-        row, cell = np.nonzero(near)
+        yield batch, *np.nonzero(near), first
+
+
+def _guest_numbers(batches: Iterator[pa.RecordBatch], *search: Any) -> Iterator[pa.RecordBatch]:
+    """How many of these vectors are guests of each cell."""
+    for _, _, cell, first in _near_cells(batches, *search):
+        cells, numbers = np.unique(cell, return_counts=True)
+        yield pa.RecordBatch.from_arrays([pa.array(cells + first), pa.array(numbers)], ["cell", "guests"])
+
+
+def _guests(batches: Iterator[pa.RecordBatch], *search: Any) -> Iterator[pa.RecordBatch]:
+    """Each vector once for every cell that may hold a partner, its own included."""
+    for batch, row, cell, first in _near_cells(batches, *search):
         yield pa.RecordBatch.from_arrays([batch.column("id").take(row), batch.column("vector").take(row), batch.column("copies").take(row), pa.array(cell + first)], ["id", "vector", "copies", "cell"])
 
 
@@ -103,13 +119,15 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.95) -> DataFrame:
     Returns ``vec_id``, ``n_links`` (other rows linked directly), ``component_id`` (the smallest
     vec_id reachable) and ``kept`` (whether it is that row). Null and zero vectors and those
     with null or non-finite components link with nothing. Equal vectors are compared once and counted as often as they occur.
+    Repeated rows are links of each other. An empty table gives an empty result.
     """
     values = F.col("embedding").cast("array<double>")
     sound = F.coalesce(F.forall(values, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) & F.exists(values, lambda x: x != 0), F.lit(False))
     rows = vectors.select(F.col("vec_id").cast("long").alias("id"), F.when(sound, values).alias("vector"))
     classes = staged(rows.filter("vector IS NOT NULL").groupBy("vector").agg(F.min("id").alias("id"), F.count("*").alias("copies")), "vectors")
     drawn = F.row_number().over(Window.partitionBy("width").orderBy(F.xxhash64("id"), "id"))
-    chosen = classes.select("id", "vector", F.size("vector").alias("width")).withColumn("place", drawn).filter(F.col("place") <= PIVOTS).select("vector").toArrow()
+    most = max(PIVOTS, math.isqrt(classes.count()) // 8)
+    chosen = classes.select("id", "vector", F.size("vector").alias("width")).withColumn("place", drawn).filter(F.col("place") <= most).select("vector").toArrow()
     if not len(chosen):
         return rows.select(F.col("id").alias("vec_id"), F.lit(0).cast("long").alias("n_links"), F.col("id").alias("component_id"), F.lit(True).alias("kept"))
     reach = float(np.arccos(cosine)) + SLACK
@@ -125,19 +143,26 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.95) -> DataFrame:
     radius, own_blocks = np.full(n_cells, -np.inf), np.ones(n_cells, np.int64)
     for cell, largest, blocks in cells.collect():  # one row per pivot
         radius[cell], own_blocks[cell] = largest, blocks
-    guests = classes.mapInArrow(lambda x: _guests(x, pivots, radius, reach), "id long, vector array<double>, copies long, cell long")
-    guest_blocks = max(1, -(-classes.count() // BLOCK))
+    search = pivots, radius, reach
+    guest_blocks = np.ones(n_cells, np.int64)
+    numbers = classes.mapInArrow(lambda x: _guest_numbers(x, *search), "cell long, guests long")
+    for cell, blocks in numbers.groupBy("cell").agg(F.ceil(F.sum("guests") / BLOCK)).collect():  # one row per pivot
+        guest_blocks[cell] = blocks
+    guests = classes.mapInArrow(lambda x: _guests(x, *search), "id long, vector array<double>, copies long, cell long")
 
     # Every block of a cell's own vectors meets every block of its guests.
-    blocks = F.get(F.array(*map(F.lit, own_blocks.tolist())), F.col("cell").cast("int"))
+    lows, highs = (F.get(F.array(*map(F.lit, x.tolist())), F.col("cell").cast("int")) for x in (own_blocks, guest_blocks))
+    upto = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), n - 1))
     salt = lambda n: F.pmod(F.xxhash64("id"), n)
     columns = ["id", "vector", "copies", "cell"]
-    left = own.select(*columns, F.lit(True).alias("own"), salt(blocks).alias("low"), F.explode(F.sequence(F.lit(0).cast("long"), F.lit(guest_blocks - 1).cast("long"))).alias("high"))
-    right = guests.select(*columns, F.lit(False).alias("own"), F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)).alias("low"), salt(F.lit(guest_blocks)).alias("high"))
+    left = own.select(*columns, F.lit(True).alias("own"), salt(lows).alias("low"), upto(highs).alias("high"))
+    right = guests.select(*columns, F.lit(False).alias("own"), upto(lows).alias("low"), salt(highs).alias("high"))
     found = staged(left.union(right).groupBy("cell", "low", "high").applyInArrow(lambda x: _join(x, cosine), "id long, n_links long, other long"), "vector-links")
 
     counts = found.groupBy("id").agg(F.sum("n_links").alias("n_links"))
     labels = components(found.filter("id != other").select(F.col("id").alias("a"), F.col("other").alias("b")))
     known = classes.join(counts, "id", "left").join(labels, "id", "left").select("vector", (F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("component", "id").alias("component"))
-    result = rows.join(known, "vector", "left").select(F.col("id").alias("vec_id"), F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"), F.coalesce("component", "id").alias("component_id"))
+    linked = rows.filter("vector IS NOT NULL").join(known, "vector").select("id", "n_links", "component")
+    alone = rows.filter("vector IS NULL").select("id", F.lit(0).cast("long"), "id")
+    result = linked.union(alone).toDF("vec_id", "n_links", "component_id")
     return result.withColumn("kept", F.expr("vec_id <=> component_id"))
