@@ -3,7 +3,7 @@
 Character trigrams of all documents, labelled or not, make one Kneser-Ney model. Texts
 are dealt into blocks, and each block is joined with the model's rows for its own
 trigrams. A document passes if its perplexity lies within its language's band around the
-median.
+median, whose width follows from how much the language's texts differ, the short ones more than the long.
 """
 
 from __future__ import annotations
@@ -22,8 +22,12 @@ from tidemark.llm.staging import staged
 
 LEAST_WORDS = 50
 MOST_REPEATED_PERCENT = 50
-#: The band of a language, as multiples of its median perplexity.
-BAND = (0.6, 3.5)
+#: Half the width of a language's perplexity band, in typical deviations from its median.
+BAND = 5
+#: The least typical deviation, in bits for a single character: prose varies that much by chance.
+LEAST_SPREAD = 1.0
+#: A mean over more characters than this is taken to be no steadier.
+STEADY_CHARS = 4000
 #: Characters of text that are scored together, on average.
 BLOCK_CHARS = 8_000_000
 
@@ -96,14 +100,17 @@ def _needed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _score(texts: pa.Table, known: pa.Table) -> pa.Table:
-    """Counts and perplexity of a block's texts; ``known`` has the model's rows for all of their trigrams."""
-    table = pd.Index(known.column("gram").to_numpy())
-    bits = known.column("bits").to_numpy()
+    """Counts and perplexity of a block's texts.
+
+    ``known`` has the model's rows for all of their trigrams; sorted by trigram, they are looked up by binary search.
+    """
+    order = np.argsort(known.column("gram").to_numpy())
+    table, bits = known.column("gram").to_numpy()[order], known.column("bits").to_numpy()[order]
     found = []
     for batch in texts.to_batches():
         for row, data, offsets in sh.chunks(batch.column("text")):
             grams, edges = _characters(data, offsets)
-            total = np.concatenate([[0], np.cumsum(bits[table.get_indexer(grams)])]) if len(grams) else np.zeros(1)
+            total = np.concatenate([[0], np.cumsum(bits[np.searchsorted(table, grams)])]) if len(grams) else np.zeros(1)
             sizes = np.diff(edges)
             mean = (total[edges[1:]] - total[edges[:-1]]) / np.maximum(sizes, 1)
             own = batch.slice(row, len(sizes))
@@ -130,6 +137,24 @@ def quality(documents: DataFrame) -> DataFrame:
     schema = "doc_id long, n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, model string, perplexity double"
     failed = F.expr(f"n_words < {LEAST_WORDS} OR 100 * n_repeat_words > {MOST_REPEATED_PERCENT} * n_words")
     scored = staged(dealt.groupBy("block").cogroup(known.groupBy("block")).applyInArrow(_score, schema).withColumn("base_failed", failed), "quality")
-    middle = scored.filter("NOT base_failed").groupBy(F.col("model").alias("of")).agg(F.percentile_approx("perplexity", 0.5, 1000).alias("median"))
-    inside = F.coalesce(F.col("perplexity").between(BAND[0] * F.col("median"), BAND[1] * F.col("median")), F.lit(True))
-    return scored.join(middle, F.col("model").eqNullSafe(F.col("of")), "left").select(*scored.columns, (~F.col("base_failed") & inside).alias("kept"))
+    return _judged(scored)
+
+
+def _judged(scored: DataFrame) -> DataFrame:
+    """Adds ``kept``: whether a text passed the base rules and lies within its language's band.
+
+    Deviations of the logarithm count times the root of the text's length, as a mean over n characters varies by
+    1 / sqrt(n). The fewer texts a language has, the less they say about its spread, and the wider is its band.
+    """
+    bits = F.log2("perplexity")
+    passed = scored.filter("NOT base_failed")
+    middle = passed.groupBy(F.col("model").alias("of")).agg(F.percentile_approx(bits, 0.5, 10_000).alias("median"), F.count("*").alias("texts"))
+
+    def deviations(rows: DataFrame) -> DataFrame:
+        far = F.abs(bits - F.col("median")) * F.sqrt(F.least("word_chars", F.lit(STEADY_CHARS)))
+        return rows.join(middle, F.col("model").eqNullSafe(F.col("of")), "left").withColumn("far", far)
+
+    spread = deviations(passed).groupBy(F.col("of").alias("spread_of")).agg(F.percentile_approx("far", 0.5, 10_000).alias("spread"))
+    most = BAND * (1 + 10 / F.sqrt("texts")) * F.greatest("spread", F.lit(LEAST_SPREAD))
+    found = deviations(scored).join(spread, F.col("of").eqNullSafe(F.col("spread_of")), "left")
+    return found.select(*scored.columns, (~F.col("base_failed") & F.coalesce(F.col("far") <= most, F.lit(True))).alias("kept"))
