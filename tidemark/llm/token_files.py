@@ -25,7 +25,7 @@ from tidemark.llm.staging import staged
 BLOCK_IDS = 1 << 19
 
 _CODED = "n_ids long, words binary, states binary, places binary, checksums binary"
-_BLOCKS = f"part int, block int, doc_ids binary, lengths binary, {_CODED}"
+_BLOCKS = f"part int, block int, start long, doc_ids binary, lengths binary, {_CODED}"
 
 
 def _tokenize(batches: Iterator[pa.RecordBatch], vocabulary: str, end_id: int) -> Iterator[pa.RecordBatch]:
@@ -55,15 +55,15 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _encode(batches: Iterator[pa.RecordBatch], counts: np.ndarray) -> Iterator[pa.RecordBatch]:
-    table, part, block = rans.Table.of(counts), TaskContext.get().partitionId(), 0
+    table, part, block, start = rans.Table.of(counts), TaskContext.get().partitionId(), 0, 0
     documents: list[int] = []
     ids: list[np.ndarray] = []
 
     def coded() -> pa.RecordBatch:
         found = rans.encode(np.concatenate(ids), table)
-        row = {"part": part, "block": block, "doc_ids": np.array(documents, "<i8").tobytes(), "lengths": np.array([len(x) for x in ids], "<i8").tobytes()}
+        row = {"part": part, "block": block, "start": start, "doc_ids": np.array(documents, "<i8").tobytes(), "lengths": np.array([len(x) for x in ids], "<i8").tobytes()}
         row |= {x.name: getattr(found, x.name) for x in fields(found)}
-        return pa.RecordBatch.from_pylist([row], schema=pa.schema([("part", pa.int32()), ("block", pa.int32()), ("doc_ids", pa.binary()), ("lengths", pa.binary()), ("n_ids", pa.int64()), *((x, pa.binary()) for x in ("words", "states", "places", "checksums"))]))
+        return pa.RecordBatch.from_pylist([row], schema=pa.schema([("part", pa.int32()), ("block", pa.int32()), ("start", pa.int64()), ("doc_ids", pa.binary()), ("lengths", pa.binary()), ("n_ids", pa.int64()), *((x, pa.binary()) for x in ("words", "states", "places", "checksums"))]))
 
     size = 0
     for batch in batches:
@@ -73,7 +73,7 @@ def _encode(batches: Iterator[pa.RecordBatch], counts: np.ndarray) -> Iterator[p
             size += n
             if size >= BLOCK_IDS:
                 yield coded()
-                documents, ids, size, block = [], [], 0, block + 1
+                documents, ids, size, block, start = [], [], 0, block + 1, start + size
     if ids:
         yield coded()
 
@@ -122,6 +122,6 @@ def read(spark: SparkSession, path: str) -> DataFrame:
     blocks = spark.read.parquet(f"{path}/blocks")
     parts = blocks.groupBy("part").agg(F.sum("n_ids").alias("n"))
     parts = parts.select("part", (F.sum("n").over(Window.orderBy("part")) - F.col("n")).alias("before"))
-    inside = F.sum("n_ids").over(Window.partitionBy("part").orderBy("block")) - F.col("n_ids")
-    starts = blocks.select("part", "block", inside.alias("inside")).join(parts, "part").select("part", "block", (F.col("inside") + F.col("before")).alias("start"))
-    return blocks.join(F.broadcast(starts), ["part", "block"]).mapInArrow(lambda x: _decode(x, counts), "doc_id long, start long, n_tokens long, ids_crc32 long, ids binary")
+    # Blocks know their start within their part, so only the parts' own starts are sent to all: one row for each part.
+    placed = blocks.join(F.broadcast(parts), "part").withColumn("start", F.col("start") + F.col("before")).drop("before")
+    return placed.mapInArrow(lambda x: _decode(x, counts), "doc_id long, start long, n_tokens long, ids_crc32 long, ids binary")

@@ -18,8 +18,10 @@ from pyspark.sql import functions as F
 SPACE = "▁"
 #: Added to the lowest score for each character outside the vocabulary.
 UNKNOWN_PENALTY = -10.0
-#: Distinct words whose counts a task keeps before it starts afresh.
-KEPT_WORDS = 400_000
+#: Characters of distinct words whose counts a task keeps, each with its entry's share, before it starts afresh.
+KEPT_CHARS = 20_000_000
+#: What an entry takes besides its word, in characters.
+ENTRY_CHARS = 40
 
 
 class Counter:
@@ -36,6 +38,7 @@ class Counter:
         self.single = {x for x, _ in pieces if len(x) == 1}
         self.unknown = min(score for _, score in pieces) + UNKNOWN_PENALTY
         self.known: dict[str, tuple[int, float]] = {}
+        self.kept = 0
 
     def word(self, word: str) -> tuple[int, float]:
         """Number of pieces and score of the best segmentation of one word."""
@@ -67,10 +70,12 @@ class Counter:
             return 0, 0.0
         words = text.replace(SPACE, " ").removeprefix(" ").split(" ")
         known = self.known
-        if len(known) > KEPT_WORDS:
+        if self.kept > KEPT_CHARS:
             known.clear()
+            self.kept = 0
         for word in set(words).difference(known):
             known[word] = self.word(SPACE + word)
+            self.kept += len(word) + ENTRY_CHARS
         counts, scores = zip(*map(known.__getitem__, words), strict=True)
         return sum(counts), sum(scores)
 

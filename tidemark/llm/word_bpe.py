@@ -15,6 +15,8 @@ import json
 from tidemark.llm import pieces
 
 _NEVER = 1 << 60
+#: Pairs of tokens whose boundary is remembered.
+KEPT_PAIRS = 1 << 18
 
 
 class PrefixEncoder:
@@ -29,7 +31,7 @@ class PrefixEncoder:
             name = self._name(merges[rank])
             parts.setdefault(vocabulary[name], (a, b, rank))
         self.parts = parts
-        self.fits = functools.cache(self._fits)
+        self.fits = functools.lru_cache(KEPT_PAIRS)(self._fits)
         self.edge = functools.cache(self._edge)
 
     @staticmethod
