@@ -21,7 +21,7 @@ from tidemark.llm import pieces
 from tidemark.llm.staging import staged
 
 #: Fillings looked at before the search settles for the best plan so far; see ``plan``.
-STEPS = 20_000
+STEPS = 2_000
 
 Filling = tuple[int, tuple[int, ...]]
 
