@@ -150,7 +150,8 @@ def near_duplicates(documents: DataFrame, percent: int = 75, size: int = SHINGLE
     bands = members.filter("registers IS NOT NULL").select("id", "registers", F.explode(F.sequence(F.lit(0), F.lit(reg.BUCKETS // BAND - 1))).alias("band"))
     bands = bands.select("id", F.xxhash64("band", F.expr(f"substring(registers, {2 * BAND} * band + 1, {2 * BAND})")).alias("bucket"))
     buckets = bands.groupBy("bucket").agg(F.min("id").alias("center"), F.count("*").alias("n")).filter("n > 1")
-    shared = staged(bands.join(buckets, "bucket").distinct(), "buckets")
+    # Dealt anew by id, so that no large bucket stays in one file or task and Spark may split it in the join.
+    shared = staged(bands.join(buckets, "bucket").repartition("id", "bucket").distinct(), "buckets")
 
     close = shared.select("id").distinct()
     sets = staged(texts.join(close.hint("shuffle_hash"), "id", "left_semi").mapInArrow(lambda x: _full_sets(x, size), "id long, registers binary, hashes binary").dropDuplicates(["id"]), "sets")
