@@ -141,11 +141,10 @@ def near_duplicates(documents: DataFrame, percent: int = 75, size: int = SHINGLE
     texts = documents.select(F.col("doc_id").cast("long").alias("id"), "text")
     sketches = staged(texts.mapInArrow(lambda x: _sketch(x, size), "id long, n_shingles long, total long, parity long, registers binary"), "sketches")
     same = ["n_shingles", "total", "parity"]
-    classes = sketches.filter("n_shingles > 0").groupBy(*same).agg(F.min("id").alias("first"))
-    members = staged(
-        sketches.join(classes, same, "left").select("id", "n_shingles", F.coalesce("first", "id").alias("first"), F.when(F.col("id") == F.col("first"), F.col("registers")).alias("registers")),
-        "classes",
-    )
+    # Only sets that several rows share; written first, so that Spark may split the rows of a large class in the join.
+    classes = staged(sketches.filter("n_shingles > 0").groupBy(*same).agg(F.min("id").alias("first"), F.count("*").alias("n")).filter("n > 1").drop("n"), "classes")
+    found = sketches.join(classes, same, "left").withColumn("first", F.coalesce("first", "id"))
+    members = staged(found.select("id", "n_shingles", "first", F.when((F.col("n_shingles") > 0) & (F.col("id") == F.col("first")), F.col("registers")).alias("registers")), "members")
 
     bands = members.filter("registers IS NOT NULL").select("id", "registers", F.explode(F.sequence(F.lit(0), F.lit(reg.BUCKETS // BAND - 1))).alias("band"))
     bands = bands.select("id", F.xxhash64("band", F.expr(f"substring(registers, {2 * BAND} * band + 1, {2 * BAND})")).alias("bucket"))
