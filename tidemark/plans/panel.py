@@ -30,7 +30,7 @@ DEFAULT_START = "1980-01-01"
 VALUE_COLUMNS = ["dividends", "splits", "open", "high", "low", "close", "adj_close", "volume"]
 
 
-def _since(bars: DataFrame, start: str | None) -> DataFrame:
+def since(bars: DataFrame, start: str | None) -> DataFrame:
     """Raw bars that can have a trading date on or after ``start``.
 
     The instant filter (two days of slack cover every zone and session offset) reaches
@@ -65,7 +65,7 @@ def panel_inputs(watchlist: DataFrame, bars: DataFrame, actions: DataFrame,
     tiny shuffles instead of repeating the clean-up.
     """
     tickers = distinct_tickers(watchlist).select("ticker")
-    raw = restrict_to(_since(bars, start), tickers)
+    raw = restrict_to(since(bars, start), tickers)
     clean = clean_bars(raw)
     bar_keys = with_trading_date(raw.select("ticker", "ts", "tz")).select("ticker", "date")
     if start is not None:
@@ -80,15 +80,17 @@ def panel_inputs(watchlist: DataFrame, bars: DataFrame, actions: DataFrame,
 
 
 def calendar_rows(watchlist: DataFrame, bars: DataFrame, actions: DataFrame,
-                  start: str | None = DEFAULT_START) -> DataFrame:
+                  start: str | None = DEFAULT_START, calendar: DataFrame | None = None) -> DataFrame:
     """Own rows of every ticker on the union calendar, with ``own`` flags, before any adjustment.
 
+    ``calendar`` replaces the tickers' own dates, for a build of some tickers only.
+
     Plan: the calendar grid, the clean bars and the daily actions are all
     partitioned by ticker; they are merged per ``(ticker, date)`` with a
     union and an aggregate inside that partitioning (:func:`merge_daily`).
     """
     inputs = panel_inputs(watchlist, bars, actions, start)
-    calendar = union_calendar(inputs.own_keys)
+    calendar = union_calendar(inputs.own_keys) if calendar is None else calendar
     grid = calendar_grid(inputs.own_keys, calendar)
     rows = merge_daily(inputs.clean, inputs.actions, keep="all", grid=grid)
     own = F.col("has_bar") | F.col("has_action")
@@ -99,13 +101,13 @@ def calendar_rows(watchlist: DataFrame, bars: DataFrame, actions: DataFrame,
 
 
 def aligned_panel(watchlist: DataFrame, bars: DataFrame, actions: DataFrame,
-                  start: str | None = DEFAULT_START) -> DataFrame:
+                  start: str | None = DEFAULT_START, calendar: DataFrame | None = None) -> DataFrame:
     """The calendar rows with dividend-adjusted closes, before filling.
 
     The backward dividend factor runs over the merged rows, where rows
     without a close have a multiplier of 1 and change nothing.
     """
-    rows = with_dividend_factor(calendar_rows(watchlist, bars, actions, start))
+    rows = with_dividend_factor(calendar_rows(watchlist, bars, actions, start, calendar))
     return rows.select("ticker", "date", "own", *VALUE_COLUMNS)
 
 
@@ -119,7 +121,7 @@ def fill_panel(aligned: DataFrame, *extra: str) -> DataFrame:
 
 
 def build_panel(watchlist: DataFrame, bars: DataFrame, actions: DataFrame,
-                start: str | None = DEFAULT_START) -> DataFrame:
+                start: str | None = DEFAULT_START, calendar: DataFrame | None = None) -> DataFrame:
     """Dividend-adjusted prices of every watchlist ticker on the union calendar.
 
     Own rows are the ticker's clean bars from ``start`` (dividend-adjusted)
@@ -131,7 +133,7 @@ def build_panel(watchlist: DataFrame, bars: DataFrame, actions: DataFrame,
     merge, the factor (dates descending) and the filling (dates ascending)
     add no shuffle of bar-sized data.
     """
-    return fill_panel(aligned_panel(watchlist, bars, actions, start))
+    return fill_panel(aligned_panel(watchlist, bars, actions, start, calendar))
 
 
 def split_adjusted_panel(watchlist: DataFrame, bars: DataFrame, actions: DataFrame,

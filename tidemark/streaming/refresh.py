@@ -11,8 +11,8 @@ are exactly once.
 * History: a late bar or dividend restates every earlier row of its ticker,
   so the history of each touched ticker is rebuilt, one hash bucket of
   tickers at a time, and only those buckets are replaced.
-* Panel: a new date of any ticker adds a row to every ticker, so the panel
-  is rebuilt from the clean table and published through staging.
+* Panel: new days add rows, and only tickers with late bars, dividends or
+  first bars are written anew (:mod:`tidemark.plans.panel_updates`).
 * Loads: each batch of requests is applied in request order, skipping
   requests already in the ledger.
 """
@@ -24,10 +24,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tidemark import schemas
+from tidemark.plans import panel_updates
 from tidemark.plans.loading import LoadReplay
-from tidemark.plans.panel import build_history, build_panel
+from tidemark.plans.panel import build_history
 from tidemark.plans.upsert import read_clean_bars, upsert_clean_bars
-from tidemark.session import current_version, publish
 from tidemark.sources.parts import PartedTable
 from tidemark.sources.warehouse import Warehouse
 
@@ -121,14 +121,13 @@ def start_panel_refresh(bars_stream: DataFrame, watchlist: DataFrame, actions: D
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         upsert_clean_bars(spark, batch, table)
-        rebuilt = build_panel(watchlist, _as_feed(read_clean_bars(spark, table)), actions)
-        publish(rebuilt, panel)
+        panel_updates.update_panel(panel, watchlist, _as_feed(read_clean_bars(spark, table)), actions, batch)
 
     return _start(bars_stream, apply_batch, checkpoint, available_now)
 
 
 def read_panel(spark: SparkSession, root: str) -> DataFrame:
-    return spark.read.parquet(current_version(spark, f"{root.rstrip('/')}/panel")).select(*schemas.PANEL_COLUMNS)
+    return panel_updates.read_panel(spark, f"{root.rstrip('/')}/panel")
 
 
 def start_load_requests(requests_stream: DataFrame, lines: DataFrame, warehouse: Warehouse,
