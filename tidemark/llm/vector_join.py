@@ -1,114 +1,110 @@
-"""Exact join of vectors by cosine similarity, divided into cells by pivots.
-
-Only vectors of one length compare, so each length has pivots of its own. Each vector
-belongs to the cell of its nearest pivot. By the triangle inequality on
-angles, a vector can have a partner in another cell only if the angle to that cell's
-pivot exceeds neither the cell's radius plus the search angle, nor the angle to its own
-pivot plus twice the search angle; there it is a guest. Cells then join on their own,
-in blocks of bounded size, by matrix products.
+"""Exact join of vectors by cosine similarity, in pairs of blocks.
+
+Distinct vectors are packed into blocks, one row each, and written once. Every block then
+meets every other: the tasks read both from the written files, so the vectors are not
+copied for the comparison, and what a run writes grows with the table. A pair of blocks is
+compared by a matrix product in single precision; cosines too close to the limit for that are computed in double precision.
 """
 
 from __future__ import annotations
 
-import math
+import uuid
 from collections.abc import Iterator
-from typing import Any
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.llm.components import components
 from tidemark.llm.staging import staged
 
-#: Pivots for each length of vectors, at least; in larger tables an eighth of the root of their size.
-PIVOTS = 64
-#: Vectors on either side of one task's matrix product.
+#: Vectors in a block at most.
 BLOCK = 4000
-#: Allowance for rounding in angles, far above that of double precision.
-SLACK = 1e-6
+#: Rounding error of a cosine in single precision for each component, at most.
+ROUNDING = 1.2e-7
 
 
-def _matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    """Unit vectors from a column of lists of one length."""
-    rows = column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
-    values = np.asarray(rows.flatten(), np.float64).reshape(len(rows), -1)
+def _unit(values: np.ndarray, width: int) -> np.ndarray:
+    """Unit vectors from the components of vectors of one length."""
+    values = np.asarray(values, np.float64).reshape(-1, width)
     # Squares of very small or large components would become 0 or infinite.
     values = values / np.abs(values).max(axis=1, keepdims=True, initial=0)
     return values / np.sqrt(np.einsum("ij,ij->i", values, values))[:, None]
 
 
-def _angles(vectors: np.ndarray, pivots: np.ndarray) -> np.ndarray:
-    return np.arccos(np.clip(vectors @ pivots.T, -1, 1))
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows of ``id``, ``copies`` and ``vector`` packed into blocks of vectors of one length."""
+    waiting: dict[int, list[pa.RecordBatch]] = {}
 
+    def packed(width: int) -> pa.RecordBatch:
+        rows = pa.Table.from_batches(waiting.pop(width)).combine_chunks()
+        columns = [rows.column(x).combine_chunks() for x in ("id", "copies")] + [rows.column("vector").combine_chunks().flatten()]
+        lists = [pa.ListArray.from_arrays(pa.array([0, len(x)], pa.int32()), x) for x in columns]
+        return pa.RecordBatch.from_arrays([pa.array([uuid.uuid4().hex]), pa.array([width]), *lists], ["block", "width", "ids", "copies", "vectors"])
 
-def _by_width(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:
-    """The rows of each batch by the length of their vectors."""
     for batch in batches:
         widths = pc.list_value_length(batch.column("vector")).to_numpy(zero_copy_only=False)
         for width in np.unique(widths).tolist():
-            yield width, batch.take(pa.array(np.flatnonzero(widths == width)))
-
-
-def _own_cells(batches: Iterator[pa.RecordBatch], pivots: dict[int, tuple[int, np.ndarray]]) -> Iterator[pa.RecordBatch]:
-    """Adds the nearest pivot and the angle to it; ``pivots`` has the first cell and the unit vectors of each length."""
-    for width, batch in _by_width(batches):
-        first, centers = pivots[width]
-        angles = _angles(_matrix(batch.column("vector")), centers)
-        cell = angles.argmin(axis=1)
-        yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(cell + first), pa.array(angles[np.arange(len(cell)), cell])], [*batch.schema.names, "cell", "angle"])
-
-
-def _near_cells(batches: Iterator[pa.RecordBatch], pivots: dict[int, tuple[int, np.ndarray]], radius: np.ndarray, reach: float) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray, int]]:
-    """Rows and the cells that may hold a partner of each, its own included, with the first cell of their length."""
-    for width, batch in _by_width(batches):
-        first, centers = pivots[width]
-        angles = _angles(_matrix(batch.column("vector")), centers)
-        near = (angles <= radius[first : first + len(centers)] + reach) & (angles <= angles.min(axis=1, keepdims=True) + 2 * reach)
-        yield batch, *np.nonzero(near), first
-
-
-def _guest_numbers(batches: Iterator[pa.RecordBatch], *search: Any) -> Iterator[pa.RecordBatch]:
-    """How many of these vectors are guests of each cell."""
-    for _, _, cell, first in _near_cells(batches, *search):
-        cells, numbers = np.unique(cell, return_counts=True)
-        yield pa.RecordBatch.from_arrays([pa.array(cells + first), pa.array(numbers)], ["cell", "guests"])
-
-
-def _guests(batches: Iterator[pa.RecordBatch], *search: Any) -> Iterator[pa.RecordBatch]:
-    """Each vector once for every cell that may hold a partner, its own included."""
-    for batch, row, cell, first in _near_cells(batches, *search):
-        yield pa.RecordBatch.from_arrays([batch.column("id").take(row), batch.column("vector").take(row), batch.column("copies").take(row), pa.array(cell + first)], ["id", "vector", "copies", "cell"])
-
-
-def _join(rows: pa.Table, least: float) -> pa.Table:
-    """Links of a block's own vectors to its guests: how many each has, and enough of them to keep components."""
-    own, guest = rows.filter(pc.field("own")), rows.filter(~pc.field("own"))
-    if not len(own) or not len(guest):
-        return pa.table({"id": pa.array([], pa.int64()), "n_links": pa.array([], pa.int64()), "other": pa.array([], pa.int64())})
-    ids, others = own.column("id").to_numpy(), guest.column("id").to_numpy()
-    copies = guest.column("copies").to_numpy()
-    left, right = _matrix(own.column("vector")), _matrix(guest.column("vector"))
-    pairs = []
-    counts = np.zeros(len(ids), np.int64)
-    for start in range(0, len(ids), 500):
-        a, b = np.nonzero(left[start : start + 500] @ right.T >= least)
-        apart = ids[a + start] != others[b]
-        a, b = a[apart] + start, b[apart]
-        counts += np.bincount(a, copies[b], len(ids)).astype(np.int64)
-        pairs.append((a, b))
-    a, b = (np.concatenate(x) for x in zip(*pairs, strict=True))
-    label, other = ids.copy(), others.copy()
-    while len(a):
-        before = label.copy(), other.copy()
-        np.minimum.at(label, a, other[b])
-        np.minimum.at(other, b, label[a])
-        if (before[0] == label).all() and (before[1] == other).all():
-            break
-    linked = np.unique(b)
-    return pa.table({"id": np.concatenate([ids, others[linked]]), "n_links": np.concatenate([counts, np.zeros(len(linked), np.int64)]), "other": np.concatenate([label, other[linked]])})
+            rows = batch.take(pa.array(np.flatnonzero(widths == width)))
+            while len(rows):
+                room = BLOCK - sum(map(len, waiting.get(width, [])))
+                waiting.setdefault(width, []).append(rows.slice(0, room))
+                if len(rows) >= room:
+                    yield packed(width)
+                rows = rows.slice(room)
+    for width in list(waiting):
+        yield packed(width)
+
+
+def _near(left: np.ndarray, right: np.ndarray, least: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Places of the pairs of unit vectors with a cosine of at least ``least``."""
+    single = right.astype(np.float32).T
+    slack = ROUNDING * (len(single) + 2)
+    for start in range(0, len(left), 500):
+        cosines = left[start : start + 500].astype(np.float32) @ single
+        a, b = np.divmod(np.flatnonzero(cosines >= least - slack), len(right))
+        close = np.flatnonzero(cosines[a, b] < least + slack)
+        sure = np.ones(len(a), bool)
+        for part in np.array_split(close, len(close) // 100_000 + 1):
+            sure[part] = np.einsum("ij,ij->i", left[a[part] + start], right[b[part]]) >= least
+        yield a[sure] + start, b[sure]
+
+
+def _links(batches: Iterator[pa.RecordBatch], least: float) -> Iterator[pa.RecordBatch]:
+    """Links between two blocks: how many each linked vector has, and enough of them to keep components."""
+    for batch in batches:
+        for row in range(len(batch)):
+            width = batch.column("width")[row].as_py()
+            ids, copies, vectors, others, other_copies, other_vectors = (
+                batch.column(x)[row].values.to_numpy(zero_copy_only=False) for x in ("ids", "copies", "vectors", "other_ids", "other_copies", "other_vectors"))
+            same = batch.column("block")[row].as_py() == batch.column("other_block")[row].as_py()
+            left = _unit(vectors, width)
+            right = left if same else _unit(other_vectors, width)
+            counts, other_counts = np.zeros(len(ids)), np.zeros(len(others))
+            pairs = []
+            for a, b in _near(left, right, least):
+                apart = ids[a] != others[b]
+                a, b = a[apart], b[apart]
+                counts += np.bincount(a, other_copies[b], len(ids))
+                if not same:  # A block paired with itself holds each link in both directions.
+                    other_counts += np.bincount(b, copies[a], len(others))
+                pairs.append((a.astype(np.int32), b.astype(np.int32)))
+            a, b = (np.concatenate(x) for x in zip(*pairs, strict=True))
+            label, other = ids.copy(), others.copy()
+            while len(a):
+                before = label.copy(), other.copy()
+                np.minimum.at(label, a, other[b])
+                np.minimum.at(other, b, label[a])
+                if (before[0] == label).all() and (before[1] == other).all():
+                    break
+            i, j = np.unique(a), np.unique(b)
+            yield pa.RecordBatch.from_arrays([
+                pa.array(np.concatenate([ids[i], others[j]]), pa.int64()),
+                pa.array(np.concatenate([counts[i], other_counts[j]]).astype(np.int64)),
+                pa.array(np.concatenate([label[i], other[j]]), pa.int64()),
+            ], ["id", "n_links", "other"])
 
 
 def near_vectors(vectors: DataFrame, cosine: float = 0.95) -> DataFrame:
@@ -121,48 +117,27 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.95) -> DataFrame:
     with null or non-finite components link with nothing. Equal vectors are compared once and counted as often as they occur.
     Repeated rows are links of each other. An empty table gives an empty result.
     """
-    values = F.col("embedding").cast("array<double>")
+    # Single-precision components stay so, which halves what is written.
+    kind = "float" if vectors.schema["embedding"].dataType.simpleString() == "array<float>" else "double"
+    values = F.col("embedding").cast(f"array<{kind}>")
     sound = F.coalesce(F.forall(values, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) & F.exists(values, lambda x: x != 0), F.lit(False))
-    rows = vectors.select(F.col("vec_id").cast("long").alias("id"), F.when(sound, values).alias("vector"))
-    classes = staged(rows.filter("vector IS NOT NULL").groupBy("vector").agg(F.min("id").alias("id"), F.count("*").alias("copies")), "vectors")
-    drawn = F.row_number().over(Window.partitionBy("width").orderBy(F.xxhash64("id"), "id"))
-    most = max(PIVOTS, math.isqrt(classes.count()) // 8)
-    chosen = classes.select("id", "vector", F.size("vector").alias("width")).withColumn("place", drawn).filter(F.col("place") <= most).select("vector").toArrow()
-    if not len(chosen):
-        return rows.select(F.col("id").alias("vec_id"), F.lit(0).cast("long").alias("n_links"), F.col("id").alias("component_id"), F.lit(True).alias("kept"))
-    reach = float(np.arccos(cosine)) + SLACK
-    pivots: dict[int, tuple[int, np.ndarray]] = {}
-    n_cells = 0
-    for width, batch in _by_width(iter(chosen.combine_chunks().to_batches())):
-        pivots[width] = n_cells, _matrix(batch.column("vector"))
-        n_cells += len(batch)
-
-    columns = "vector array<double>, id long, copies long"
-    own = staged(classes.mapInArrow(lambda x: _own_cells(x, pivots), f"{columns}, cell long, angle double"), "cells")
-    cells = own.groupBy("cell").agg(F.max("angle").alias("radius"), F.ceil(F.count("*") / BLOCK).alias("blocks"))
-    radius, own_blocks = np.full(n_cells, -np.inf), np.ones(n_cells, np.int64)
-    for cell, largest, blocks in cells.collect():  # one row per pivot
-        radius[cell], own_blocks[cell] = largest, blocks
-    search = pivots, radius, reach
-    guest_blocks = np.ones(n_cells, np.int64)
-    numbers = classes.mapInArrow(lambda x: _guest_numbers(x, *search), "cell long, guests long")
-    for cell, blocks in numbers.groupBy("cell").agg(F.ceil(F.sum("guests") / BLOCK)).collect():  # one row per pivot
-        guest_blocks[cell] = blocks
-    guests = classes.mapInArrow(lambda x: _guests(x, *search), "id long, vector array<double>, copies long, cell long")
-
-    # Every block of a cell's own vectors meets every block of its guests.
-    lows, highs = (F.get(F.array(*map(F.lit, x.tolist())), F.col("cell").cast("int")) for x in (own_blocks, guest_blocks))
-    upto = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), n - 1))
-    salt = lambda n: F.pmod(F.xxhash64("id"), n)
-    columns = ["id", "vector", "copies", "cell"]
-    left = own.select(*columns, F.lit(True).alias("own"), salt(lows).alias("low"), upto(highs).alias("high"))
-    right = guests.select(*columns, F.lit(False).alias("own"), upto(lows).alias("low"), salt(highs).alias("high"))
-    found = staged(left.union(right).groupBy("cell", "low", "high").applyInArrow(lambda x: _join(x, cosine), "id long, n_links long, other long"), "vector-links")
+    # Adding 0 turns -0.0 into 0.0, so that equal vectors have equal texts.
+    plain = F.transform(values, lambda x: x + F.lit(0).cast(kind))
+    rows = vectors.select(F.col("vec_id").cast("long").alias("id"), F.when(sound, plain).alias("vector"))
+    distinct = rows.filter("vector IS NOT NULL").groupBy("vector").agg(F.min("id").alias("id"), F.count("*").alias("copies"))
+    blocks = staged(distinct.mapInArrow(_blocks, f"block string, width long, ids array<long>, copies array<long>, vectors array<{kind}>"), "vector-blocks")
+
+    others = blocks.withColumnsRenamed({x: f"other_{x}" for x in blocks.columns})
+    # This kind of join reads both sides where they meet, without a shuffle or a broadcast.
+    pairs = blocks.hint("shuffle_replicate_nl").join(others, F.expr("width = other_width AND block <= other_block"))
+    found = staged(pairs.mapInArrow(lambda x: _links(x, cosine), "id long, n_links long, other long"), "vector-links")
 
     counts = found.groupBy("id").agg(F.sum("n_links").alias("n_links"))
     labels = components(found.filter("id != other").select(F.col("id").alias("a"), F.col("other").alias("b")))
-    known = classes.join(counts, "id", "left").join(labels, "id", "left").select("vector", (F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("component", "id").alias("component"))
-    linked = rows.filter("vector IS NOT NULL").join(known, "vector").select("id", "n_links", "component")
-    alone = rows.filter("vector IS NULL").select("id", F.lit(0).cast("long"), "id")
+    members = rows.select("id", F.unhex(F.md5(F.col("vector").cast("string"))).alias("key"))
+    classes = members.filter("key IS NOT NULL").groupBy("key").agg(F.min("id").alias("id"), F.count("*").alias("copies"))
+    known = classes.join(counts, "id", "left").join(labels, "id", "left").select("key", (F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("component", "id").alias("component"))
+    linked = members.filter("key IS NOT NULL").join(known, "key").select("id", "n_links", "component")
+    alone = members.filter("key IS NULL").select("id", F.lit(0).cast("long"), "id")
     result = linked.union(alone).toDF("vec_id", "n_links", "component_id")
     return result.withColumn("kept", F.expr("vec_id <=> component_id"))
