@@ -22,6 +22,15 @@ def training(spark):
     return rows.select("ticker", "date", F.lit("train").alias("role"), "scaled", *[F.rand(i).alias(x) for i, x in enumerate(FEATURES)]).localCheckpoint()
 
 
+def test_tuning_sends_each_row_once(training, monkeypatch):
+    sent = []
+    spread = modelling._spread
+    monkeypatch.setattr(modelling, "_spread", lambda rows, *keys: sent.append(rows) or spread(rows, *keys))
+    errors = modelling.cross_validate(training, training.select("ticker").distinct(), GRID, test_size=10)
+    assert sum(x.count() for x in sent if "scaled" in x.columns) == 120
+    assert errors.groupBy("ticker").count().orderBy("ticker").collect() == [("A", 12), ("B", 12)]
+
+
 def _feed(spark):
     start = datetime.datetime(2022, 12, 1, 5)
     bars = [("A", start + datetime.timedelta(i), "America/New_York", "X", *[10.0 + i % 7] * 5, 100 + i, start) for i in range(60)]
