@@ -31,6 +31,18 @@ def test_tuning_sends_each_row_once(training, monkeypatch):
     assert errors.groupBy("ticker").count().orderBy("ticker").collect() == [("A", 12), ("B", 12)]
 
 
+def test_fits_of_a_ticker_sort_its_rows_once(training, monkeypatch):
+    pdf = training.where("ticker = 'A'").toPandas()
+    alone = modelling._fit_kernel(modelling.parameter_grid({**GRID, "gamma": [5]}), FEATURES, "scaled")(pdf)
+    sorts = []
+    argsort = np.argsort
+    monkeypatch.setattr(boosting.np, "argsort", lambda *a, **k: sorts.append(k.get("axis")) or argsort(*a, **k))
+    both = modelling._fit_kernel(modelling.parameter_grid(GRID), FEATURES, "scaled")(pdf)
+    assert sorts.count(0) == 1
+    assert both.groupby("n_trees").nodes.count().to_dict() == {2: 2, 4: 2}
+    assert alone.nodes.tolist() == [x for x, c in zip(both.nodes, modelling.parameter_grid(GRID)) if c["gamma"] == 5]
+
+
 def _feed(spark):
     start = datetime.datetime(2022, 12, 1, 5)
     bars = [("A", start + datetime.timedelta(i), "America/New_York", "X", *[10.0 + i % 7] * 5, 100 + i, start) for i in range(60)]

@@ -248,12 +248,13 @@ def _fit_kernel(cands: list[dict], features: list[str], label: str):
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("date", kind="stable")
         X, y = pdf[features].to_numpy(np.float64), pdf[label].to_numpy(np.float64)
+        data = boosting.SortedRows(X)
         rows = []
         for params, members in families:
             rounds = [int(c["n_estimators"]) for c in members]
             fitted: list = []
             res = boosting.boost(X, y, {**params, "n_estimators": max(rounds)}, [X], rounds,
-                                 trees=fitted)
+                                 trees=fitted, data=data)
             base = float(fitted[0][1])
             for c in members:
                 k = int(c["n_estimators"])
