@@ -63,3 +63,16 @@ def test_backtest_keeps_its_panel_in_column_files(spark, monkeypatch):
     assert backtest.backtest(*_feed(spark), ["2022-12-31"]).count() == 1
     assert all(x.endswith(".parquet") for x in kept[0].panel.inputFiles() + kept[0].training.inputFiles())
     assert kept[0].panel.inputFiles()
+
+
+@pytest.mark.parametrize("window", [1, 2, 5, 7, 30, 40])
+def test_forward_max_from_short_frames(spark, window):
+    values = [float(x) for x in np.random.default_rng(window).permutation(30)]
+    values[3] = None
+    frames = [values[i:i + window] for i in range(30)]
+    expected = [max(x) if len(x) == window and None not in x else None for x in frames]
+    table = spark.createDataFrame([("A", i, x) for i, x in enumerate(values)], "ticker string, date int, adj_close double")
+    found = windows.realized_forward_max(table, window)
+    assert [x.real for x in found.orderBy("date").collect()] == expected
+    # No frame is longer than the root of the window.
+    assert window < 4 or f"currentrow$(), {window - 1}" not in found._jdf.queryExecution().analyzed().toString()

@@ -7,6 +7,8 @@ partial frames at the edges, so each frame is guarded by a count.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -62,19 +64,28 @@ def trailing_returns(df: DataFrame, window: int = 250, col: str = "adj_close") -
     })
 
 
-def forward_max(col: str, window: int) -> Column:
-    """Maximum of ``col`` over this row and the next ``window - 1`` rows.
+def with_forward_max(df: DataFrame, col: str, window: int, out: str) -> DataFrame:
+    """Adds ``out``, the maximum of ``col`` over this row and the next ``window - 1`` rows.
 
-    NULL unless all ``window`` rows exist with a non-NULL value.
+    NULL unless all ``window`` rows exist with a non-NULL value. Spark goes through a whole frame for
+    each row, so the maximum is put together from short frames, about as many as each has rows.
     """
-    w = _by_ticker().rowsBetween(0, window - 1)
-    return F.when(F.count(col).over(w) == window, F.max(col).over(w))
+    w = _by_ticker()
+    step = math.isqrt(window)
+    df = df.withColumns({
+        "_near": F.max(col).over(w.rowsBetween(0, step - 1)),
+        "_seen": F.count(col).over(w.rowsBetween(Window.unboundedPreceding, 0)),
+    })
+    starts = sorted({min(i, window - step) for i in range(0, window, step)})
+    best = F.greatest(*[F.lead("_near", i).over(w) for i in starts], F.lit(None))
+    present = F.lead("_seen", window - 1).over(w) - F.col("_seen") + F.col(col).isNotNull().cast("int")
+    return df.withColumn(out, F.when(present == window, best)).drop("_near", "_seen")
 
 
 def realized_forward_max(df: DataFrame, window: int = 250, col: str = "adj_close",
                          out: str = "real") -> DataFrame:
     """``real``: the highest ``col`` over this row and the next ``window - 1``."""
-    return df.withColumn(out, forward_max(col, window))
+    return with_forward_max(df, col, window, out)
 
 
 def label_max_return(df: DataFrame, window: int = 250, col: str = "adj_close") -> DataFrame:
@@ -83,8 +94,8 @@ def label_max_return(df: DataFrame, window: int = 250, col: str = "adj_close") -
     ``(max(adj[t..t+W-1]) - adj[t]) / adj[t]``; NULL on the last ``W - 1``
     rows and when ``adj[t]`` is 0.
     """
-    m = forward_max(col, window)
-    return df.withColumn("label", safe_div(m - F.col(col), F.col(col)))
+    df = with_forward_max(df, col, window, "label")
+    return df.withColumn("label", safe_div(F.col("label") - F.col(col), F.col(col)))
 
 
 def label_point_return(df: DataFrame, window: int = 250, col: str = "adj_close") -> DataFrame:
