@@ -53,6 +53,14 @@ def test_history_and_panel_streams_match_batch(spark):
                         build_panel(wl, all_bars, acts).toPandas(), ["ticker", "date"])
 
 
+def test_rows_of_the_clean_table_are_shuffled_once_and_not_merged_again(spark):
+    stored = clean_bars(bars_df(spark, _days("A", 5) + _days("B", 3))).localCheckpoint()
+    again = clean_bars(stored)
+    assert sorted(again.collect()) == sorted(stored.collect())
+    plan = again._jdf.queryExecution().sparkPlan().toString()
+    assert "Aggregate" not in plan and plan.count("Exchange") == 1
+
+
 def test_bars_stream_replayed_file_changes_nothing(spark):
     root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     rows = bars_df(spark, _days("A", 50) + [("A", "2024-01-02", 50.0, 7, LATE)])

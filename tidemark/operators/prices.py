@@ -62,7 +62,8 @@ def clean_bars(bars: DataFrame) -> DataFrame:
     latest ``fetched_at`` wins and a remaining tie goes to the greater ``ts``
     (rows equal in ticker, ts and fetched_at are copies). NaN prices become
     NULL; zero, negative and NULL closes are kept as delivered.
-    ``versions`` counts distinct fetch times of the key.
+    ``versions`` counts distinct fetch times of the key. Rows that have it already, as
+    those of the clean bar table, are one per key and are only partitioned by ticker.
 
     Plan: a hash aggregation on ``(ticker, date)`` whose partial (map-side)
     step collapses copies and older fetches before the shuffle, so even a
@@ -72,6 +73,8 @@ def clean_bars(bars: DataFrame) -> DataFrame:
     then hash-partitioned by ticker (:func:`by_ticker`) for the per-ticker
     steps; a ticker holds at most one row per trading day.
     """
+    if "versions" in bars.columns:
+        return by_ticker(bars)
     payload = F.struct(*[c for c in BAR_COLUMNS if c not in ("ticker", "date")])
     merged = clean_rows(bars).groupBy("ticker", "date").agg(
         F.max_by(payload, F.struct("fetched_at", "ts")).alias("bar"),

@@ -38,7 +38,7 @@ class PartedTable:
     def replace(self, rows: DataFrame) -> None:
         """Replaces the content of every part that ``rows`` has a row of; other parts stay as they are."""
         written = f"{self.root}/data/{uuid.uuid4().hex}"
-        rows.write.partitionBy(self.key).parquet(written)
+        rows.write.partitionBy(self.key).parquet(written, compression="zstd")
         prefix = f"{self.key}="
         new = {int(x.removeprefix(prefix)): f"{written}/{x}" for x in list_names(self.spark, written) if x.startswith(prefix)}
         folders = sorted((self.folders() | new).items())

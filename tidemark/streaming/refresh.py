@@ -64,23 +64,25 @@ def start_bars_upsert(bars_stream: DataFrame, root: str, checkpoint: str,
 
 
 def _bucket(col: str = "ticker"):
-    return F.pmod(F.xxhash64(col), F.lit(HISTORY_BUCKETS)).cast("int")
+    """Bucket of a ticker, by the hash that also deals rows to tasks, so that a task has few buckets."""
+    return F.pmod(F.hash(col), F.lit(HISTORY_BUCKETS)).cast("int")
 
 
 def _history_table(spark: SparkSession, root: str) -> PartedTable:
     columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schemas.PRICES.fields)
-    return PartedTable(spark, f"{root.rstrip('/')}/history", "bucket", columns)
+    return PartedTable(spark, f"{root.rstrip('/')}/history_by_ticker", "bucket", columns)
 
 
 def start_history_refresh(bars_stream: DataFrame, watchlist: DataFrame, actions: DataFrame,
                           root: str, checkpoint: str, window: int = 250,
                           available_now: bool = True) -> StreamingQuery:
-    """Keeps ``<root>/history`` equal to the long history of every bar read so far.
+    """Keeps ``<root>/history_by_ticker`` equal to the long history of every bar read so far.
 
     The history is stored partitioned by a hash bucket of the ticker; a batch
     rebuilds the buckets of the tickers it touched, from the clean table, and
     replaces only those partitions. The first batch builds every bucket, so
     watchlist tickers with actions but no bars are present from the start.
+    Rows are shuffled once, by ticker, and written where they were computed.
     """
     table = clean_table(root)
 
@@ -97,17 +99,12 @@ def start_history_refresh(bars_stream: DataFrame, watchlist: DataFrame, actions:
                 df.withColumn("bucket", _bucket()).join(touched, "bucket", "left_semi").drop("bucket")
                 for df in (clean, wl, acts)
             )
-        rebuilt = build_history(wl, _as_feed(clean), acts, window).withColumn("bucket", _bucket())
-        history.replace(rebuilt.repartition(HISTORY_BUCKETS, "bucket"))
+        rebuilt = build_history(wl, clean, acts, window).withColumn("bucket", _bucket())
+        history.replace(rebuilt.sortWithinPartitions("bucket", "ticker", "date"))
 
     return _start(bars_stream, apply_batch, checkpoint, available_now)
 
 
-def _as_feed(clean: DataFrame) -> DataFrame:
-    """Clean bars in the feed's layout, so the batch jobs can take them as input."""
-    return clean.select(*[F.col(f.name).cast(f.dataType) for f in schemas.BARS.fields])
-
-
 def read_history(spark: SparkSession, root: str) -> DataFrame:
     return _history_table(spark, root).read().select(*schemas.HISTORY_COLUMNS)
 
@@ -121,7 +118,7 @@ def start_panel_refresh(bars_stream: DataFrame, watchlist: DataFrame, actions: D
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         upsert_clean_bars(spark, batch, table)
-        panel_updates.update_panel(panel, watchlist, _as_feed(read_clean_bars(spark, table)), actions, batch)
+        panel_updates.update_panel(panel, watchlist, read_clean_bars(spark, table), actions, batch)
 
     return _start(bars_stream, apply_batch, checkpoint, available_now)
 
