@@ -125,7 +125,7 @@ def update_panel(root: str, watchlist: DataFrame, bars: DataFrame, actions: Data
         if days:
             rows = rows.unionByName(_added(panel, bars, tickers.where(F.col("whole") < number), latest, sorted(days)))
     rows_at = f"{root}/rows/{uuid.uuid4().hex}"
-    rows.withColumn("written", F.lit(number)).write.parquet(rows_at)
+    rows.withColumn("written", F.lit(number)).write.parquet(rows_at, compression="zstd")
 
     folders = [*([] if whole else state.rows), rows_at]
     entries = [(number, "tickers", tickers_at), *((number, "rows", x) for x in folders)]
