@@ -96,32 +96,16 @@ def union_calendar(own: DataFrame) -> DataFrame:
 def calendar_grid(own: DataFrame, calendar: DataFrame) -> DataFrame:
     """One row per ticker and calendar date on or after the ticker's first own date.
 
-    ``own`` needs only ``ticker`` and ``date``; the latest calendar date is a
-    scalar subquery.
-
-    The inequality join is turned into an equi-join on the month of the date:
-    each ticker's span is expanded to its months (a few hundred rows per
-    ticker), joined with the calendar on the month, and filtered to dates on
-    or after the first own date. The calendar is broadcast: it holds distinct
-    dates, so its size is bounded by the number of days in the data's span
-    (about 18,600 rows for 1976-2026), whatever the number of tickers. The
-    broadcast join keeps the ticker partitioning of ``own``.
+    ``own`` needs only ``ticker`` and ``date``. The calendar's dates are a scalar
+    subquery, an array that every ticker unfolds: they are distinct, so their number is
+    bounded by the days in the data's span (about 18,600 for 1976-2026), whatever the
+    number of tickers. The calendar is so computed once, and the ticker partitioning of
+    ``own`` is kept.
     """
     firsts = own.groupBy("ticker").agg(F.min("date").alias("first_date"))
-    last = calendar.select(F.max("date")).scalar()
-    months = firsts.select(
-        "ticker", "first_date",
-        F.explode(
-            F.sequence(
-                F.trunc("first_date", "month"),
-                last,
-                F.expr("INTERVAL 1 MONTH"),
-            )
-        ).alias("month"),
-    )
-    cal = F.broadcast(calendar.withColumn("month", F.trunc("date", "month")))
+    dates = calendar.select(F.collect_list("date")).scalar()
     return (
-        months.join(cal, "month", "inner")
+        firsts.select("ticker", "first_date", F.explode(dates).alias("date"))
         .where(F.col("date") >= F.col("first_date"))
         .select("ticker", "date")
     )
