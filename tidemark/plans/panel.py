@@ -60,9 +60,9 @@ def panel_inputs(watchlist: DataFrame, bars: DataFrame, actions: DataFrame,
     one shuffle of bar-sized data. ``actions`` holds the daily actions,
     partitioned the same way. ``own_keys`` are the ``(ticker, date)`` of bars
     from ``start`` and of actions of any age; cleaning never drops a key, so
-    they come from a scan of three feed columns, and the first dates, the
-    calendar and the latest date built from them aggregate map-side into
-    tiny shuffles instead of repeating the clean-up.
+    they come from a scan of three feed columns, and the first dates and the
+    calendar built from them aggregate map-side into tiny shuffles instead of
+    repeating the clean-up.
     """
     tickers = distinct_tickers(watchlist).select("ticker")
     raw = restrict_to(since(bars, start), tickers)
