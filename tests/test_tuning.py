@@ -76,3 +76,16 @@ def test_forward_max_from_short_frames(spark, window):
     assert [x.real for x in found.orderBy("date").collect()] == expected
     # No frame is longer than the root of the window.
     assert window < 4 or f"currentrow$(), {window - 1}" not in found._jdf.queryExecution().analyzed().toString()
+
+
+def test_fits_keep_their_many_tasks(spark, training, monkeypatch):
+    """Also with as many shuffle partitions as tasks, where the rows' own split could pass for a join's."""
+    tasks = 4 * spark.sparkContext.defaultParallelism
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", tasks)
+    try:
+        eligible = training.groupBy("ticker").count()
+        errors = modelling.cross_validate(training, eligible, GRID, test_size=10)
+        assert errors.rdd.getNumPartitions() == tasks
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)

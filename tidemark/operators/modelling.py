@@ -141,7 +141,9 @@ def _spread(rows: DataFrame, *keys: str) -> DataFrame:
     Fit input is small in bytes but heavy in CPU, so adaptive execution
     would coalesce it into a few tasks. An explicit count of about four
     tasks per core (at least the shuffle partitions) lets the scheduler
-    balance uneven groups, and the grouping reuses this partitioning.
+    balance uneven groups, and the grouping reuses this partitioning. Rows that
+    a join has just partitioned by the same keys into as many parts would not be
+    dealt again, and their parts be coalesced, so rows come here before any join.
     """
     spark = rows.sparkSession
     n = max(int(spark.conf.get("spark.sql.shuffle.partitions")),
@@ -149,6 +151,15 @@ def _spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(n, *keys)
 
 
+def _with_facts(rows: DataFrame, facts: DataFrame):
+    """Groups each ticker's rows with its few rows of ``facts``, without joining the two.
+
+    A kernel gets the rows of every ticker and skips those without facts.
+    """
+    facts = _spread(facts.withColumnRenamed("ticker", "owner"), "owner")
+    return _spread(rows, "ticker").groupBy("ticker").cogroup(facts.groupBy("owner"))
+
+
 CV_SCHEMA = "ticker string, candidate_id int, fold int, test_rows bigint, mae double"
 PREDICTION_SCHEMA = "ticker string, date date, prediction double"
 
@@ -157,9 +168,10 @@ def _cv_kernel(cands: list[dict], features: list[str], label: str):
     families = _families(cands)
 
     def run(pdf: pd.DataFrame, folds: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("day", kind="stable")
-        X, y = pdf[features].to_numpy(np.float64), pdf[label].to_numpy(np.float64)
         rows = []
+        if len(folds):
+            pdf = pdf.sort_values("day", kind="stable")
+            X, y = pdf[features].to_numpy(np.float64), pdf[label].to_numpy(np.float64)
         for fold in folds.itertuples() if len(pdf) else ():
             known, test = slice(0, fold.train_end), slice(fold.test_start, fold.test_end)
             data = boosting.SortedRows(X[known])
@@ -184,12 +196,12 @@ def cross_validate(training: DataFrame, eligible: DataFrame, grid: dict | None =
     fits each parameter family's most rounds on each fold and scores them at every round
     count of the grid. What is shuffled does not grow with the folds or the grid.
     """
-    train = training.where(F.col("role") == "train").join(eligible.select("ticker"), "ticker", "left_semi")
-    counts = train.groupBy("ticker").agg(F.count(F.lit(1)).alias("n"))
-    folds = _spread(fold_bounds(counts, test_size, max_folds, gap).withColumnRenamed("ticker", "owner"), "owner")
+    train = training.where(F.col("role") == "train")
+    counts = train.groupBy("ticker").agg(F.count(F.lit(1)).alias("n")).join(eligible.select("ticker"), "ticker", "left_semi")
+    folds = fold_bounds(counts, test_size, max_folds, gap)
     rows = train.select("ticker", F.unix_date("date").alias("day"), *FEATURES, label)
     kernel = _cv_kernel(parameter_grid(grid), FEATURES, label)
-    return _spread(rows, "ticker").groupBy("ticker").cogroup(folds.groupBy("owner")).applyInPandas(kernel, CV_SCHEMA)
+    return _with_facts(rows, folds).applyInPandas(kernel, CV_SCHEMA)
 
 
 def select_best(cv: DataFrame) -> DataFrame:
