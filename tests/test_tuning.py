@@ -89,3 +89,12 @@ def test_fits_keep_their_many_tasks(spark, training, monkeypatch):
         assert errors.rdd.getNumPartitions() == tasks
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
+def test_training_rows_are_made_in_many_tasks(spark, monkeypatch):
+    """Windows over few bytes are not merged into a few long tasks."""
+    written = []
+    monkeypatch.setattr(forecast, "staged", lambda df, label: written.append((label, df)) or df)
+    forecast.Forecast(*_feed(spark)).training
+    tasks = {label: df.rdd.getNumPartitions() for label, df in written}
+    assert tasks["training"] >= 4 * spark.sparkContext.defaultParallelism

@@ -151,6 +151,11 @@ def _spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(n, *keys)
 
 
+def dealt_by_ticker(rows: DataFrame) -> DataFrame:
+    """Rows in many tasks by ticker, for windows that take far longer than their bytes suggest."""
+    return _spread(rows, "ticker")
+
+
 def _with_facts(rows: DataFrame, facts: DataFrame):
     """Groups each ticker's rows with its few rows of ``facts``, without joining the two.
 

@@ -88,6 +88,8 @@ class Forecast:
         panel = self.panel
         if self.config.ticker_type != "all":
             panel = restrict_to(panel, self.tickers.where("in_universe"))
+        if self.materialize:
+            panel = modelling.dealt_by_ticker(panel)
         df = training_rows(self._features(panel), self.config.label_kind, self.config.window)
         return staged(df, "training") if self.materialize else df
 
