@@ -98,3 +98,19 @@ def test_training_rows_are_made_in_many_tasks(spark, monkeypatch):
     forecast.Forecast(*_feed(spark)).training
     tasks = {label: df.rdd.getNumPartitions() for label, df in written}
     assert tasks["training"] >= 4 * spark.sparkContext.defaultParallelism
+
+
+def test_refits_keep_their_many_tasks(spark, training):
+    """Also where Spark would not send the winners to every task by itself."""
+    tasks = 4 * spark.sparkContext.defaultParallelism
+    settings = {"spark.sql.shuffle.partitions": tasks, "spark.sql.autoBroadcastJoinThreshold": -1}
+    before = {k: spark.conf.get(k) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        best = training.groupBy("ticker").agg(F.lit(1).alias("candidate_id"), F.lit(True).alias("is_best"))
+        assert modelling.refit_and_score(training, best, GRID).rdd.getNumPartitions() == tasks
+        assert modelling.fit_boosted_trees(training, best, GRID).rdd.getNumPartitions() == tasks
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)

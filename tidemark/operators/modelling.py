@@ -143,7 +143,8 @@ def _spread(rows: DataFrame, *keys: str) -> DataFrame:
     tasks per core (at least the shuffle partitions) lets the scheduler
     balance uneven groups, and the grouping reuses this partitioning. Rows that
     a join has just partitioned by the same keys into as many parts would not be
-    dealt again, and their parts be coalesced, so rows come here before any join.
+    dealt again, and their parts be coalesced, so rows come here before any join
+    or after one with a broadcast table of a row per ticker.
     """
     spark = rows.sparkSession
     n = max(int(spark.conf.get("spark.sql.shuffle.partitions")),
@@ -245,7 +246,7 @@ def refit_and_score(training: DataFrame, best: DataFrame, grid: dict | None = No
     winners = best.where("is_best").select("ticker", "candidate_id")
     rows = (
         training.where(F.col("role").isin("train", "score"))
-        .join(winners, "ticker", "inner")
+        .join(F.broadcast(winners), "ticker", "inner")
         .select("ticker", "date", "role", "candidate_id", *FEATURES, label)
     )
     kernel = _refit_kernel(parameter_grid(grid), FEATURES, label)
@@ -302,7 +303,7 @@ def fit_boosted_trees(training: DataFrame, eligible: DataFrame, grid: dict | Non
     """
     rows = (
         training.where(F.col("role") == "train")
-        .join(eligible.select("ticker"), "ticker", "left_semi")
+        .join(F.broadcast(eligible.select("ticker")), "ticker", "left_semi")
         .select("ticker", "date", *FEATURES, label)
     )
     kernel = _fit_kernel(parameter_grid(grid), FEATURES, label)
